@@ -82,3 +82,29 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 def count_column(df: DataFrame, name: str) -> Column:
     """A scalar-subquery column holding ``df``'s row count."""
     return df.select(F.count(F.lit(1))).scalar().alias(name)
+
+
+def checkpoint_available(df: DataFrame) -> bool:
+    """True when the session names a reliable checkpoint folder."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return True
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        sc.setCheckpointDir(folder)
+        return True
+    return False
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage.
+
+    Without a configured folder (a local run) the rows are cached instead;
+    a lost cache block is then recomputed from the lineage.
+    """
+    if checkpoint_available(df):
+        return df.checkpoint(eager=True)
+    cached = df.cache()
+    cached.count()
+    return cached
