@@ -1,0 +1,73 @@
+"""Compare a Spark query's rows with reference SQL run by DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duck_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(base_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), str(x)) for x in row)
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(r) for r in df.collect()]
+
+
+def compare(df, base_dir: str, sql: str) -> list[str]:
+    """Return a list of differences (empty when the row multisets agree)."""
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = duck_rows(base_dir, sql)
+    problems = []
+    if [c.lower() for c in s_cols] != [c.lower() for c in d_cols]:
+        problems.append(f"columns differ: {s_cols} vs {d_cols}")
+        return problems
+    a = sorted((tuple(_norm(v) for v in r) for r in s_rows), key=_key)
+    b = sorted((tuple(_norm(v) for v in r) for r in d_rows), key=_key)
+    if len(a) != len(b):
+        problems.append(f"row counts differ: spark {len(a)} vs sql {len(b)}")
+    sa, sb = set(a), set(b)
+    only_a = [r for r in a if r not in sb][:5]
+    only_b = [r for r in b if r not in sa][:5]
+    if only_a or only_b:
+        problems.append(f"only in spark: {only_a}")
+        problems.append(f"only in sql: {only_b}")
+    return problems
