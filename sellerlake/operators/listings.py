@@ -115,7 +115,7 @@ def filter_rows(df: DataFrame, **equals) -> DataFrame:
     """AND of exact equality filters; NULL or empty parameters impose nothing."""
     cond = F.lit(True)
     for column, value in equals.items():
-        if value is None or value == "":
+        if value is None or (isinstance(value, str) and value == ""):
             continue
         cond = cond & (F.col(column) == (value if isinstance(value, Column) else F.lit(value)))
     return df.where(cond)
