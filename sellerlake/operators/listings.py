@@ -159,3 +159,75 @@ def link_products(listings: DataFrame, max_rounds: int = 64) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label").where(F.col("group_size") >= 2)
             .select("product_id", F.col("label").alias("group_id"), "group_size"))
+
+
+VALUES_KEY = ["product_id", "marketplace_id", "country_code"]
+
+
+def merge_listing_values(listings: DataFrame, batch: DataFrame, now: str) -> tuple[DataFrame, DataFrame]:
+    """Replace ``column_values`` (a whole JSON document) and ``fulfillment_type``
+    of every listing with the batch row's (product, marketplace, country); the
+    last row per key wins.  A key with no listing inserts one with a NULL sku.
+    Returns the next listings and one row per key with ``outcome``."""
+    ts = F.lit(now).cast("timestamp_ntz")
+    win = last_per_key(batch.select(*VALUES_KEY, "column_values", "fulfillment_type", "seq"),
+                       VALUES_KEY, ["seq"]).drop("seq")
+    hits = win.select(*VALUES_KEY, F.col("column_values").alias("__cv"),
+                      F.col("fulfillment_type").alias("__ft"), F.lit(True).alias("__hit"))
+    j = listings.join(hits, VALUES_KEY, "left")
+    h = F.col("__hit").isNotNull()
+    updated = j.select(*[F.when(h, F.col("__cv")).otherwise(F.col(c)).alias(c) if c == "column_values"
+                         else F.when(h, F.col("__ft")).otherwise(F.col(c)).alias(c) if c == "fulfillment_type"
+                         else F.when(h, ts).otherwise(F.col(c)).alias(c) if c == "updated_at"
+                         else F.col(c) for c in LISTING_COLUMNS])
+    present = listings.select(*VALUES_KEY).distinct()
+    new = win.join(present, VALUES_KEY, "left_anti")
+    inserted = new.select(stable_uuid(F.lit(now), *[F.col(c) for c in VALUES_KEY]).alias("id"), *VALUES_KEY,
+                          "column_values", "fulfillment_type", F.lit(None).cast("string").alias("sku"),
+                          F.lit(None).cast("string").alias("asin"),
+                          F.lit(None).cast("decimal(10,2)").alias("listing_price"),
+                          F.lit(DEFAULT_LISTING_STATUS).alias("status"), ts.alias("created_at"),
+                          ts.alias("updated_at"))
+    outcome = win.join(present.withColumn("__p", F.lit(True)), VALUES_KEY, "left").select(
+        *VALUES_KEY, F.when(F.col("__p"), F.lit("updated")).otherwise(F.lit("inserted")).alias("outcome"))
+    return updated.unionByName(inserted.select(*LISTING_COLUMNS)), outcome
+
+
+def templates_with_marketplace(templates: DataFrame, marketplaces: DataFrame,
+                               marketplace_id: str | None = None) -> DataFrame:
+    """Import templates with their marketplace's name and short name, default
+    templates first, then by name."""
+    m = marketplaces.select(F.col("id").alias("__mid"), F.col("name").alias("marketplace_name"),
+                            F.col("short_name").alias("marketplace_short_name"))
+    t = templates if marketplace_id is None else templates.where(F.col("marketplace_id") == marketplace_id)
+    j = t.join(m, t["marketplace_id"] == m["__mid"], "left").drop("__mid")
+    return with_position(j, [F.col("is_default").desc_nulls_last(), F.col("name").asc(), F.col("id").asc()])
+
+
+def import_listing_files(spark, path: str, template: dict) -> tuple[DataFrame, DataFrame]:
+    """Read delimited listing files with an import template.
+
+    ``template`` has ``delimiter``, ``has_header_row`` and ``columns``, a list
+    of ``{header, maps_to, required}``.  With a header row, columns map by
+    header name; without one, by position.  Returns the mapped rows (one
+    column per ``maps_to``, plus the source file) and the rows lacking a
+    required field, with the missing fields named.
+    """
+    has_header = bool(template.get("has_header_row", True))
+    raw = (spark.read.option("header", str(has_header).lower())
+           .option("sep", template.get("delimiter") or ",")
+           .option("encoding", "UTF-8").option("mode", "PERMISSIVE").csv(path))
+    cols = template["columns"]
+    picked = []
+    for i, c in enumerate(cols):
+        source = c["header"] if has_header else f"_c{i}"
+        value = F.col(f"`{source}`") if source in raw.columns else F.lit(None).cast("string")
+        picked.append(F.nullif(F.trim(value), F.lit("")).alias(c["maps_to"]))
+    mapped = raw.select(*picked, F.input_file_name().alias("source_file"))
+    missing = F.filter(F.array(*[F.when(F.col(c["maps_to"]).isNull(), F.lit(c["maps_to"]))
+                                 for c in cols if c.get("required")] or [F.lit(None).cast("string")]),
+                       lambda x: x.isNotNull())
+    checked = mapped.withColumn("missing_fields", missing)
+    valid = checked.where(F.size("missing_fields") == 0).drop("missing_fields")
+    rejected = checked.where(F.size("missing_fields") > 0)
+    return valid, rejected
