@@ -307,3 +307,28 @@ def duplicate_deliveries(rows: DataFrame) -> DataFrame:
                  F.count_distinct(F.struct(*[F.col(c) for c in rows.columns])).alias("__variants"))
             .where(F.col("copies") > 1)
             .select("upload_id", "position", "copies", (F.col("__variants") == 1).alias("identical")))
+
+
+FEE_COLUMNS = ["selling_fees", "fba_fees", "other_transaction_fees"]
+
+
+def fee_share_by_month(ledger: DataFrame) -> DataFrame:
+    """Per marketplace code and local month: product sales, marketplace fees
+    (selling, fulfilment and other transaction fees, signed as charged) and the
+    fees' share of sales (NULL when there are no sales)."""
+    base = ledger.where(F.col("marketplace_code").isNotNull() & F.col("date_only").isNotNull())
+    fees = sum((F.col(c) for c in FEE_COLUMNS[1:]), F.col(FEE_COLUMNS[0]))
+    out = base.groupBy("marketplace_code", F.trunc("date_only", "month").alias("month")).agg(
+        F.sum("product_sales").cast("decimal(28,4)").alias("product_sales"),
+        F.sum(fees).cast("decimal(28,4)").alias("fees"))
+    share = F.try_divide(-F.col("fees"), F.col("product_sales"))
+    return out.withColumn("fee_share", F.when(F.col("product_sales") != 0, F.round(share, 6).cast("double")))
+
+
+def net_proceeds_by_sku(ledger: DataFrame) -> DataFrame:
+    """Per marketplace code and SKU: rows, units and the sum of ``total``
+    (what the marketplace paid out after fees, refunds and taxes)."""
+    base = ledger.where(F.col("marketplace_code").isNotNull() & ~is_blank(F.col("sku")))
+    return base.groupBy("marketplace_code", "sku").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("total").cast("decimal(28,4)").alias("net_proceeds"))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalogue queries, used to test them."""
+"""DuckDB SQL that restates the catalogue queries, used to test them."""
 
 # Unicode White_Space characters, as a regular-expression class.
 _WS = r"[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"

@@ -79,3 +79,11 @@ def sku_sales_span(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.duplicate_deliveries(_rows(spark, base_dir))
+
+
+def fee_share_by_marketplace_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return L.fee_share_by_month(ledger(spark, base_dir))
+
+
+def net_proceeds_by_sku(spark: SparkSession, base_dir: str) -> DataFrame:
+    return L.net_proceeds_by_sku(ledger(spark, base_dir))

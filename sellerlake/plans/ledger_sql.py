@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ledger queries, used to test them.
+"""DuckDB SQL that restates the ledger queries, used to test them.
 
 Each constant computes one query's rows from views named after the tables.
 They restate the rules independently of the DataFrame code: strict ISO 8601
@@ -168,3 +168,17 @@ APPROX_DISTINCT_ORDERS_EXACT = LEDGER_CTE + """
 SELECT marketplace_code, date_trunc('month', date_only) AS month, count(*) AS rows,
   count(DISTINCT CASE WHEN order_id <> '' THEN order_id END) AS orders
 FROM ledger WHERE marketplace_code IS NOT NULL AND date_only IS NOT NULL GROUP BY ALL"""
+
+FEE_SHARE_BY_MARKETPLACE_MONTH = LEDGER_CTE + """
+, m AS (
+  SELECT marketplace_code, CAST(date_trunc('month', date_only) AS DATE) AS month,
+    CAST(sum(product_sales) AS DECIMAL(28,4)) AS product_sales,
+    CAST(sum(selling_fees + fba_fees + other_transaction_fees) AS DECIMAL(28,4)) AS fees
+  FROM ledger WHERE marketplace_code IS NOT NULL AND date_only IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN product_sales <> 0 THEN round(CAST(-fees AS DOUBLE) / CAST(product_sales AS DOUBLE), 6) END
+  AS fee_share FROM m"""
+
+NET_PROCEEDS_BY_SKU = LEDGER_CTE + """
+SELECT marketplace_code, sku, count(*) AS rows, CAST(sum(quantity) AS BIGINT) AS units,
+  CAST(sum(total) AS DECIMAL(28,4)) AS net_proceeds
+FROM ledger WHERE marketplace_code IS NOT NULL AND sku IS NOT NULL AND sku <> '' GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the listing and SKU-master queries."""
+"""DuckDB SQL that restates the listing and SKU-master queries."""
 
 from sellerlake.plans.ledger_sql import LEDGER_CTE
 

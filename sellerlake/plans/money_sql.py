@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the expense and exchange-rate queries."""
+"""DuckDB SQL that restates the expense and exchange-rate queries."""
 
 _MEASURES = [
     ("sellingFees", "selling_fees", "DECIMAL(18,4)"), ("fbaFees", "fba_fees", "DECIMAL(18,4)"),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the constraint check."""
+"""DuckDB SQL that restates the constraint check."""
 
 CONSTRAINT_VIOLATIONS = """
 WITH v AS (

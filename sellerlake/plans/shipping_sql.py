@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the shipping queries."""
+"""DuckDB SQL that restates the shipping queries."""
 
 _NUM = r"'^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)'"
 

@@ -1,4 +1,4 @@
-"""Compare a Spark query's rows with reference SQL run by DuckDB on the same tables."""
+"""Compare a Spark query's rows with SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as that SQL run by DuckDB,
+"""Every query with restating SQL returns the same rows as that SQL run by DuckDB,
 on the small tables and on the copy with nulls, repeats and odd rows."""
 
 from __future__ import annotations
@@ -8,9 +8,9 @@ import importlib
 import pytest
 
 from tests.conftest import data_dir
-from tests.oracle import compare
+from tests.sqlcheck import compare
 
-# (plans module, module holding its reference SQL)
+# (plans module, module holding its restating SQL)
 MODULES = [
     ("ledger", "ledger_sql"),
     ("catalog", "catalog_sql"),
@@ -36,7 +36,7 @@ def _cases():
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("plans,query,sql", list(_cases()))
-def test_query_matches_reference_sql(spark, folder, plans, query, sql):
+def test_query_matches_restating_sql(spark, folder, plans, query, sql):
     base = data_dir(folder)
     df = getattr(plans, query)(spark, base)
     if query in WITHOUT_ID:

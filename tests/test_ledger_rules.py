@@ -105,7 +105,7 @@ def test_approximations_within_stated_error(spark):
     from tests.conftest import data_dir
     from sellerlake.plans import ledger as P
     from sellerlake.plans.ledger_sql import APPROX_DISTINCT_ORDERS_EXACT
-    from tests.oracle import duck_rows
+    from tests.sqlcheck import duck_rows
     base = data_dir("sf0.01")
     est = {(r[0], r[1]): r for r in P.approx_distinct_orders_by_month(spark, base).collect()}
     _, exact = duck_rows(base, APPROX_DISTINCT_ORDERS_EXACT)
