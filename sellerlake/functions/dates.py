@@ -52,16 +52,21 @@ def parse_iso_instant(text: Column) -> Column:
     Zoneless text means UTC.  Impossible calendar values (month 13, 30
     February, hour 24) give NULL.  The result does not depend on the session
     time zone: the wall-clock part is read as ``timestamp_ntz`` and the offset
-    is subtracted explicitly.
+    is subtracted explicitly.  One regular-expression test validates the
+    shape; the zone suffix is then cut off by position, which is cheaper than
+    extracting groups.
     """
-    wall = F.regexp_extract(text, ISO_INSTANT, 1)
-    zone = F.regexp_extract(text, ISO_INSTANT, 2)
-    zone_hours = F.substring(zone, 2, 2).cast("int")
-    zone_mins = F.substring(zone, 5, 2).cast("int")
-    no_zone = (zone == "") | (zone == "Z")
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    zone_minutes = F.when(no_zone, F.lit(0)).otherwise(sign * (zone_hours * 60 + zone_mins))
-    valid_zone = no_zone | ((zone_hours <= 23) & (zone_mins <= 59))
+    n = F.length(text)
+    has_z = text.endswith("Z")
+    sign_char = F.substring(text, -6, 1)
+    has_offset = ~has_z & ((sign_char == "+") | (sign_char == "-"))
+    wall = F.when(has_z, text.substr(F.lit(1), n - 1)).when(has_offset, text.substr(F.lit(1), n - 6)) \
+        .otherwise(text)
+    zone_hours = F.substring(text, -5, 2).cast("int")
+    zone_mins = F.substring(text, -2, 2).cast("int")
+    sign = F.when(sign_char == "-", F.lit(-1)).otherwise(F.lit(1))
+    zone_minutes = F.when(has_offset, sign * (zone_hours * 60 + zone_mins)).otherwise(F.lit(0))
+    valid_zone = ~has_offset | ((zone_hours <= 23) & (zone_mins <= 59))
     utc = F.timestamp_add("MINUTE", -zone_minutes, wall.try_cast("timestamp_ntz"))
     return F.when(text.rlike(ISO_INSTANT) & valid_zone, utc)
 

@@ -78,8 +78,19 @@ def merge_transactions(ledger: DataFrame | None, accepted: DataFrame) -> DataFra
 
 
 def build_ledger(rows: DataFrame) -> DataFrame:
-    """The ledger that loading every raw row in arrival order produces."""
-    return fold_transactions(accepted_rows(normalize_uploads(rows)))
+    """The ledger that loading every raw row in arrival order produces.
+
+    Rejected rows take part in the fold with a NULL ordering, which
+    ``max_by`` skips, instead of being filtered out first: a filter would be
+    pushed below the projection and evaluate the time parsing twice.
+    """
+    normalized = normalize_uploads(rows)
+    values = [c for c in LEDGER_COLUMNS if c != "transaction_id"]
+    order = F.when(F.col("reject_reason").isNull(), F.struct(*UPLOAD_ORDER))
+    folded = normalized.groupBy("transaction_id").agg(
+        F.max_by(F.struct(*values), order).alias("__row"))
+    return (folded.where(F.col("__row").isNotNull())
+            .select("transaction_id", *[F.col("__row")[c].alias(c) for c in values]))
 
 
 def distinct_deliveries(rows: DataFrame) -> DataFrame:
