@@ -179,35 +179,46 @@ LIKE_CONTAINS = r"__ln LIKE concat('%', replace(__lt, '\\', '\\\\'), '%') ESCAPE
 
 
 def _trigrams(text: Column) -> Column:
-    """Distinct 3-character substrings of ``text``."""
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1))),
-        lambda i: F.substring(text, i, 3)))
+    """Distinct 3-character substrings of ``text`` (none when it is shorter)."""
+    grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1))),
+                        lambda i: F.substring(text, i, 3))
+    return F.array_distinct(F.filter(grams, lambda g: F.length(g) == 3))
+
+
+def _literal_trigrams(term: Column) -> Column:
+    """Trigrams of the literal parts of a LIKE term (the text between wildcards).
+
+    Any name the term matches contains every literal part, so it contains
+    each of these trigrams.
+    """
+    parts = F.split(term, "[%_]", -1)
+    return F.array_distinct(F.flatten(F.transform(parts, _trigrams)))
 
 
 def _match(terms: DataFrame, products: DataFrame) -> DataFrame:
     """Pairs (term, product) where the lower-cased name is LIKE '%term%' (lower-cased).
 
     ``%`` and ``_`` in a term are wildcards and a backslash is literal.  Rather
-    than testing every term against every product, a plain term of three or
-    more characters is joined by equality on its rarest trigram to the
-    products containing that trigram, and LIKE then checks only those
-    candidates.  Terms with wildcards or under three characters cannot use the
-    index and are checked against every product.
+    than testing every term against every product, a term with a literal
+    part of three or more characters is joined by equality on its rarest
+    trigram to the products containing that trigram, and LIKE then checks only
+    those candidates.  Only terms without such a part (at most two characters
+    between wildcards) are checked against every product.
     """
-    t = terms.select("term", F.lower(F.col("term")).alias("__lt"))
+    t = terms.select("term", F.lower(F.col("term")).alias("__lt")).withColumn(
+        "__tg", _literal_trigrams(F.col("__lt")))
     p = products.select("id", "name", "category", "base_cost", "size",
                         F.lower(F.col("name")).alias("__ln"))
-    indexable = (F.length("__lt") >= 3) & ~F.col("__lt").rlike("[%_]")
+    indexable = F.size("__tg") > 0
     grams = p.select("id", F.explode(_trigrams(F.col("__ln"))).alias("__g"))
     freq = grams.groupBy("__g").agg(F.count(F.lit(1)).alias("__f"))
-    term_grams = (t.where(indexable).select("term", "__lt", F.explode(_trigrams(F.col("__lt"))).alias("__g"))
+    term_grams = (t.where(indexable).select("term", "__lt", F.explode("__tg").alias("__g"))
                   .join(freq, "__g", "left")
                   .groupBy("term", "__lt")
                   .agg(F.min_by("__g", F.struct(F.coalesce("__f", F.lit(0)), "__g")).alias("__g")))
     candidates = term_grams.join(grams, "__g").select("term", "__lt", "id").join(p, "id")
     indexed = candidates.where(F.expr(LIKE_CONTAINS))
-    scanned = t.where(~indexable).join(p, F.expr(LIKE_CONTAINS), "inner")
+    scanned = t.where(~indexable).drop("__tg").join(p, F.expr(LIKE_CONTAINS), "inner")
     cols = ["term", "__lt", "id", "name", "category", "base_cost", "size", "__ln"]
     return indexed.select(*cols).unionByName(scanned.select(*cols))
 
