@@ -189,18 +189,31 @@ def filter_transactions(ledger: DataFrame, start: str | None = None, end: str |
     return ledger.where(cond)
 
 
-def page_transactions(ledger: DataFrame, limit: int = 50000, offset: int = 0) -> DataFrame:
+def page_transactions(ledger: DataFrame, limit: int = 50000, offset: int = 0,
+                      total: Column | None = None) -> DataFrame:
     """One page, newest local day first (undated rows first), then id; with the total.
 
     Spark keeps only the top ``offset + limit`` rows of every partition before
-    merging them, so the cost follows the page, not the ledger.
+    merging them, so the cost follows the page, not the ledger.  ``total`` is
+    the unpaged row count; by default it is counted from ``ledger`` (pass a
+    cheaper equivalent, such as :func:`ledger_size`, when the ledger is
+    computed rather than stored).
     """
     order = [F.col("date_only").desc_nulls_first(), F.col("transaction_id").asc()]
     top = ledger.orderBy(*order).limit(offset + limit)
     ranked = top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
     page = ranked.where(F.col("position") > offset)
-    return page.select("position", *[F.col(c).alias(API_NAMES[c]) for c in LEDGER_COLUMNS],
-                       count_column(ledger, "total_count"))
+    total_count = count_column(ledger, "total_count") if total is None else total.alias("total_count")
+    return page.select("position", *[F.col(c).alias(API_NAMES[c]) for c in LEDGER_COLUMNS], total_count)
+
+
+def ledger_size(rows: DataFrame) -> Column:
+    """The number of rows the ledger built from ``rows`` has (its distinct
+    accepted transaction ids), as a scalar column; it reads only the id and
+    time columns and needs no fold of whole rows."""
+    narrow = rows.select("transaction_id", "transaction_date")
+    accepted = narrow.where(rejection_reason(narrow).isNull())
+    return accepted.select(F.count_distinct("transaction_id")).scalar()
 
 
 def retract_files(ledger: DataFrame, file_names: Sequence[str]) -> DataFrame:

@@ -65,16 +65,18 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
         c = tables[child].where(F.col(column).isNotNull())
         orphans = c.join(ids, c[column] == ids["__pk"], "left_anti")
         parts.append(_row(child, orphans, "orphan_reference", column))
-    for table, columns in REQUIRED.items():
+    # Row-local checks (missing values, over-long text) in one scan per table.
+    for table in sorted(set(REQUIRED) | set(MAX_LENGTH)):
         if table not in tables:
             continue
-        for column in columns:
-            parts.append(_row(table, tables[table].where(F.col(column).isNull()), "null_required", column))
-    for table, limits in MAX_LENGTH.items():
-        if table not in tables:
-            continue
-        for column, limit in limits.items():
-            parts.append(_row(table, tables[table].where(F.char_length(column) > limit), "too_long", column))
+        checks = [F.when(F.col(c).isNull(), F.struct(F.lit("null_required").alias("v"), F.lit(c).alias("c")))
+                  for c in REQUIRED.get(table, [])]
+        checks += [F.when(F.char_length(c) > limit, F.struct(F.lit("too_long").alias("v"), F.lit(c).alias("c")))
+                   for c, limit in MAX_LENGTH.get(table, {}).items()]
+        found = tables[table].select(
+            "id", F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("x"))
+        parts.append(found.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
+                                  F.col("x.v").alias("violation"), F.col("x.c").alias("column_name")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -42,7 +42,8 @@ def ledger_stats_by_marketplace(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def ledger_page(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.page_transactions(ledger(spark, base_dir), limit=50000, offset=0)
+    rows = _rows(spark, base_dir)
+    return L.page_transactions(L.build_ledger(rows), limit=50000, offset=0, total=L.ledger_size(rows))
 
 
 def ledger_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
