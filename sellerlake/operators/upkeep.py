@@ -241,3 +241,98 @@ def replace_tables(tables: Mapping[str, DataFrame], emptied: Sequence[str]) -> t
             (F.lit(0) if name in emptied else F.col("rows_before")).cast("bigint").alias("rows_after"))
         report = part if report is None else report.unionByName(part)
     return nxt, report
+
+
+def lookup_keys(keys: DataFrame, df: DataFrame, on: Sequence[str], order: Sequence[Column] = (),
+                upper: Sequence[str] = ()) -> DataFrame:
+    """Find the row for each key, with ``found`` instead of a not-found error.
+
+    Columns in ``upper`` are compared upper-cased (currency codes).  When the
+    key is partial and several rows match, the first in ``order`` (then the
+    remaining columns) is returned, one row per key.
+    """
+    k = keys.select(*[F.upper(F.col(c)).alias(c) if c in upper else F.col(c) for c in on]).distinct()
+    d = df.select(*[F.upper(F.col(c)).alias(f"__k_{c}") if c in upper else F.col(c).alias(f"__k_{c}")
+                    for c in on], *df.columns)
+    values = [c for c in d.columns if not c.startswith("__k_")]
+    picked = d.groupBy(*[f"__k_{c}" for c in on]).agg(
+        F.min_by(F.struct(*values), F.struct(*order, *[F.col(c) for c in values if c not in on][:1]))
+        .alias("__row"))
+    joined = k.join(picked, [k[c] == picked[f"__k_{c}"] for c in on], "left")
+    return joined.select(*[k[c] for c in on], F.col("__row").isNotNull().alias("found"),
+                         *[F.col("__row")[c].alias(c) for c in values if c not in on])
+
+
+def split_valid(df: DataFrame, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Separate rows with a NULL or empty required field; rejected rows get a
+    ``reject_reason`` naming the first missing field."""
+    reason = None
+    for c in required:
+        cond = is_blank(F.col(c).cast("string"))
+        reason = F.when(cond, F.lit(f"missing {c}")) if reason is None else reason.when(cond, F.lit(f"missing {c}"))
+    flagged = df.withColumn("reject_reason", reason if reason is not None else F.lit(None).cast("string"))
+    return (flagged.where(F.col("reject_reason").isNull()).drop("reject_reason"),
+            flagged.where(F.col("reject_reason").isNotNull()))
+
+
+def merge_report(outcomes: DataFrame, rejected: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Inserted, updated, skipped, rejected and total counts of a load, from the
+    ``outcome`` column a merge emits (and the rows it rejected)."""
+    counts = outcomes.groupBy(*by).agg(
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("inserted", "updated", "skipped")])
+    n_rejected = (rejected.select(F.count(F.lit(1))).scalar() if rejected is not None else F.lit(0)).cast("bigint")
+    return counts.select(*by, "inserted", "updated", "skipped", n_rejected.alias("rejected"),
+                         (F.col("inserted") + F.col("updated") + F.col("skipped") + n_rejected).alias("total"))
+
+
+def delete_rows(target: DataFrame, keys: DataFrame, on: Sequence[str],
+                protect: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Delete rows matching ``keys`` on the given (full or partial) key columns.
+
+    Rows for which ``protect`` is true are never deleted.  Returns the kept
+    rows and one row with the number deleted.
+    """
+    k = keys.select(*on).distinct()
+    doomed = target.join(k, list(on), "left_semi")
+    if protect is not None:
+        doomed = doomed.where(~protect)
+    kept = target.join(k, list(on), "left_anti")
+    if protect is not None:
+        kept = kept.unionByName(target.join(k, list(on), "left_semi").where(protect))
+    return kept, doomed.agg(F.count(F.lit(1)).alias("deleted"))
+
+
+# Usual order of each table's full export: (column, descending, nulls first).
+EXPORT_ORDERS = {
+    "marketplaces": [("name", False, False)],
+    "shipping_carriers": [("name", False, False)],
+    "shipping_routes": [("name", False, False)],
+    "raw_materials": [("name", False, False)],
+    "labor_types": [("name", False, False)],
+    "exchange_rates": [("currency_code", False, False)],
+    "marketplace_profit_configs": [("marketplace_code", False, False)],
+    "category_column_defaults": [("category", False, False)],
+    "sku_master": [("sku", False, False)],
+    "amz_fbm_overrides": [("updated_at", True, True)],
+    "expenses": [("marketplace_code", False, False), ("fulfillment_type", False, False),
+                 ("period_start", True, True)],
+}
+
+
+def sorted_export(df: DataFrame, table: str, tie_breaker: str = "id") -> DataFrame:
+    """A whole table ranked in its usual order (``position`` from 1); NULL
+    placement is explicit, and ``tie_breaker`` makes the order total."""
+    from sellerlake.operators.common import with_position
+    order = []
+    for column, desc, nulls_first in EXPORT_ORDERS[table]:
+        c = F.col(column)
+        order.append((c.desc_nulls_first() if nulls_first else c.desc_nulls_last()) if desc
+                     else (c.asc_nulls_first() if nulls_first else c.asc_nulls_last()))
+    if tie_breaker in df.columns:
+        order.append(F.col(tie_breaker).asc())
+    return with_position(df, order)
+
+
+def default_short_name(name: Column) -> Column:
+    """A carrier's short name when none is given: its first three characters, upper-cased."""
+    return F.upper(F.substring(name, 1, 3))

@@ -119,3 +119,35 @@ def test_listing_values_update_all_or_insert(spark):
     new = [r for r in rows.values() if r["product_id"] == "q"]
     assert len(new) == 1 and new[0]["sku"] is None
     assert {r["product_id"]: r["outcome"] for r in outcome.collect()} == {"p": "updated", "q": "inserted"}
+
+
+def test_parse_upload_requests(spark):
+    import datetime as dt
+    from sellerlake.sources.uploads import parse_transaction_uploads
+    body = ('{"transactions": [{"id": "t1", "date": "2026-01-01T00:00:00Z", "quantity": 2, '
+            '"productSales": "9.5", "marketplaceCode": "UK"}, {"id": "t2", "quantity": "x"}]}')
+    req = spark.createDataFrame([(1, dt.datetime(2026, 1, 2), body), (2, dt.datetime(2026, 1, 2), '{"rows": []}')],
+                                "upload_id bigint, received_at timestamp_ntz, body string")
+    rows = parse_transaction_uploads(req).orderBy("position").collect()
+    assert [(r["position"], r["transaction_id"], r["quantity"], r["product_sales"]) for r in rows] == \
+        [(0, "t1", 2, 9.5), (1, "t2", None, None)]
+
+
+def test_lookup_split_report_delete_export(spark):
+    rates = spark.createDataFrame([("EUR", 1.1, "a"), ("GBP", 1.3, "b")], "currency_code string, rate double, id string")
+    keys = spark.createDataFrame([("eur",), ("xyz",)], "currency_code string")
+    got = {r["currency_code"]: (r["found"], r["rate"]) for r in
+           U.lookup_keys(keys, rates, ["currency_code"], upper=["currency_code"]).collect()}
+    assert got == {"EUR": (True, 1.1), "XYZ": (False, None)}
+    ok, bad = U.split_valid(spark.createDataFrame([("a", ""), ("b", "x")], "sku string, marketplace string"),
+                            ["sku", "marketplace"])
+    assert ok.count() == 1 and bad.collect()[0]["reject_reason"] == "missing marketplace"
+    outcomes = spark.createDataFrame([("inserted",), ("updated",), ("updated",)], "outcome string")
+    assert tuple(U.merge_report(outcomes, bad).collect()[0]) == (1, 2, 0, 1, 4)
+    tmpl = spark.createDataFrame([("1", True), ("2", False), ("3", False)], "id string, is_system boolean")
+    kept, n = U.delete_rows(tmpl, spark.createDataFrame([("1",), ("2",)], "id string"), ["id"],
+                            protect=F.col("is_system"))
+    assert sorted(r["id"] for r in kept.collect()) == ["1", "3"] and n.collect()[0][0] == 1
+    routes = spark.createDataFrame([("r2", "B"), ("r1", "A"), ("r3", None)], "id string, name string")
+    assert [r["id"] for r in U.sorted_export(routes, "shipping_routes").orderBy("position").collect()] == \
+        ["r1", "r2", "r3"]
