@@ -49,8 +49,10 @@ def test_transaction_stream_restart_equals_batch(spark, scratch_dir):
     SL.start_transaction_stream(spark, source, out, ck, max_files_per_trigger=1).awaitTermination()
     for p in parts[:2]:
         os.rename(p, os.path.join(source, os.path.basename(p)))
-    SL.start_transaction_stream(spark, source, out, ck, max_files_per_trigger=1).awaitTermination()
+    SL.start_transaction_stream(spark, source, out, ck, max_files_per_trigger=1,
+                                compact_every=3).awaitTermination()
     SL.start_transaction_stream(spark, source, out, ck).awaitTermination()
+    assert os.path.isdir(os.path.join(out, "base", "version=2"))
     streamed = SL.current_ledger(spark, out)
     batch = L.build_ledger(read_table(spark, data_dir("sf0.01"), "ledger_rows"))
     assert streamed.count() == batch.count()
