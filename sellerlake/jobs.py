@@ -143,6 +143,49 @@ def build_rate_cards(spark: SparkSession, rates: str, routes: str, output: str)
     return cards.agg(F.count(F.lit(1)).alias("routes"))
 
 
+def assign_cost_profiles(spark: SparkSession, products: str, assign: str, unassign: str, output: str,
+                         now: str) -> DataFrame:
+    """Point products at profiles and unassign others (Parquet files of
+    product_id, profile_id); returns the products changed."""
+    nxt, report = C.assign_cost_profiles(_read(spark, products, "products"), spark.read.parquet(assign),
+                                         spark.read.parquet(unassign), now)
+    write_table(nxt, output)
+    return report
+
+
+def delete_products(spark: SparkSession, ids: str, products: str, listings: str, profiles: str,
+                    output: str) -> DataFrame:
+    """Delete the products whose ids are listed (Parquet with ``id``) and apply
+    the foreign keys; writes products, listings and cost_profiles under
+    ``output`` and returns the per-table counts."""
+    nxt_p, nxt_l, nxt_c, report = C.delete_products(
+        _read(spark, products, "products"), spark.read.parquet(ids).select("id"),
+        _read(spark, listings, "listings"), _read(spark, profiles, "cost_profiles"))
+    write_table(nxt_p, f"{output}/products")
+    write_table(nxt_l, f"{output}/listings")
+    write_table(nxt_c, f"{output}/cost_profiles")
+    return report
+
+
+def merge_overrides(spark: SparkSession, batch: str, output: str, now: str,
+                    overrides: str | None = None) -> DataFrame:
+    """Upsert merchant-shipping overrides from a batch (sku, marketplace,
+    shipping_cost, ship_from_country, seq); returns the rows applied."""
+    stored = spark.read.parquet(overrides) if overrides else None
+    nxt, applied = S.merge_overrides(stored, spark.read.parquet(batch), now)
+    write_table(nxt, output)
+    return applied
+
+
+def register_missing_skus(spark: SparkSession, uploads: str, master: str, output: str, now: str) -> DataFrame:
+    """Append SKUs seen in uploads but absent from the SKU master; returns the
+    added and skipped counts."""
+    _, nxt, counts = S.register_missing(_read(spark, master, "sku_master"),
+                                        S.reported_skus(_read(spark, uploads, "ledger_rows")), now)
+    write_table(nxt, output)
+    return counts
+
+
 JOBS = {
     "ingest-transactions": (ingest_transactions, ["uploads", "output", "quarantine"], ["ledger"]),
     "retract-files": (retract_files, ["ledger", "file_names", "output"], []),
@@ -152,9 +195,41 @@ JOBS = {
     "import-expenses": (import_expenses, ["reports", "output", "rejected"], ["expenses"]),
     "refresh-rates": (refresh_rates, ["quotes", "output"], ["rates"]),
     "build-rate-cards": (build_rate_cards, ["rates", "routes", "output"], []),
+    "assign-cost-profiles": (assign_cost_profiles, ["products", "assign", "unassign", "output", "now"], []),
+    "delete-products": (delete_products, ["ids", "products", "listings", "profiles", "output"], []),
+    "merge-overrides": (merge_overrides, ["batch", "output", "now"], ["overrides"]),
+    "register-missing-skus": (register_missing_skus, ["uploads", "master", "output", "now"], []),
+}
+
+# Streaming jobs: (start function, extra required arguments).
+STREAMS = {
+    "stream-transactions": "start_transaction_stream",
+    "stream-ledger-stats": "start_ledger_stats_stream",
+    "stream-products": "start_product_stream",
+    "stream-expenses": "start_expense_stream",
+    "stream-rates": "start_rate_stream",
 }
 
 
+def run_stream(spark: SparkSession, job: str, source: str, output: str, checkpoint: str,
+               quarantine: str | None = None, continuous: bool = False, file_glob: str | None = None) -> None:
+    """Start a streaming job; with ``continuous`` it keeps polling the source
+    every minute, otherwise it processes the files present and stops."""
+    from sellerlake.streaming import catalog as SC
+    from sellerlake.streaming import ledger as SL
+    from sellerlake.streaming import money as SM
+    fn = {"start_transaction_stream": SL.start_transaction_stream,
+          "start_ledger_stats_stream": SL.start_ledger_stats_stream,
+          "start_product_stream": SC.start_product_stream,
+          "start_expense_stream": SM.start_expense_stream,
+          "start_rate_stream": SM.start_rate_stream}[STREAMS[job]]
+    kwargs = {"available_now": not continuous, "file_glob": file_glob}
+    if quarantine and job == "stream-transactions":
+        kwargs["quarantine"] = quarantine
+    fn(spark, source, output, checkpoint, **kwargs).awaitTermination()
+
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m sellerlake.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -165,9 +240,20 @@ def main(argv: list[str] | None = None) -> None:
                            nargs="+" if arg == "file_names" else None)
         for arg in optional:
             p.add_argument(f"--{arg.replace('_', '-')}")
+    for name in STREAMS:
+        p = sub.add_parser(name)
+        for arg in ("source", "output", "checkpoint"):
+            p.add_argument(f"--{arg}", required=True)
+        p.add_argument("--quarantine")
+        p.add_argument("--continuous", action="store_true")
+        p.add_argument("--file-glob", help="only read source files whose name matches this pattern")
     args = parser.parse_args(argv)
     from sellerlake.session import build_session
     spark = build_session(f"sellerlake-{args.job}")
+    if args.job in STREAMS:
+        run_stream(spark, args.job, args.source, args.output, args.checkpoint, args.quarantine, args.continuous,
+                   args.file_glob)
+        return
     fn, required, optional = JOBS[args.job]
     kwargs = {k: getattr(args, k) for k in required + optional}
     report = fn(spark, **kwargs)

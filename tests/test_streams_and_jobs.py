@@ -103,3 +103,22 @@ def test_ledger_fold_does_not_depend_on_partitioning(spark):
     a = L.build_ledger(rows)
     b = L.build_ledger(rows.repartition(17, "sku"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_command_line_jobs(spark, scratch_dir, capsys):
+    base = data_dir("sf0.001")
+    run = os.path.join(scratch_dir, f"cli-{uuid.uuid4().hex}")
+    jobs.main(["ingest-transactions", "--uploads", f"{base}/ledger_rows.parquet", "--output", f"{run}/ledger",
+               "--quarantine", f"{run}/rejected"])
+    jobs.main(["retract-files", "--ledger", f"{run}/ledger", "--file-names", "a.csv", "b.csv",
+               "--output", f"{run}/ledger2"])
+    jobs.main(["load-products", "--batches", f"{base}/product_rows.parquet", "--products",
+               f"{base}/products.parquet", "--output", f"{run}/products", "--now", "2026-07-01T00:00:00"])
+    jobs.main(["stream-rates", "--source", base, "--output", f"{run}/rates", "--checkpoint", f"{run}/ck",
+               "--file-glob", "fx_quotes.parquet"])
+    printed = capsys.readouterr().out.strip().splitlines()
+    assert any('"removed"' in line for line in printed)
+    assert spark.read.parquet(f"{run}/products").count() > 0
+    assert jobs.read_ledger(spark, f"{run}/ledger2").count() > 0
+    from sellerlake.streaming.money import current_rates
+    assert current_rates(spark, f"{run}/rates").where("currency_code = 'USD'").count() == 1
