@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sellerlake.functions.ids import stable_uuid
 from sellerlake.functions.text import is_blank, unicode_trim
-from sellerlake.operators.common import last_per_key, patch_value, replace_value
+from sellerlake.operators.common import last_per_key, patch_value, replace_value, top_k_per_group, with_position
 from sellerlake.schemas import PRODUCT_COLUMNS
 
 # Batch fields patched onto a stored product (a NULL keeps the stored value),
@@ -137,7 +137,6 @@ def product_stats(products: DataFrame) -> DataFrame:
 
 def distinct_categories(products: DataFrame) -> DataFrame:
     """Distinct categories without NULL or '', in byte order."""
-    from sellerlake.operators.common import with_position
     cats = products.where(~is_blank(F.col("category"))).select("category").distinct()
     return with_position(cats, [F.col("category").asc()]).select("position", "category")
 
@@ -225,7 +224,6 @@ def _match(terms: DataFrame, products: DataFrame) -> DataFrame:
 
 def match_products(terms: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """Up to ``k`` products per term whose name contains it; exact matches first."""
-    from sellerlake.operators.common import top_k_per_group
     m = _match(terms, products)
     ranked = top_k_per_group(m, ["term"], [(F.col("__ln") == F.col("__lt")).desc(),
                                            F.col("name").asc(), F.col("id").asc()], k)
@@ -234,7 +232,6 @@ def match_products(terms: DataFrame, products: DataFrame, k: int = 10) -> DataFr
 
 def search_products(terms: DataFrame, products: DataFrame, k: int = 20) -> DataFrame:
     """Up to ``k`` products per term whose name contains it, by name."""
-    from sellerlake.operators.common import top_k_per_group
     m = _match(terms, products)
     ranked = top_k_per_group(m, ["term"], [F.col("name").asc(), F.col("id").asc()], k)
     return ranked.select("term", "rank", "id", "name", "category", "base_cost", "size")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sellerlake.functions.ids import stable_uuid
 from sellerlake.functions.text import is_blank
-from sellerlake.operators.common import first_value, patch_value, replace_value
+from sellerlake.operators.common import first_value, patch_value, replace_value, with_position
 from sellerlake.schemas import TABLE_DDL, column_names
 
 
@@ -322,7 +322,6 @@ EXPORT_ORDERS = {
 def sorted_export(df: DataFrame, table: str, tie_breaker: str = "id") -> DataFrame:
     """A whole table ranked in its usual order (``position`` from 1); NULL
     placement is explicit, and ``tie_breaker`` makes the order total."""
-    from sellerlake.operators.common import with_position
     order = []
     for column, desc, nulls_first in EXPORT_ORDERS[table]:
         c = F.col(column)
