@@ -204,10 +204,15 @@ def _match(terms: DataFrame, products: DataFrame) -> DataFrame:
     those candidates.  Only terms without such a part (at most two characters
     between wildcards) are checked against every product.
     """
-    t = terms.select("term", F.lower(F.col("term")).alias("__lt")).withColumn(
-        "__tg", _literal_trigrams(F.col("__lt")))
     p = products.select("id", "name", "category", "base_cost", "size",
                         F.lower(F.col("name")).alias("__ln"))
+    # A match is at least as long as the term without its '%' wildcards, so a
+    # term longer than every product name cannot match and is dropped before
+    # any trigram is built (descriptions can be whole paragraphs).
+    longest_name = p.select(F.max(F.length("__ln"))).scalar()
+    t = (terms.select("term", F.lower(F.col("term")).alias("__lt"))
+         .where(F.length(F.replace(F.col("__lt"), F.lit("%"), F.lit(""))) <= longest_name)
+         .withColumn("__tg", _literal_trigrams(F.col("__lt"))))
     indexable = F.size("__tg") > 0
     grams = p.select("id", F.explode(_trigrams(F.col("__ln"))).alias("__g"))
     freq = grams.groupBy("__g").agg(F.count(F.lit(1)).alias("__f"))
