@@ -151,3 +151,18 @@ def test_lookup_split_report_delete_export(spark):
     routes = spark.createDataFrame([("r2", "B"), ("r1", "A"), ("r3", None)], "id string, name string")
     assert [r["id"] for r in U.sorted_export(routes, "shipping_routes").orderBy("position").collect()] == \
         ["r1", "r2", "r3"]
+
+
+def test_merge_exchange_rates_patches_name(spark):
+    import datetime as dt
+    from sellerlake.operators.rates import merge_exchange_rates
+    stored = spark.createDataFrame([("1", "USD", "US Dollar", 1.0, "manual", dt.datetime(2026, 1, 1), None, None)],
+                                   "id string, currency_code string, currency_name string, rate_to_usd double, "
+                                   "source string, fetched_at timestamp_ntz, created_at timestamp_ntz, "
+                                   "updated_at timestamp_ntz")
+    batch = spark.createDataFrame([("usd", None, 1.0, None, 1), ("eur", "Euro", 1.08, None, 1)],
+                                  "currency_code string, currency_name string, rate_to_usd double, source string, "
+                                  "seq int")
+    got = {r["currency_code"]: (r["currency_name"], r["source"]) for r in
+           merge_exchange_rates(stored, batch, NOW, bulk=True).collect()}
+    assert got == {"USD": ("US Dollar", "api"), "EUR": ("Euro", "api")}
