@@ -122,3 +122,14 @@ def test_command_line_jobs(spark, scratch_dir, capsys):
     assert jobs.read_ledger(spark, f"{run}/ledger2").count() > 0
     from sellerlake.streaming.money import current_rates
     assert current_rates(spark, f"{run}/rates").where("currency_code = 'USD'").count() == 1
+
+
+def test_small_dimensions_are_broadcast_and_filters_reach_the_scan(spark):
+    from sellerlake.plans import listings as PL
+    base = data_dir("sf0.01")
+    plan = PL.listings_with_marketplace(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    rows = read_table(spark, base, "ledger_rows").where(F.col("marketplace_code") == "UK").select("transaction_id")
+    scan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(marketplace_code), EqualTo(marketplace_code,UK)]" in scan
+    assert "ReadSchema: struct<transaction_id:string,marketplace_code:string>" in scan
