@@ -77,15 +77,19 @@ def merge_transactions(ledger: DataFrame | None, accepted: DataFrame) -> DataFra
     return folded.select(*LEDGER_COLUMNS)
 
 
-def build_ledger(rows: DataFrame) -> DataFrame:
+def build_ledger(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The ledger that loading every raw row in arrival order produces.
 
     Rejected rows take part in the fold with a NULL ordering, which
     ``max_by`` skips, instead of being filtered out first: a filter would be
     pushed below the projection and evaluate the time parsing twice.
+    ``columns`` limits the ledger to the columns a query needs (plus
+    ``transaction_id``): the winning row is carried through the shuffle as a
+    struct, which Spark cannot prune afterwards, so naming them here keeps
+    unread columns out of the scan and the shuffle.
     """
     normalized = normalize_uploads(rows)
-    values = [c for c in LEDGER_COLUMNS if c != "transaction_id"]
+    values = [c for c in LEDGER_COLUMNS if c != "transaction_id" and (columns is None or c in columns)]
     order = F.when(F.col("reject_reason").isNull(), F.struct(*UPLOAD_ORDER))
     folded = normalized.groupBy("transaction_id").agg(
         F.max_by(F.struct(*values), order).alias("__row"))

@@ -12,9 +12,10 @@ def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ledger_rows")
 
 
-def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ledger built by loading every raw upload row in arrival order."""
-    return L.build_ledger(_rows(spark, base_dir))
+def ledger(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The ledger built by loading every raw upload row in arrival order,
+    limited to ``columns`` (and the id) when given."""
+    return L.build_ledger(_rows(spark, base_dir), columns)
 
 
 def ingest_transaction_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,11 +35,11 @@ def transaction_upload_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ledger_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.transaction_stats(ledger(spark, base_dir))
+    return L.transaction_stats(ledger(spark, base_dir, ["date_only"]))
 
 
 def ledger_stats_by_marketplace(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.transaction_stats_by_marketplace(ledger(spark, base_dir))
+    return L.transaction_stats_by_marketplace(ledger(spark, base_dir, ["marketplace_code", "date_only"]))
 
 
 def ledger_page(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,11 +52,12 @@ def ledger_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_ledger_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.daily_summary(ledger(spark, base_dir))
+    return L.daily_summary(ledger(spark, base_dir, ["marketplace_code", "date_only", "quantity", "product_sales",
+                                                   "selling_fees", "fba_fees", "vat", "total"]))
 
 
 def top_skus_by_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.top_skus(ledger(spark, base_dir), k=10)
+    return L.top_skus(ledger(spark, base_dir, ["marketplace_code", "sku", "product_sales", "quantity"]), k=10)
 
 
 def late_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,11 +65,11 @@ def late_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_orders_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.distinct_orders_by_month(ledger(spark, base_dir))
+    return L.distinct_orders_by_month(ledger(spark, base_dir, ["marketplace_code", "date_only", "order_id"]))
 
 
 def approx_sales_quantiles_by_marketplace(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.sales_quantiles(ledger(spark, base_dir))
+    return L.sales_quantiles(ledger(spark, base_dir, ["type", "marketplace_code", "product_sales"]))
 
 
 def recent_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def recent_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sku_sales_span(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.sku_sales_span(ledger(spark, base_dir))
+    return L.sku_sales_span(ledger(spark, base_dir, ["type", "sku", "date_only", "quantity"]))
 
 
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,8 +85,9 @@ def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fee_share_by_marketplace_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.fee_share_by_month(ledger(spark, base_dir))
+    return L.fee_share_by_month(ledger(spark, base_dir, ["marketplace_code", "date_only", "product_sales", "selling_fees",
+                                                        "fba_fees", "other_transaction_fees"]))
 
 
 def net_proceeds_by_sku(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.net_proceeds_by_sku(ledger(spark, base_dir))
+    return L.net_proceeds_by_sku(ledger(spark, base_dir, ["marketplace_code", "sku", "quantity", "total"]))

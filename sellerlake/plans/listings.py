@@ -79,12 +79,13 @@ def register_missing_skus(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lookup_ledger_skus(spark: SparkSession, base_dir: str) -> DataFrame:
-    ledger = build_ledger(_t(spark, base_dir, "ledger_rows"))
+    ledger = build_ledger(_t(spark, base_dir, "ledger_rows"), ["sku", "marketplace_code"])
     keys = (ledger.where(F.col("sku").isNotNull() & (F.col("sku") != "") & F.col("marketplace_code").isNotNull())
             .select("sku", "marketplace_code").distinct())
     return S.lookup_skus(keys, _t(spark, base_dir, "sku_master"))
 
 
 def sales_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    ledger = build_ledger(_t(spark, base_dir, "ledger_rows"))
+    ledger = build_ledger(_t(spark, base_dir, "ledger_rows"),
+                          ["type", "marketplace_code", "sku", "date_only", "quantity", "product_sales"])
     return S.sales_by_category(ledger, _t(spark, base_dir, "sku_master"))
