@@ -230,8 +230,18 @@ def retract_files(ledger: DataFrame, file_names: Sequence[str]) -> DataFrame:
 
 def corrections(rows: DataFrame) -> DataFrame:
     """Transactions with two or more accepted versions: count, first and last upload,
-    first and last total, and whether the local day changed."""
-    acc = accepted_rows(normalize_uploads(distinct_deliveries(rows)))
+    first and last total, and whether the local day changed.
+
+    Only the columns the audit reads are de-duplicated and shuffled.
+    """
+    narrow = distinct_deliveries(rows.select(*UPLOAD_ORDER, "transaction_id", "transaction_date",
+                                             "marketplace_code", "total"))
+    utc = parse_iso_instant(F.col("transaction_date"))
+    acc = narrow.where(rejection_reason(narrow).isNull()).select(
+        *UPLOAD_ORDER, "transaction_id",
+        local_day(utc, F.col("marketplace_code")).alias("date_only"),
+        F.when(F.col("total").isNull(), F.lit(0).cast(MONEY)).otherwise(F.col("total").try_cast(MONEY))
+        .alias("total"))
     order = F.struct(*UPLOAD_ORDER)
     out = acc.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("versions"),
