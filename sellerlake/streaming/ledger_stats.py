@@ -1,0 +1,99 @@
+"""Per-marketplace ledger statistics kept current incrementally.
+
+A custom stateful operator remembers, per transaction id, the arrival key,
+marketplace code and local day of its current winning row (Spark's state
+store, checkpointed; no watermark, so ids are remembered for good).  For every
+micro-batch it emits only the changes: ``-1`` for the group and day a
+transaction leaves and ``+1`` for the one it joins, so a correction that moves
+a transaction to another code or day is retracted from its old group.  The
+changes are added to a small histogram of rows per (code, day), written per
+micro-batch; counts and first and last days come from that histogram.  Work
+per micro-batch follows the batch, not the ledger's history.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from sellerlake.operators import ledger as L
+from sellerlake.streaming.common import batch_folder, file_stream, read_log, start
+
+CHANGE_SCHEMA = "marketplace_code string, date_only date, delta bigint"
+STATE_SCHEMA = "arrival_us long, upload_id long, position long, code string, day date"
+HISTOGRAM_SCHEMA = "marketplace_code string, date_only date, rows bigint, micro_batch bigint"
+
+
+def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit the group and day changes of one transaction id for this micro-batch."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows = rows.sort_values(["arrival_us", "upload_id", "position"])
+    last = rows.iloc[-1]
+    new_key = (int(last["arrival_us"]), int(last["upload_id"]), int(last["position"]))
+    out = []
+    if state.exists:
+        old = state.get
+        if new_key <= (int(old[0]), int(old[1]), int(old[2])):
+            return
+        out.append((old[3], old[4], -1))
+    out.append((last["marketplace_code"], last["date_only"], 1))
+    state.update((*new_key, last["marketplace_code"], last["date_only"]))
+    yield pd.DataFrame(out, columns=["marketplace_code", "date_only", "delta"])
+
+
+def _accepted_narrow(stream: DataFrame) -> DataFrame:
+    normalized = L.normalize_uploads(stream)
+    return (L.accepted_rows(normalized)
+            .select("transaction_id", F.unix_micros(F.col("received_at").cast("timestamp")).alias("arrival_us"),
+                    "upload_id", F.col("position").cast("long").alias("position"),
+                    "marketplace_code", "date_only"))
+
+
+def _apply_changes(changes: DataFrame, batch_id: int, output: str) -> None:
+    spark = changes.sparkSession
+    previous = read_log(spark, f"{output}/histogram", HISTOGRAM_SCHEMA)
+    delta = changes.groupBy("marketplace_code", "date_only").agg(F.sum("delta").alias("rows"))
+    if previous is not None:
+        before = previous.where(F.col("micro_batch") < batch_id)
+        newest = before.select(F.max("micro_batch")).first()[0]
+        if newest is not None:
+            base = before.where(F.col("micro_batch") == newest).select("marketplace_code", "date_only", "rows")
+            delta = base.unionByName(delta).groupBy("marketplace_code", "date_only").agg(
+                F.sum("rows").alias("rows"))
+    (delta.where(F.col("rows") != 0)
+     .write.mode("overwrite").parquet(batch_folder(f"{output}/histogram", batch_id)))
+
+
+def start_stateful_ledger_stats_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+                                       file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                                       available_now: bool = True) -> StreamingQuery:
+    """Maintain the rows-per-(code, day) histogram of the ledger as uploads arrive."""
+    # The per-id function only needs pandas on the Python workers; ship it by
+    # value so workers do not need this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    stream = file_stream(spark, source, "ledger_rows", file_glob, max_files_per_trigger)
+    changes = (_accepted_narrow(stream).groupBy("transaction_id")
+               .applyInPandasWithState(_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append",
+                                       GroupStateTimeout.NoTimeout))
+    return start(changes, lambda df, bid: _apply_changes(df, bid, output), checkpoint,
+                 available_now=available_now, output_mode="append")
+
+
+def current_stats(spark: SparkSession, output: str) -> DataFrame:
+    """Per marketplace code: rows, first and last local day, from the newest histogram."""
+    hist = read_log(spark, f"{output}/histogram", HISTOGRAM_SCHEMA)
+    if hist is None:
+        return spark.createDataFrame([], "marketplace_code string, count bigint, min_date date, max_date date")
+    newest = hist.select(F.max("micro_batch")).scalar()
+    current = hist.where(F.col("micro_batch") == newest)
+    return current.groupBy("marketplace_code").agg(
+        F.sum("rows").cast("bigint").alias("count"),
+        F.min("date_only").alias("min_date"), F.max("date_only").alias("max_date")) \
+        .where(F.col("count") > 0)

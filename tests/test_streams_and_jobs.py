@@ -133,3 +133,22 @@ def test_small_dimensions_are_broadcast_and_filters_reach_the_scan(spark):
     scan = rows._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(marketplace_code), EqualTo(marketplace_code,UK)]" in scan
     assert "ReadSchema: struct<transaction_id:string,marketplace_code:string>" in scan
+
+
+def test_stateful_stats_stream_retracts_moved_transactions(spark, scratch_dir):
+    from sellerlake.plans.ledger import ledger_stats_by_marketplace
+    from sellerlake.streaming import ledger_stats as SS
+    staged = _split_copy(spark, scratch_dir, "ledger_rows", 3, ["received_at", "upload_id", "position"])
+    source = os.path.join(scratch_dir, f"incoming-{uuid.uuid4().hex}")
+    os.makedirs(source)
+    out, ck = os.path.join(scratch_dir, f"out-{uuid.uuid4().hex}"), os.path.join(scratch_dir, f"ck-{uuid.uuid4().hex}")
+    parts = _files(staged)
+    # Newest uploads first, then a restart that sees the older ones.
+    os.rename(parts[2], os.path.join(source, os.path.basename(parts[2])))
+    SS.start_stateful_ledger_stats_stream(spark, source, out, ck).awaitTermination()
+    for p in parts[:2]:
+        os.rename(p, os.path.join(source, os.path.basename(p)))
+    SS.start_stateful_ledger_stats_stream(spark, source, out, ck, max_files_per_trigger=1).awaitTermination()
+    got = sorted(map(tuple, SS.current_stats(spark, out).collect()), key=str)
+    want = sorted(map(tuple, ledger_stats_by_marketplace(spark, data_dir("sf0.01")).collect()), key=str)
+    assert got == want
