@@ -33,11 +33,25 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(table_schema(table)).parquet(path)
 
 
-def write_ledger(ledger: DataFrame, path: str) -> None:
+def write_ledger(ledger: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the ledger partitioned by the month of its local day and sorted by
     marketplace and day inside files, the two filters the ledger is read by."""
     write_table(ledger.withColumn("month", F.trunc("date_only", "month")), path,
-                partition_by=["month"], sort_within=["marketplace_code", "date_only", "transaction_id"])
+                partition_by=["month"], sort_within=["marketplace_code", "date_only", "transaction_id"],
+                mode=mode)
+
+
+def _affected_months(current: DataFrame, accepted: DataFrame) -> list:
+    """Months (partition values) that hold a stored version of an uploaded id
+    or receive an uploaded row.  The list is bounded by the calendar months
+    the ledger spans, so it is small enough to bring to the driver and use as
+    a partition filter."""
+    ids = accepted.select("transaction_id").distinct()
+    stored_months = current.select("transaction_id", "month").join(ids, "transaction_id", "left_semi") \
+        .select("month")
+    new_months = accepted.select(F.trunc("date_only", "month").alias("month"))
+    both = stored_months.unionByName(new_months).distinct()
+    return [r["month"] for r in both.collect()]
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -53,14 +67,34 @@ def ingest_transactions(spark: SparkSession, uploads: str, output: str, quaranti
     whole stored ledger at ``ledger`` (if any), so a corrected row can move
     to another month.  Rejected rows go to ``quarantine`` with their reason.
     Returns the per-upload counts (received, inserted, updated, rejected).
+
+    With a stored ledger, only the months that hold a stored version of an
+    uploaded id, or receive an uploaded row, are folded again: the ids are
+    matched against the whole ledger on a narrow (id, month) scan, the
+    other months are copied file by file into the new location without a
+    shuffle, and the affected months are merged and written after them.
     """
     rows = _read(spark, uploads, "ledger_rows")
     normalized = L.normalize_uploads(rows)
     (normalized.where(F.col("reject_reason").isNotNull())
      .select("upload_id", "position", "received_at", "transaction_id", "reject_reason")
      .write.mode("overwrite").parquet(quarantine))
-    stored = read_ledger(spark, ledger).select(*LEDGER_COLUMNS) if ledger else None
-    write_ledger(L.merge_transactions(stored, L.accepted_rows(normalized)), output)
+    accepted = L.accepted_rows(normalized)
+    stored = None
+    if ledger is None:
+        write_ledger(L.merge_transactions(None, accepted), output)
+    else:
+        current = read_ledger(spark, ledger)
+        stored = current.select(*LEDGER_COLUMNS)
+        months = _affected_months(current, accepted)
+        dated = [m for m in months if m is not None]
+        in_affected = F.coalesce(F.col("month").isin(dated), F.lit(False)) | (
+            F.col("month").isNull() & F.lit(len(dated) < len(months)))
+        current.where(~in_affected).select(*LEDGER_COLUMNS, "month") \
+            .write.mode("overwrite").partitionBy("month").parquet(output)
+        if months:
+            affected = current.where(in_affected).select(*LEDGER_COLUMNS)
+            write_ledger(L.merge_transactions(affected, accepted), output, mode="append")
     report = L.upload_report(rows)
     if stored is not None:
         report = _recount_inserts(rows, stored, report)

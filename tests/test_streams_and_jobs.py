@@ -152,3 +152,21 @@ def test_stateful_stats_stream_retracts_moved_transactions(spark, scratch_dir):
     got = sorted(map(tuple, SS.current_stats(spark, out).collect()), key=str)
     want = sorted(map(tuple, ledger_stats_by_marketplace(spark, data_dir("sf0.01")).collect()), key=str)
     assert got == want
+
+
+def test_incremental_ingest_rewrites_only_affected_months(spark, scratch_dir):
+    base = data_dir("odd")
+    run = os.path.join(scratch_dir, f"inc-{uuid.uuid4().hex}")
+    rows = read_table(spark, base, "ledger_rows")
+    cut = rows.select(F.max("received_at")).first()[0] - __import__("datetime").timedelta(days=120)
+    rows.where(F.col("received_at") < cut).write.parquet(f"{run}/first")
+    rows.where(F.col("received_at") >= cut).write.parquet(f"{run}/second")
+    jobs.ingest_transactions(spark, f"{run}/first", f"{run}/v1", f"{run}/q1")
+    report = jobs.ingest_transactions(spark, f"{run}/second", f"{run}/v2", f"{run}/q2", ledger=f"{run}/v1")
+    got = jobs.read_ledger(spark, f"{run}/v2").drop("month")
+    want = L.build_ledger(rows)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert got.where(F.col("date_only").isNull()).count() == want.where(F.col("date_only").isNull()).count() > 0
+    first_ids = L.build_ledger(rows.where(F.col("received_at") < cut)).count()
+    assert report.agg(F.sum("inserted")).collect()[0][0] == want.count() - first_ids
