@@ -47,7 +47,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = fallback
-        os.makedirs(value, exist_ok=True) if "://" not in value else None
-        spark.conf.set("spark.checkpoint.dir", value)
+        if "://" not in value:
+            os.makedirs(value, exist_ok=True)
     spark.sparkContext.setCheckpointDir(value)
     return value
