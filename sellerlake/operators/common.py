@@ -56,9 +56,11 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     partition), and a row's rank is its offset plus its index inside the
     partition.  ``order`` must be a total order (end with a unique key) so the
     numbering is deterministic.  Both uses of the sorted data read the same
-    shuffle, which Spark reuses.
+    shuffle, which Spark reuses; the partition count is given explicitly so
+    adaptive execution does not coalesce the two reads differently.
     """
-    sorted_df = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_df = (df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
                  .withColumn("__pid", F.spark_partition_id())
                  .withColumn("__mid", F.monotonically_increasing_id()))
     counts = sorted_df.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
