@@ -28,9 +28,11 @@ def start_expense_stream(spark: SparkSession, source: str, output: str, checkpoi
     every report's acceptance flag to ``<output>/reports`` (rejected ones are
     recorded there with ``accepted`` false)."""
     def process(df: DataFrame, batch_id: int) -> None:
-        entries, flags = E.flatten_reports(df)
+        cached = df.persist()
+        entries, flags = E.flatten_reports(cached)
         entries.write.mode("overwrite").parquet(batch_folder(f"{output}/log", batch_id))
         flags.write.mode("overwrite").parquet(batch_folder(f"{output}/reports", batch_id))
+        cached.unpersist()
     stream = file_stream(spark, source, "expense_reports", file_glob, max_files_per_trigger)
     return start(stream, process, checkpoint, available_now=available_now)
 
