@@ -170,3 +170,19 @@ def test_incremental_ingest_rewrites_only_affected_months(spark, scratch_dir):
     assert got.where(F.col("date_only").isNull()).count() == want.where(F.col("date_only").isNull()).count() > 0
     first_ids = L.build_ledger(rows.where(F.col("received_at") < cut)).count()
     assert report.agg(F.sum("inserted")).collect()[0][0] == want.count() - first_ids
+
+
+def test_stream_queries_equal_their_batch_twins(spark):
+    from sellerlake.plans import catalog, ledger, listings, money, streams
+    base = data_dir("odd")
+    pairs = [(streams.stream_transaction_uploads, ledger.ingest_transaction_uploads),
+             (streams.stream_ledger_stats_by_marketplace, ledger.ledger_stats_by_marketplace),
+             (streams.stream_listing_batches, listings.load_listing_batches),
+             (streams.stream_expense_reports, money.import_expense_reports),
+             (streams.stream_exchange_rates, money.refresh_exchange_rates)]
+    for streamed, batch in pairs:
+        a, b = streamed(spark, base), batch(spark, base)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, streamed.__name__
+    a = streams.stream_product_batches(spark, base).drop("id")
+    b = catalog.load_product_batches(spark, base).drop("id")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
