@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sellerlake.functions.fx import RATE_TYPE
 from sellerlake.operators import expenses as E
 from sellerlake.operators import rates as R
-from sellerlake.schemas import EXPENSE_MEASURES
-from sellerlake.streaming.common import batch_folder, file_stream, read_log, start
+from sellerlake.operators.common import last_per_key
+from sellerlake.schemas import EXPENSE_KEY, EXPENSE_MEASURES
+from sellerlake.streaming.common import batch_folder, compact_log, file_stream, log_since_base, read_log, start
 
 ENTRY_SCHEMA = (
     "report_id bigint, received_at timestamp_ntz, marketplace_code string, fulfillment_type string, "
@@ -21,27 +22,39 @@ ENTRY_SCHEMA = (
 FLAG_SCHEMA = "report_id bigint, received_at timestamp_ntz, accepted boolean"
 
 
+def _latest_entries(rows: DataFrame) -> DataFrame:
+    """One entry per expense key: the last by (received_at, report_id), with
+    those ordering columns kept."""
+    return last_per_key(rows, EXPENSE_KEY, ["received_at", "report_id"])
+
+
 def start_expense_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                          file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
     """Flatten each micro-batch's reports; entries go to ``<output>/log`` and
     every report's acceptance flag to ``<output>/reports`` (rejected ones are
-    recorded there with ``accepted`` false)."""
+    recorded there with ``accepted`` false).  With ``compact_every`` = k,
+    every k-th micro-batch folds the log into a base version; since the fold
+    orders by (received_at, report_id), a report arriving late still loses
+    to newer ones already compacted."""
     def process(df: DataFrame, batch_id: int) -> None:
         cached = df.persist()
         entries, flags = E.flatten_reports(cached)
         entries.write.mode("overwrite").parquet(batch_folder(f"{output}/log", batch_id))
         flags.write.mode("overwrite").parquet(batch_folder(f"{output}/reports", batch_id))
         cached.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_log(spark, output, ENTRY_SCHEMA, batch_id, _latest_entries)
     stream = file_stream(spark, source, "expense_reports", file_glob, max_files_per_trigger)
     return start(stream, process, checkpoint, available_now=available_now)
 
 
 def current_expenses(spark: SparkSession, output: str) -> DataFrame:
-    log = read_log(spark, f"{output}/log", ENTRY_SCHEMA)
-    if log is None:
-        log = spark.createDataFrame([], ENTRY_SCHEMA)
-    return E.import_reports(None, log)
+    """The expense table from the compacted base and the batches since."""
+    rows = log_since_base(spark, output, ENTRY_SCHEMA)
+    if rows is None:
+        rows = spark.createDataFrame([], ENTRY_SCHEMA)
+    return E.import_reports(None, rows)
 
 
 def start_rate_stream(spark: SparkSession, source: str, output: str, checkpoint: str,

@@ -186,3 +186,23 @@ def test_stream_queries_equal_their_batch_twins(spark):
     a = streams.stream_product_batches(spark, base).drop("id")
     b = catalog.load_product_batches(spark, base).drop("id")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_expense_stream_compacts_and_stays_order_independent(spark, scratch_dir):
+    from sellerlake.plans.money import import_expense_reports
+    staged = _split_copy(spark, scratch_dir, "expense_reports", 4, ["received_at", "report_id"])
+    source = os.path.join(scratch_dir, f"incoming-{uuid.uuid4().hex}")
+    os.makedirs(source)
+    out, ck = os.path.join(scratch_dir, f"out-{uuid.uuid4().hex}"), os.path.join(scratch_dir, f"ck-{uuid.uuid4().hex}")
+    parts = _files(staged)
+    # Newest reports first and compacted, then the older ones arrive.
+    for p in parts[2:]:
+        os.rename(p, os.path.join(source, os.path.basename(p)))
+    SM.start_expense_stream(spark, source, out, ck, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    assert os.path.isdir(os.path.join(out, "base", "version=1"))
+    for p in parts[:2]:
+        os.rename(p, os.path.join(source, os.path.basename(p)))
+    SM.start_expense_stream(spark, source, out, ck, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    got = SM.current_expenses(spark, out)
+    want = import_expense_reports(spark, data_dir("sf0.01"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
