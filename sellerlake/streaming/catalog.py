@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from sellerlake.operators import catalog as C
 from sellerlake.operators import listings as LI
 from sellerlake.schemas import TABLE_DDL
-from sellerlake.streaming.common import batch_folder, file_stream, read_log, start
+from sellerlake.operators.common import last_per_key
+from sellerlake.streaming.common import batch_folder, compact_log, file_stream, log_since_base, read_log, start
 
 LISTING_LOG_SCHEMA = TABLE_DDL["listing_rows"] + ", reason string, valid boolean"
 
@@ -39,26 +40,36 @@ def current_products(spark: SparkSession, output: str, products: DataFrame, now:
     return C.merge_products(products, C.dedupe_batches(log), now)
 
 
+def _valid_winners(rows: DataFrame) -> DataFrame:
+    """The last valid row per listing key by (batch_id, position), ordering kept."""
+    return last_per_key(rows.where(F.col("valid")), LI.LISTING_KEY, ["batch_id", "position"])
+
+
 def start_listing_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                          products: DataFrame, marketplaces: DataFrame, file_glob: str | None = None,
                          max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
     """Validate each micro-batch against products and marketplaces and log it;
-    failed rows stay in the log with their reason."""
+    failed rows stay in the log with their reason.  With ``compact_every`` =
+    k, every k-th micro-batch folds the valid rows into a base version (the
+    fold orders by (batch_id, position), so late files still apply in order)."""
     def process(df: DataFrame, batch_id: int) -> None:
         LI.validate_listing_rows(df, products, marketplaces).write.mode("overwrite").parquet(
             batch_folder(f"{output}/log", batch_id))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_log(spark, output, LISTING_LOG_SCHEMA, batch_id, _valid_winners)
     stream = file_stream(spark, source, "listing_rows", file_glob, max_files_per_trigger)
     return start(stream, process, checkpoint, available_now=available_now)
 
 
 def current_listing_outcome(spark: SparkSession, output: str, listings: DataFrame,
                             now: str) -> tuple[DataFrame, DataFrame] | None:
-    """The next listings table and per-key outcome from every logged row."""
-    log = read_log(spark, f"{output}/log", LISTING_LOG_SCHEMA)
-    if log is None:
+    """The next listings table and per-key outcome from the compacted base and
+    the rows logged since."""
+    rows = log_since_base(spark, output, LISTING_LOG_SCHEMA)
+    if rows is None:
         return None
-    return LI.merge_listings(listings, log, now)
+    return LI.merge_listings(listings, rows, now)
 
 
 def failed_listing_rows(spark: SparkSession, output: str) -> DataFrame | None:

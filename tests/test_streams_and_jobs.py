@@ -206,3 +206,29 @@ def test_expense_stream_compacts_and_stays_order_independent(spark, scratch_dir)
     got = SM.current_expenses(spark, out)
     want = import_expense_reports(spark, data_dir("sf0.01"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_listing_stream_compacts_and_stays_order_independent(spark, scratch_dir):
+    from sellerlake.plans.listings import load_listing_batches
+    from sellerlake.streaming import catalog as SC
+    base = data_dir("sf0.01")
+    staged = _split_copy(spark, scratch_dir, "listing_rows", 4, ["batch_id", "position"])
+    source = os.path.join(scratch_dir, f"incoming-{uuid.uuid4().hex}")
+    os.makedirs(source)
+    out, ck = os.path.join(scratch_dir, f"out-{uuid.uuid4().hex}"), os.path.join(scratch_dir, f"ck-{uuid.uuid4().hex}")
+    products, marketplaces = read_table(spark, base, "products"), read_table(spark, base, "marketplaces")
+    parts = _files(staged)
+    for p in parts[2:]:
+        os.rename(p, os.path.join(source, os.path.basename(p)))
+    SC.start_listing_stream(spark, source, out, ck, products, marketplaces, max_files_per_trigger=1,
+                            compact_every=2).awaitTermination()
+    for p in parts[:2]:
+        os.rename(p, os.path.join(source, os.path.basename(p)))
+    SC.start_listing_stream(spark, source, out, ck, products, marketplaces, max_files_per_trigger=1,
+                            compact_every=2).awaitTermination()
+    _, got = SC.current_listing_outcome(spark, out, read_table(spark, base, "listings"), "2026-07-01T00:00:00")
+    want = load_listing_batches(spark, base)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert SC.failed_listing_rows(spark, out).count() == \
+        read_table(spark, base, "listing_rows").count() - \
+        __import__("sellerlake.plans.listings", fromlist=["x"]).validate_listing_rows(spark, base).where("valid").count()
