@@ -232,3 +232,27 @@ def test_listing_stream_compacts_and_stays_order_independent(spark, scratch_dir)
     assert SC.failed_listing_rows(spark, out).count() == \
         read_table(spark, base, "listing_rows").count() - \
         __import__("sellerlake.plans.listings", fromlist=["x"]).validate_listing_rows(spark, base).where("valid").count()
+
+
+def test_batch_jobs_write_their_tables(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    run = os.path.join(scratch_dir, f"jobs-{uuid.uuid4().hex}")
+    now = "2026-07-01T00:00:00"
+    def t(name):
+        return f"{base}/{name}.parquet"
+    listing = jobs.load_listings(spark, t("listing_rows"), t("listings"), t("products"), t("marketplaces"),
+                                 f"{run}/listings", now).collect()[0]
+    assert listing["created"] + listing["updated"] + listing["failed"] > 0
+    sync = jobs.sync_sku_master(spark, t("sku_master"), t("listings"), t("products"), f"{run}/master", now)
+    row = sync.collect()[0]
+    assert row["total"] >= row["with_cost"] and spark.read.parquet(f"{run}/master").count() > 0
+    jobs.import_expenses(spark, t("expense_reports"), f"{run}/expenses", f"{run}/rejected").collect()
+    jobs.import_expenses(spark, t("expense_reports"), f"{run}/expenses2", f"{run}/rejected2",
+                         expenses=f"{run}/expenses").collect()
+    assert spark.read.parquet(f"{run}/expenses2").count() == spark.read.parquet(f"{run}/expenses").count()
+    jobs.refresh_rates(spark, t("fx_quotes"), f"{run}/rates").collect()
+    assert spark.read.parquet(f"{run}/rates").where("currency_code = 'USD'").count() == 1
+    jobs.build_rate_cards(spark, t("carrier_rates"), t("shipping_routes"), f"{run}/cards").collect()
+    assert spark.read.parquet(f"{run}/cards/map").count() == 1
+    added = jobs.register_missing_skus(spark, t("ledger_rows"), t("sku_master"), f"{run}/master2", now).collect()[0]
+    assert spark.read.parquet(f"{run}/master2").count() == read_table(spark, base, "sku_master").count() + added["added"]
