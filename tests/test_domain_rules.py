@@ -205,3 +205,32 @@ def test_fx_inversion(spark):
     assert rates == {"EUR": T0, "USD": T0 + dt.timedelta(2)}
     quality = {r["snapshot_id"]: (r["valid"], r["supplied"], r["missing"]) for r in R.snapshot_quality(quotes).collect()}
     assert quality == {1: (True, 1, 19), 2: (False, 0, 0), 3: (True, 0, 20)}
+
+
+def test_register_missing_first_report_wins(spark):
+    master = _df(spark, "sku_master", [{"id": "m", "sku": "OLD", "marketplace": "amazon", "country_code": "US"}])
+    rows = _df(spark, "ledger_rows", [
+        {"upload_id": 1, "position": 0, "received_at": T0, "sku": "NEW", "marketplace_code": "US", "fulfillment": ""},
+        {"upload_id": 1, "position": 1, "received_at": T0, "sku": "NEW", "marketplace_code": "US", "fulfillment": "FBA"},
+        {"upload_id": 1, "position": 2, "received_at": T0, "sku": "OLD", "marketplace_code": "US"},
+        {"upload_id": 1, "position": 3, "received_at": T0, "sku": "", "marketplace_code": "US"}])
+    added, nxt, counts = S.register_missing(master, S.reported_skus(rows), NOW)
+    got = added.collect()
+    assert [(r["sku"], r["name"], r["category"], r["fulfillment"]) for r in got] == [("NEW", "NEW", "Unknown", None)]
+    assert counts.collect()[0].asDict() == {"added": 1, "skipped": 2}
+    assert nxt.count() == 2
+
+
+def test_category_default_margins(spark):
+    from sellerlake.operators.upkeep import merge_keyed
+    target = spark.createDataFrame([], "id string, marketplace_id string, country_code string, category string, "
+                                      "fulfillment_type string, column_defaults string, target_margin decimal(5,2), "
+                                      "created_at timestamp_ntz, updated_at timestamp_ntz")
+    batch = spark.createDataFrame([("m", "US", "A", "FBA", None, 0.0, 1), ("m", "US", "B", "FBA", '{"x":1}', None, 1)],
+                                  "marketplace_id string, country_code string, category string, "
+                                  "fulfillment_type string, column_defaults string, target_margin double, seq int")
+    nxt, _ = merge_keyed(target, batch, ["marketplace_id", "country_code", "category", "fulfillment_type"],
+                         replace=["column_defaults", "target_margin"],
+                         defaults={"column_defaults": "{}", "target_margin": 30}, now=NOW)
+    got = {r["category"]: (r["column_defaults"], float(r["target_margin"])) for r in nxt.collect()}
+    assert got == {"A": ("{}", 0.0), "B": ('{"x":1}', 30.0)}
