@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sellerlake.operators import expenses as E
 from sellerlake.operators import rates as R
+from sellerlake.operators.ledger import build_ledger
 from sellerlake.sources import read_table
 
 
@@ -51,3 +52,10 @@ def fx_snapshot_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def lookup_marketplace_currencies(spark: SparkSession, base_dir: str) -> DataFrame:
     keys = R.marketplace_currencies(read_table(spark, base_dir, "marketplaces"))
     return R.lookup_currencies(keys, refresh_exchange_rates(spark, base_dir))
+
+
+def expense_coverage_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months with marketplace orders and the expense periods that cover them."""
+    ledger = build_ledger(read_table(spark, base_dir, "ledger_rows"),
+                          ["type", "marketplace_code", "date_only", "product_sales"])
+    return E.expense_coverage(ledger, import_expense_reports(spark, base_dir))

@@ -1,5 +1,7 @@
 """DuckDB SQL that restates the expense and exchange-rate queries."""
 
+from sellerlake.plans.ledger_sql import LEDGER_CTE
+
 _MEASURES = [
     ("sellingFees", "selling_fees", "DECIMAL(18,4)"), ("fbaFees", "fba_fees", "DECIMAL(18,4)"),
     ("otherTransactionFees", "other_transaction_fees", "DECIMAL(18,4)"), ("vat", "vat", "DECIMAL(18,4)"),
@@ -108,3 +110,18 @@ LOOKUP_MARKETPLACE_CURRENCIES = QUOTES_CTE + """
         FROM (SELECT unnest(countries) AS c FROM marketplaces) WHERE c.currency IS NOT NULL AND c.currency <> '')
 SELECT k.currency_code, r.currency_code IS NOT NULL AS found, r.rate_to_usd, r.fetched_at
 FROM k LEFT JOIN rates r USING (currency_code)"""
+
+
+# Both the ledger and the expense table, as one chain of expressions.
+_LEDGER_AND_EXPENSES = LEDGER_CTE + ", " + ENTRIES_CTE.replace("WITH checked AS (", "checked AS (", 1)
+
+EXPENSE_COVERAGE_BY_MONTH = _LEDGER_AND_EXPENSES + """
+, months AS (
+  SELECT marketplace_code, CAST(date_trunc('month', date_only) AS DATE) AS month, count(*) AS orders,
+    CAST(sum(product_sales) AS DECIMAL(28,4)) AS product_sales
+  FROM ledger WHERE type = 'Order' AND marketplace_code IS NOT NULL AND date_only IS NOT NULL GROUP BY ALL)
+SELECT m.marketplace_code, m.month, m.orders, m.product_sales, count(e.marketplace_code) AS expense_periods,
+  count(e.marketplace_code) > 0 AS covered
+FROM months m LEFT JOIN expenses e ON e.marketplace_code = m.marketplace_code
+  AND e.period_start <= last_day(m.month) AND e.period_end >= m.month
+GROUP BY m.marketplace_code, m.month, m.orders, m.product_sales"""
