@@ -166,3 +166,17 @@ def test_merge_exchange_rates_patches_name(spark):
     got = {r["currency_code"]: (r["currency_name"], r["source"]) for r in
            merge_exchange_rates(stored, batch, NOW, bulk=True).collect()}
     assert got == {"USD": ("US Dollar", "api"), "EUR": ("Euro", "api")}
+
+
+def test_positions_are_exact_with_a_hot_leading_key(spark):
+    from pyspark.sql import Window
+    from sellerlake.operators.common import with_position
+    # A third of the rows share the leading sort key.
+    df = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.concat(F.lit("k"), (F.col("id") % 97).cast("string")))
+        .alias("k"), F.col("id"))
+    ranked = with_position(df, [F.col("k").asc(), F.col("id").desc()])
+    expected = df.withColumn("want", F.row_number().over(Window.orderBy(F.col("k").asc(), F.col("id").desc())))
+    joined = ranked.join(expected, ["k", "id"])
+    assert joined.where(F.col("position") != F.col("want")).count() == 0
+    assert ranked.count() == 30000
