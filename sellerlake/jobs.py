@@ -26,6 +26,7 @@ from sellerlake.session import build_session
 from sellerlake.sources import write_table
 from sellerlake.streaming import catalog as SC
 from sellerlake.streaming import ledger as SL
+from sellerlake.streaming import ledger_stats as SS
 from sellerlake.streaming import money as SM
 
 
@@ -246,6 +247,7 @@ STREAMS = {
     "stream-products": "start_product_stream",
     "stream-expenses": "start_expense_stream",
     "stream-rates": "start_rate_stream",
+    "stream-ledger-stats-incremental": "start_stateful_ledger_stats_stream",
 }
 
 
@@ -257,7 +259,8 @@ def run_stream(spark: SparkSession, job: str, source: str, output: str, checkpoi
           "start_ledger_stats_stream": SL.start_ledger_stats_stream,
           "start_product_stream": SC.start_product_stream,
           "start_expense_stream": SM.start_expense_stream,
-          "start_rate_stream": SM.start_rate_stream}[STREAMS[job]]
+          "start_rate_stream": SM.start_rate_stream,
+          "start_stateful_ledger_stats_stream": SS.start_stateful_ledger_stats_stream}[STREAMS[job]]
     kwargs = {"available_now": not continuous, "file_glob": file_glob}
     if quarantine and job == "stream-transactions":
         kwargs["quarantine"] = quarantine
