@@ -8,9 +8,11 @@ task before it moves, where a window would send every row of it to one task.
 
 from __future__ import annotations
 
+import re
+import tempfile
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -51,27 +53,22 @@ def first_value(column: str, order: Column) -> Column:
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add the 1-based rank of each row in ``order`` without a single-task window.
 
-    Rows are range-partitioned and sorted on ``order``; each partition's
-    starting offset comes from a per-partition count (one small row per
-    partition), and a row's rank is its offset plus its index inside the
-    partition.  ``order`` must be a total order (end with a unique key) so the
-    numbering is deterministic.  Both uses of the sorted data read the same
-    shuffle, which Spark reuses; the partition count is given explicitly so
-    adaptive execution does not coalesce the two reads differently.
+    The rows are sorted once across range partitions and written to the
+    checkpoint folder with their place inside their partition, so every later
+    read sees the same partitions.  A row's rank is that place plus the number
+    of rows in the partitions before it (one small row per partition).
+    ``order`` must be a total order (end with a unique key) so the numbering
+    is deterministic.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = (df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-                 .withColumn("__pid", F.spark_partition_id())
-                 .withColumn("__mid", F.monotonically_increasing_id()))
-    counts = sorted_df.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        "__pid",
-        (F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, 0))
-         - F.col("__n")).alias("__offset"))
-    local_index = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
-    ranked = sorted_df.join(F.broadcast(offsets), "__pid")
-    return ranked.withColumn(name, (F.col("__offset") + local_index + 1).cast("int")) \
-        .drop("__pid", "__mid", "__offset")
+    placed = cut_lineage(df.orderBy(*order).withColumn("__place", F.monotonically_increasing_id()))
+    part = F.shiftright("__place", 33)
+    counts = placed.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    index = F.col("__place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (placed.withColumn("__part", part).join(F.broadcast(offsets), "__part")
+            .withColumn(name, (F.col("__offset") + index + 1).cast("long"))
+            .drop("__part", "__place", "__offset"))
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
@@ -86,27 +83,26 @@ def count_column(df: DataFrame, name: str) -> Column:
     return df.select(F.count(F.lit(1))).scalar().alias(name)
 
 
-def checkpoint_available(df: DataFrame) -> bool:
-    """True when the session names a reliable checkpoint folder."""
-    spark = df.sparkSession
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that driver and executors share, named by ``spark.checkpoint.dir``.
+
+    A session that runs inside one process gets a temporary folder when it
+    names none; on a cluster a missing setting is an error, because executors
+    cannot read each other's local disks.
+    """
     sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return True
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
+    folder = sc.getCheckpointDir()
+    if not folder:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="sellerlake-")
         sc.setCheckpointDir(folder)
-        return True
-    return False
+    return folder
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage.
-
-    Without a configured folder (a local run) the rows are cached instead;
-    a lost cache block is then recomputed from the lineage.
-    """
-    if checkpoint_available(df):
-        return df.checkpoint(eager=True)
-    cached = df.cache()
-    cached.count()
-    return cached
+    """Write ``df`` to the shared checkpoint folder once and go on from there."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)

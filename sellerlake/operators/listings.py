@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from sellerlake.functions.ids import stable_uuid
 from sellerlake.functions.text import is_blank
-from sellerlake.operators.common import cut_lineage, last_per_key, with_position
+from sellerlake.operators.common import last_per_key, with_position
+from sellerlake.operators.components import connected_components
 from sellerlake.schemas import LISTING_COLUMNS
 
 LISTING_KEY = ["product_id", "marketplace_id", "country_code", "sku"]
@@ -121,44 +122,26 @@ def filter_rows(df: DataFrame, **equals) -> DataFrame:
     return df.where(cond)
 
 
-def link_products(listings: DataFrame, max_rounds: int = 64) -> DataFrame:
+def link_products(listings: DataFrame) -> DataFrame:
     """Connected components of products linked by listings sharing a SKU or ASIN.
 
-    The graph is bipartite (product, shared value); no pair list is built, so
-    a SKU shared by a third of all listings costs one row per listing, not one
-    per pair.  Labels start as the product id and repeatedly take the minimum
-    over each value's products, then over each product's values, with a
-    pointer-jumping step (a label takes its own label's label) so long chains
-    converge in few rounds.  Each round's labels are checkpointed to cut the
-    lineage.  Returns (product_id, group_id, group_size) for groups of two or
-    more; group_id is the smallest product id of the group.
+    Every listing links its product to the smallest product with the same SKU
+    or ASIN; no pair list is built, so a SKU shared by a third of all listings
+    costs one row per listing, not one per pair.  Returns (product_id,
+    group_id, group_size) for groups of two or more; group_id is the smallest
+    product id of the group.
     """
-    edges = (listings.where(F.col("product_id").isNotNull())
-             .select("product_id", F.explode(F.array(
-                 F.when(~is_blank(F.col("sku")), F.concat(F.lit("s:"), F.col("sku"))),
-                 F.when(~is_blank(F.col("asin")), F.concat(F.lit("a:"), F.col("asin"))))).alias("v"))
-             .where(F.col("v").isNotNull()).distinct())
-    nodes = listings.where(F.col("product_id").isNotNull()).select("product_id").distinct()
-    labels = nodes.select("product_id", F.col("product_id").alias("label"))
-    for _ in range(max_rounds):
-        value_min = (edges.join(labels, "product_id")
-                     .groupBy("v").agg(F.min("label").alias("vlabel")))
-        via_values = (edges.join(value_min, "v").groupBy("product_id")
-                      .agg(F.min("vlabel").alias("cand")))
-        step = (labels.join(via_values, "product_id", "left")
-                .select("product_id", F.least("label", F.coalesce("cand", "label")).alias("label")))
-        jump = (step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.product_id"), "left")
-                .select(F.col("a.product_id").alias("product_id"),
-                        F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
-        jump = cut_lineage(jump)
-        changed = (jump.join(labels.withColumnRenamed("label", "old"), "product_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jump
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label").where(F.col("group_size") >= 2)
-            .select("product_id", F.col("label").alias("group_id"), "group_size"))
+    shared = (listings.where(F.col("product_id").isNotNull())
+              .select("product_id", F.explode(F.array(
+                  F.when(~is_blank(F.col("sku")), F.concat(F.lit("s:"), F.col("sku"))),
+                  F.when(~is_blank(F.col("asin")), F.concat(F.lit("a:"), F.col("asin"))))).alias("v"))
+              .where(F.col("v").isNotNull()).distinct())
+    first = shared.groupBy("v").agg(F.min("product_id").alias("b"))
+    linked = connected_components(shared.join(first, "v").select(F.col("product_id").alias("a"), "b"))
+    members = linked.union(linked.select(F.col("component"), F.col("component")).distinct())
+    sizes = linked.groupBy("component").agg((F.count(F.lit(1)) + 1).alias("group_size"))
+    return members.join(sizes, "component").select(
+        F.col("node").alias("product_id"), F.col("component").alias("group_id"), "group_size")
 
 
 VALUES_KEY = ["product_id", "marketplace_id", "country_code"]

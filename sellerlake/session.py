@@ -1,9 +1,7 @@
-"""Spark session settings used by the jobs, and the shared checkpoint folder."""
+"""Spark session settings used by the jobs."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 # Settings that matter for every job: adaptive execution re-plans joins and
@@ -28,26 +26,3 @@ def build_session(app_name: str = "sellerlake", master: str | None = None,
     for key, value in {**JOB_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    The cluster sets it; callers that run without one (tests, local runs) must
-    set it on the session first, see :func:`ensure_checkpoint_dir`.
-    """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
-    return value
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, setting ``fallback`` only when none is set."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = fallback
-        if "://" not in value:
-            os.makedirs(value, exist_ok=True)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
