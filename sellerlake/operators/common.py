@@ -50,7 +50,7 @@ def first_value(column: str, order: Column) -> Column:
     return F.min_by(F.col(column), order)
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[Column], name: str = "position", dtype: str = "int") -> DataFrame:
     """Add the 1-based rank of each row in ``order`` without a single-task window.
 
     The rows are sorted once across range partitions and written to the
@@ -67,7 +67,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     index = F.col("__place").bitwiseAND(F.lit((1 << 33) - 1))
     return (placed.withColumn("__part", part).join(F.broadcast(offsets), "__part")
-            .withColumn(name, (F.col("__offset") + index + 1).cast("long"))
+            .withColumn(name, (F.col("__offset") + index + 1).cast(dtype))
             .drop("__part", "__place", "__offset"))
 
 
