@@ -1,7 +1,7 @@
 """Tokenize long streams of text quickly: encode each distinct chunk of text once.
 
 A tokenizer's pre-tokenizer never joins what white space parts, so a text's
-tokens are those of its chunks.  Chunks repeat far more than texts do; a task
+tokens are those of its chunks.  Chunks repeat far more than texts do; a worker
 keeps the tokens of the chunks it has seen, up to a bound.
 """
 
@@ -10,8 +10,8 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable
 
-#: Chunks whose tokens one task remembers before it starts afresh (about 200 MB).
-REMEMBERED = 600_000
+#: Chunks whose tokens one worker remembers before it starts afresh (about 100 MB).
+REMEMBERED = 500_000
 
 
 def load_tokenizer(path: str):

@@ -16,6 +16,7 @@ import struct
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,11 @@ PASSES = 8
 PLAN = "length long, first long, last long, copies long, sequence long, start_token long"
 
 
+@lru_cache(maxsize=1)
 def encoder(path: str) -> Chunks:
-    """Token ids, as little-endian 32-bit numbers, of chunks between white space."""
+    """Token ids, as little-endian 32-bit numbers, of chunks between white space.
+
+    A Python worker runs many tasks and keeps what it has learnt."""
     tokenizer = load_tokenizer(path)
 
     def encode(chunks: list[bytes]):
