@@ -12,6 +12,7 @@ places: pieces of one length are interchangeable, so their rank decides.
 
 from __future__ import annotations
 
+import string
 import struct
 from bisect import bisect_right
 from collections import Counter
@@ -34,14 +35,28 @@ PLAN = "length long, first long, last long, copies long, sequence long, start_to
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> Chunks:
-    """Token ids, as little-endian 32-bit numbers, of chunks between white space.
+    """Token ids, as little-endian 32-bit numbers, of chunks between white space,
+    for tokenizers that lower-case and split words from signs.
 
     A Python worker runs many tasks and keeps what it has learnt."""
     tokenizer = load_tokenizer(path)
-
-    def encode(chunks: list[bytes]):
-        found = tokenizer.encode_batch_fast([c.decode("utf-8", "replace") for c in chunks], add_special_tokens=False)
-        return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
+    signs = Chunks(lambda tails: [e.ids for e in tokenizer.encode_batch_fast(tails, add_special_tokens=False)])
+
+    def encode(chunks: list[bytes]) -> list[bytes]:
+        found, rest = {}, []
+        for chunk in chunks:
+            text = chunk.decode("utf-8", "replace")
+            word = text.rstrip(string.punctuation)
+            if word.isascii() and word.isalpha():
+                # One plain word and the signs after it: the steps before the model only lower-case it.
+                signs.learn([[text[len(word):]]])
+                ids = [t.id for t in tokenizer.model.tokenize(word.lower())] + signs[text[len(word):]]
+                found[chunk] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                rest.append((chunk, text))
+        for (chunk, _), e in zip(rest, tokenizer.encode_batch_fast([t for _, t in rest], add_special_tokens=False)):
+            found[chunk] = struct.pack(f"<{len(e)}I", *e.ids)
+        return [found[c] for c in chunks]
 
     return Chunks(encode)
 
@@ -51,7 +66,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """(id, piece, start, length, ids): each document's tokens and ``end_id``,
     cut every ``capacity`` tokens; ``ids`` holds little-endian 32-bit numbers.
 
-    For tokenizers that drop white space.  A NULL text counts as empty and
+    For tokenizers that drop white space and case.  A NULL text counts as empty and
     gives one piece with ``end_id`` alone.
     """
     @F.pandas_udf("array<binary>")

@@ -102,5 +102,6 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col:
                         & F.col("own_id").eqNullSafe(F.col("id")))
     (misses.select("content", F.lit(version).alias("tokenizer"), token_counter(tokenizer_path)("text").alias("n_tokens"))
      .write.mode("append").parquet(cache_path))
-    counts = read_cache(spark, cache_path, version)
+    # Stored apart from its grouping, the join may split the rows of a text with many copies.
+    counts = cut_lineage(read_cache(spark, cache_path, version))
     return rows.join(counts, "content").select(F.col("id").alias(id_col), "n_bytes", "n_tokens", "content")

@@ -8,6 +8,8 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sellerlake.llm import exact_dedup, packing, sharding
@@ -83,6 +85,15 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert packing.pack(packing.token_pieces(docs.limit(0), TOKENIZER, 128, 1), 128, ["doc_id"]).count() == 0
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.text(st.sampled_from("ab'sLRE 1  \n\t éİΣK\u0301\u0331中.,!<|>…endoftext"), max_size=40))
+def test_chunked_ids_equal_the_whole_text(text):
+    ids_of, chunks = packing.encoder(TOKENIZER), text.encode().split()
+    ids_of.learn([chunks])
+    whole = load_tokenizer(TOKENIZER).encode(text, add_special_tokens=False).ids if text else []
+    assert b"".join(ids_of[c] for c in chunks) == b"".join(n.to_bytes(4, "little") for n in whole)
+
+
 @pytest.mark.parametrize("counts", [{4096: 7}, {1: 5}, {1000: 9}, {2049: 4, 2047: 4}, {3000: 5, 1000: 3, 96: 1}, {1365: 3000, 7: 11}])
 def test_plans_reach_the_fewest_sequences(counts):
     want = {4096: 7, 1: 1, 1000: 3, 2049: 4, 3000: 5, 1365: 1001}[max(counts) if 1365 not in counts else 1365]
