@@ -92,7 +92,8 @@ def ingest_transactions(spark: SparkSession, uploads: str, output: str, quaranti
         in_affected = F.coalesce(F.col("month").isin(dated), F.lit(False)) | (
             F.col("month").isNull() & F.lit(len(dated) < len(months)))
         current.where(~in_affected).select(*LEDGER_COLUMNS, "month") \
-            .write.mode("overwrite").partitionBy("month").parquet(output)
+            .write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .partitionBy("month").parquet(output)
         if months:
             affected = current.where(in_affected).select(*LEDGER_COLUMNS)
             write_ledger(L.merge_transactions(affected, accepted), output, mode="append")

@@ -154,15 +154,17 @@ def assign_cost_profiles(products: DataFrame, assign: DataFrame, unassign: DataF
     """Point products at profiles, then unassign products from profiles.
 
     ``assign`` has (product_id, profile_id); ``unassign`` has (product_id,
-    profile_id) and only clears a product that then points at that profile.
+    profile_id) and only clears a product that then points at that profile.  Of
+    several profiles assigned to one product the greatest id is taken.
     Returns the next products table and the changed products with their old
     and new profile ids.
     """
-    a = assign.select(F.col("product_id").alias("id"), F.col("profile_id").alias("__assign"))
-    u = unassign.select(F.col("product_id").alias("id"), F.col("profile_id").alias("__unassign"))
+    # One row per product, however often the changes name it.
+    a = assign.groupBy(F.col("product_id").alias("id")).agg(F.max("profile_id").alias("__assign"))
+    u = unassign.groupBy(F.col("product_id").alias("id")).agg(F.collect_set("profile_id").alias("__unassign"))
     j = products.join(a, "id", "left").join(u, "id", "left")
     after_assign = F.when(F.col("__assign").isNotNull(), F.col("__assign")).otherwise(F.col("cost_profile_id"))
-    final = F.when(F.col("__unassign").isNotNull() & (after_assign == F.col("__unassign")),
+    final = F.when(F.array_contains("__unassign", after_assign),
                    F.lit(None).cast("string")).otherwise(after_assign)
     j = j.withColumn("__old", F.col("cost_profile_id")).withColumn("__new", final)
     changed = ~F.col("__old").eqNullSafe(F.col("__new"))

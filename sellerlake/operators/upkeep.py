@@ -37,6 +37,7 @@ def merge_keyed(target: DataFrame, batch: DataFrame, key: Sequence[str], *, repl
     replaced by a default is stored as the default).  Columns of ``target``
     not named are kept; a new row gets NULL for them, a generated ``id`` and
     ``created_at = updated_at = now`` where the table has those columns.
+    A value that the column's type cannot hold counts as NULL.
     Returns the next table and one row per touched key with ``outcome``
     ('inserted' or 'updated').  Rows with a NULL key part are not merged.
     """
@@ -48,7 +49,7 @@ def merge_keyed(target: DataFrame, batch: DataFrame, key: Sequence[str], *, repl
         b = b.where(F.col(c).isNotNull())
     b = b.select(F.lit(1).alias("__src"), F.col(seq).alias("__seq"), *key,
                  *[(F.coalesce(F.col(c), _lit_typed(defaults[c], types[c])) if c in defaults else F.col(c))
-                   .cast(types[c]).alias(c) for c in named])
+                   .try_cast(types[c]).alias(c) for c in named])
     seq_type = dict(batch.dtypes)[seq]
     others = [c for c in target.columns if c not in set(key) | set(named)]
     stored = target.select(F.lit(0).alias("__src"), F.lit(None).cast(seq_type).alias("__seq"), *key, *named,
@@ -184,22 +185,31 @@ def conform_schema(df: DataFrame, table: str) -> DataFrame:
     return out
 
 
+def _is_set(value: Column, dtype: str) -> Column:
+    """Neither NULL nor its type's empty value."""
+    if dtype == "string":
+        return ~is_blank(value)
+    if dtype == "boolean":
+        return value
+    number = dtype.startswith("decimal") or dtype in ("tinyint", "smallint", "int", "bigint", "float", "double")
+    return value != 0 if number else value.isNotNull()
+
+
 def normalize_fields(df: DataFrame, fields: Mapping[str, tuple], keep: Sequence[str] = ()) -> DataFrame:
     """Read each field by its snake_case name, else its camelCase name, else a default.
 
     ``fields`` maps a snake_case name to ``(default, empty_falls_through)``:
-    with ``empty_falls_through`` an empty string, 0 or false also falls
-    through to the next source; otherwise only NULL does.  Absent source
+    with ``empty_falls_through`` an empty string, the number 0 or the boolean
+    false also falls through to the next source (the texts '0' and 'false' do not); otherwise only NULL does.  Absent source
     columns count as NULL.  ``keep`` columns are passed through first.
     """
-    out = []
+    out, types = [], dict(df.dtypes)
     for snake, (default, empty_falls) in fields.items():
         head, *rest = snake.split("_")
         camel = head + "".join(p.capitalize() for p in rest)
         sources = [F.col(c) for c in (snake, camel) if c in df.columns]
         if empty_falls:
-            sources = [F.when(~is_blank(s.cast("string")) & (s.cast("string") != "0")
-                              & (s.cast("string") != "false"), s) for s in sources]
+            sources = [F.when(_is_set(F.col(c), types[c]), F.col(c)) for c in (snake, camel) if c in types]
         value = F.coalesce(*sources, F.lit(default)) if sources else F.lit(default)
         out.append(value.alias(snake))
     return df.select(*keep, *out)

@@ -36,7 +36,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         out = out.repartitionByRange(*partition_by, *(sort_within or []))
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode(mode)
+    # An overwrite replaces the whole table, whatever the session says about partitions.
+    writer = out.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
