@@ -37,3 +37,9 @@ def like_contains_pattern(term: Column) -> Column:
     term matches itself (Spark rejects a stray escape character).
     """
     return F.concat(F.lit("%"), F.replace(term, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+
+
+def camel_case(name: str) -> str:
+    """``short_name`` as ``shortName``."""
+    head, *rest = name.split("_")
+    return head + "".join(p.capitalize() for p in rest)

@@ -10,20 +10,25 @@ from __future__ import annotations
 
 import argparse
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.operators import catalog as C
+from sellerlake.operators import edits as ED
 from sellerlake.operators import expenses as E
 from sellerlake.operators import ledger as L
 from sellerlake.operators import listings as LI
 from sellerlake.operators import rates as R
 from sellerlake.operators import shipping as SH
 from sellerlake.operators import skus as S
-from sellerlake.schemas import LEDGER_COLUMNS, table_schema
+from sellerlake.operators.common import cut_lineage
+from sellerlake.plans.profit import profit_by_marketplace_month
+from sellerlake.schemas import LEDGER_COLUMNS, UPLOAD_ORDER, table_schema
 from sellerlake.session import build_session
-from sellerlake.sources import write_table
+from sellerlake.sources import read_tables, table_path, write_table
+from sellerlake.sources.uploads import normalize_bodies
 from sellerlake.streaming import catalog as SC
 from sellerlake.streaming import ledger as SL
 from sellerlake.streaming import ledger_stats as SS
@@ -116,6 +121,73 @@ def _recount_inserts(rows: DataFrame, stored: DataFrame, report: DataFrame) -> D
                     (F.col("inserted") + F.col("updated") - F.col("__ins")).alias("updated"), "rejected")
 
 
+def ingest_json_uploads(spark: SparkSession, bodies: str, output: str, quarantine: str) -> DataFrame:
+    """Load the JSON bodies of transaction uploads into a new ledger.
+
+    Refused bodies and elements go to ``quarantine`` with their reason.
+    Returns per body the elements inserted, updated and rejected; a refused
+    body counts as one.
+    """
+    normalized = cut_lineage(normalize_bodies(_read(spark, bodies, "upload_bodies").distinct()))
+    refused = F.col("reject_reason").isNotNull()
+    write_table(normalized.where(refused).select(*UPLOAD_ORDER, "transaction_id", "reject_reason"), quarantine)
+    write_ledger(L.fold_accepted(normalized), output)
+    first = normalized.where(~refused).groupBy("transaction_id").agg(
+        F.min_by("upload_id", F.struct(*UPLOAD_ORDER)).alias("upload_id")).groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("inserted"))
+    counts = normalized.groupBy("upload_id").agg(F.count_if(~refused).alias("accepted"), F.count_if(refused).alias("rejected"))
+    inserted = F.coalesce("inserted", F.lit(0))
+    return counts.join(first, "upload_id", "left").select(
+        F.col("upload_id").alias("body_id"), inserted.alias("inserted"), (F.col("accepted") - inserted).alias("updated"),
+        "rejected")
+
+
+def replay_edits(spark: SparkSession, tables: str, output: str) -> DataFrame:
+    """Apply the logged write requests to the tables in the folder ``tables``.
+
+    Writes the next version of every table under ``output``, with the rows
+    that deletions take along, and the failed requests with their reason as
+    ``failed_requests``.  Returns the failures per resource and reason.
+    """
+    log, products, profiles, listings, marketplaces, configs, routes, rates = read_tables(
+        spark, tables, "edit_requests", "products", "cost_profiles", "listings", "marketplaces",
+        "marketplace_profit_configs", "route_shipping_config", "carrier_rates")
+    failed = {}
+    next_products, failed["products"] = ED.edit_products(products, log, profiles)
+    next_profiles, failed["cost-profiles"] = ED.edit_cost_profiles(profiles, log)
+    next_marketplaces, failed["marketplaces"] = ED.edit_marketplaces(marketplaces, log)
+    carriers, failed["carriers"] = ED.edit_carriers(ED.no_carriers(log), log, routes)
+    next_configs, failed["profit-configs"] = ED.edit_profit_configs(configs, log)
+    settings, labor = ED.replay_settings(log)
+    next_products, next_profiles, next_marketplaces, carriers = map(
+        cut_lineage, (next_products, next_profiles, next_marketplaces, carriers))
+
+    gone = lambda before, after: before.select("id").join(after.select("id"), "id", "left_anti")
+    gone_products = gone(products, next_products)
+    _, listings, next_profiles, _ = C.delete_products(products, gone_products, listings, next_profiles)
+    gone_marketplaces = gone(marketplaces, next_marketplaces).withColumnRenamed("id", "marketplace_id")
+    created = ED.requests_for(log, "carriers", ["POST"]).select("id").distinct()
+    gone_carriers = gone(created, carriers).join(
+        ED.requests_for(log, "carriers", ["DELETE"]), "id", "left_semi").withColumnRenamed("id", "carrier_id")
+    for name, table in {
+            "products": ED.release_products(next_products, next_profiles, profiles), "cost_profiles": next_profiles,
+            "listings": listings.join(gone_marketplaces, "marketplace_id", "left_anti").select(*listings.columns),
+            "marketplaces": next_marketplaces, "carriers": carriers,
+            "carrier_rates": rates.join(gone_carriers, "carrier_id", "left_anti").select(*rates.columns),
+            "marketplace_profit_configs": next_configs, "settings": settings, "labor_settings": labor,
+            "shared_product_names": ED.shared_names(next_products),
+            "failed_requests": reduce(DataFrame.unionByName, [
+                df.withColumn("resource", F.lit(resource)) for resource, df in failed.items()])}.items():
+        write_table(table, table_path(output, name))
+    return spark.read.parquet(table_path(output, "failed_requests")).groupBy("resource", "reason").count()
+
+
+def report_profit(spark: SparkSession, tables: str, output: str) -> DataFrame:
+    """Write profit per marketplace code and month from the tables in a folder; returns the rows written."""
+    write_table(profit_by_marketplace_month(spark, tables), output)
+    return spark.read.parquet(output).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def retract_files(spark: SparkSession, ledger: str, file_names: list[str], output: str) -> DataFrame:
     """Write the ledger without the rows last written by ``file_names``; returns
     the number of rows removed."""
@@ -228,6 +300,9 @@ def register_missing_skus(spark: SparkSession, uploads: str, master: str, output
 
 JOBS = {
     "ingest-transactions": (ingest_transactions, ["uploads", "output", "quarantine"], ["ledger"]),
+    "ingest-json-uploads": (ingest_json_uploads, ["bodies", "output", "quarantine"], []),
+    "replay-edits": (replay_edits, ["tables", "output"], []),
+    "report-profit": (report_profit, ["tables", "output"], []),
     "retract-files": (retract_files, ["ledger", "file_names", "output"], []),
     "load-products": (load_products, ["batches", "products", "output", "now"], []),
     "load-listings": (load_listings, ["batches", "listings", "products", "marketplaces", "output", "now"], []),
@@ -241,32 +316,27 @@ JOBS = {
     "register-missing-skus": (register_missing_skus, ["uploads", "master", "output", "now"], []),
 }
 
-# Streaming jobs: (start function, extra required arguments).
+# Streaming jobs: start function and the optional arguments that it takes.
 STREAMS = {
-    "stream-transactions": "start_transaction_stream",
-    "stream-ledger-stats": "start_ledger_stats_stream",
-    "stream-products": "start_product_stream",
-    "stream-expenses": "start_expense_stream",
-    "stream-rates": "start_rate_stream",
-    "stream-ledger-stats-incremental": "start_stateful_ledger_stats_stream",
+    "stream-transactions": (SL.start_transaction_stream, ["quarantine", "compact_every"]),
+    "stream-ledger-stats": (SL.start_ledger_stats_stream, ["compact_every"]),
+    "stream-products": (SC.start_product_stream, []),
+    "stream-listings": (SC.start_listing_stream, ["products", "marketplaces", "compact_every"]),
+    "stream-expenses": (SM.start_expense_stream, ["compact_every"]),
+    "stream-rates": (SM.start_rate_stream, []),
+    "stream-ledger-stats-incremental": (SS.start_stateful_ledger_stats_stream, []),
 }
+STORED_TABLES = ["products", "marketplaces"]
 
 
 def run_stream(spark: SparkSession, job: str, source: str, output: str, checkpoint: str,
-               quarantine: str | None = None, continuous: bool = False, file_glob: str | None = None) -> None:
+               continuous: bool = False, file_glob: str | None = None, **options) -> None:
     """Start a streaming job; with ``continuous`` it keeps polling the source
     every minute, otherwise it processes the files present and stops."""
-    fn = {"start_transaction_stream": SL.start_transaction_stream,
-          "start_ledger_stats_stream": SL.start_ledger_stats_stream,
-          "start_product_stream": SC.start_product_stream,
-          "start_expense_stream": SM.start_expense_stream,
-          "start_rate_stream": SM.start_rate_stream,
-          "start_stateful_ledger_stats_stream": SS.start_stateful_ledger_stats_stream}[STREAMS[job]]
-    kwargs = {"available_now": not continuous, "file_glob": file_glob}
-    if quarantine and job == "stream-transactions":
-        kwargs["quarantine"] = quarantine
-    fn(spark, source, output, checkpoint, **kwargs).awaitTermination()
-
+    start, _ = STREAMS[job]
+    tables = {name: _read(spark, options.pop(name), name) for name in STORED_TABLES if name in options}
+    start(spark, source, output, checkpoint, available_now=not continuous, file_glob=file_glob,
+          **tables, **options).awaitTermination()
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -279,18 +349,20 @@ def main(argv: list[str] | None = None) -> None:
                            nargs="+" if arg == "file_names" else None)
         for arg in optional:
             p.add_argument(f"--{arg.replace('_', '-')}")
-    for name in STREAMS:
+    for name, (_, options) in STREAMS.items():
         p = sub.add_parser(name)
         for arg in ("source", "output", "checkpoint"):
             p.add_argument(f"--{arg}", required=True)
-        p.add_argument("--quarantine")
+        for option in options:
+            p.add_argument(f"--{option.replace('_', '-')}", required=option in STORED_TABLES,
+                           type=int if option == "compact_every" else str)
         p.add_argument("--continuous", action="store_true")
         p.add_argument("--file-glob", help="only read source files whose name matches this pattern")
     args = parser.parse_args(argv)
     spark = build_session(f"sellerlake-{args.job}")
     if args.job in STREAMS:
-        run_stream(spark, args.job, args.source, args.output, args.checkpoint, args.quarantine, args.continuous,
-                   args.file_glob)
+        run_stream(spark, args.job, args.source, args.output, args.checkpoint, args.continuous, args.file_glob,
+                   **{o: getattr(args, o) for o in STREAMS[args.job][1]})
         return
     fn, required, optional = JOBS[args.job]
     kwargs = {k: getattr(args, k) for k in required + optional}

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerlake.functions.dates import is_invalid_time_text, local_day, parse_iso_instant
-from sellerlake.functions.text import is_blank
+from sellerlake.functions.text import camel_case, is_blank
 from sellerlake.operators.common import count_column, last_per_key, top_k_per_group
 from sellerlake.schemas import LEDGER_COLUMNS, LEDGER_MONEY_COLUMNS, MONEY, UPLOAD_ORDER
 
@@ -88,7 +88,11 @@ def build_ledger(rows: DataFrame, columns: Sequence[str] | None = None) -> DataF
     struct, which Spark cannot prune afterwards, so naming them here keeps
     unread columns out of the scan and the shuffle.
     """
-    normalized = normalize_uploads(rows)
+    return fold_accepted(normalize_uploads(rows), columns)
+
+
+def fold_accepted(normalized: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The last row without a ``reject_reason`` per transaction id (see ``build_ledger``)."""
     values = [c for c in LEDGER_COLUMNS if c != "transaction_id" and (columns is None or c in columns)]
     order = F.when(F.col("reject_reason").isNull(), F.struct(*UPLOAD_ORDER))
     folded = normalized.groupBy("transaction_id").agg(
@@ -157,12 +161,7 @@ def transaction_stats_by_marketplace(ledger: DataFrame) -> DataFrame:
         F.max("date_only").alias("max_date"))
 
 
-def _camel(name: str) -> str:
-    head, *rest = name.split("_")
-    return head + "".join(p.capitalize() for p in rest)
-
-
-API_NAMES = {c: _camel(c) for c in LEDGER_COLUMNS} | {
+API_NAMES = {c: camel_case(c) for c in LEDGER_COLUMNS} | {
     "transaction_id": "id", "transaction_date": "date"}
 
 

@@ -14,6 +14,7 @@ stored rows and the batch:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -345,3 +346,21 @@ def sorted_export(df: DataFrame, table: str, tie_breaker: str = "id") -> DataFra
 def default_short_name(name: Column) -> Column:
     """A carrier's short name when none is given: its first three characters, upper-cased."""
     return F.upper(F.substring(name, 1, 3))
+
+
+def delete_with_dependents(name: str, rows: DataFrame, doomed: DataFrame,
+                           dependents: dict[str, tuple[DataFrame, str]]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete rows by ``id`` together with the rows of other tables that refer to them.
+
+    ``dependents`` maps a table's name to its rows and the column that refers
+    to ``rows``; NULL and unknown references stay.  Returns the next version of
+    every table and, per table, the rows before and the rows deleted.
+    """
+    ids = doomed.select(F.col("id").alias("__gone")).distinct()
+    tables, counts = {}, []
+    for table, (df, column) in {name: (rows, "id"), **dependents}.items():
+        marked = df.join(ids, df[column] == ids["__gone"], "left")
+        tables[table] = marked.where(F.col("__gone").isNull()).select(*[df[c] for c in df.columns])
+        counts.append(marked.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows_before"),
+                                 F.count("__gone").alias("rows_deleted")))
+    return tables, reduce(DataFrame.unionByName, counts)

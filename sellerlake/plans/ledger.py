@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sellerlake.operators import ledger as L
 from sellerlake.sources import read_table
+from sellerlake.sources.uploads import normalize_bodies
 
 
 def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -22,6 +23,11 @@ def ingest_transaction_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger(spark, base_dir)
 
 
+def ingest_json_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ledger that the JSON bodies of transaction uploads give."""
+    return L.fold_accepted(normalize_bodies(read_table(spark, base_dir, "upload_bodies")))
+
+
 def marketplace_local_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.local_dates(_rows(spark, base_dir))
 

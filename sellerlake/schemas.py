@@ -75,6 +75,26 @@ TABLE_DDL = {
         "id string, carrier_id string, route_id string, weight_brackets string, "
         "currency string, created_at timestamp_ntz, updated_at timestamp_ntz"
     ),
+    # Transaction uploads as the API received them, one JSON body each.
+    "upload_bodies": "body_id bigint, received_at timestamp_ntz, payload string",
+    # Write requests that the admin API logged.
+    "edit_requests": (
+        "request_id bigint, received_at timestamp_ntz, method string, resource string, "
+        "target_id string, body string"
+    ),
+    "marketplace_profit_configs": (
+        "marketplace_code string, marketplace_name string, currency string, fba_config string, "
+        "fbm_config string, gst_config string, is_active boolean, created_at timestamp_ntz, "
+        "updated_at timestamp_ntz"
+    ),
+    "route_shipping_config": (
+        "id string, route_id string, default_carrier_id string, customs_config string, "
+        "packaging_config string, created_at timestamp_ntz, updated_at timestamp_ntz"
+    ),
+    "carriers": (
+        "id string, name string, short_name string, website string, currency string, "
+        "is_default boolean, is_active boolean, created_at timestamp_ntz, updated_at timestamp_ntz"
+    ),
 }
 
 

@@ -18,6 +18,7 @@ MODULES = [
     ("shipping", "shipping_sql"),
     ("money", "money_sql"),
     ("quality", "quality_sql"),
+    ("profit", "profit_sql"),
 ]
 # Queries whose new rows get generated ids: compared without the id column.
 WITHOUT_ID = {"load_product_batches", "sync_sku_master"}
