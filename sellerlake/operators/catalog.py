@@ -179,59 +179,67 @@ def assign_cost_profiles(products: DataFrame, assign: DataFrame, unassign: DataF
 LIKE_CONTAINS = r"__ln LIKE concat('%', replace(__lt, '\\', '\\\\'), '%') ESCAPE '\\'"
 
 
-def _trigrams(text: Column) -> Column:
-    """Distinct 3-character substrings of ``text`` (none when it is shorter)."""
-    grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1))),
-                        lambda i: F.substring(text, i, 3))
-    return F.array_distinct(F.filter(grams, lambda g: F.length(g) == 3))
+def _parts_of(text: Column, sizes: Sequence[int]) -> Column:
+    """Distinct substrings of ``text`` that are ``sizes`` characters long."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    parts = F.flatten(F.transform(starts, lambda i: F.array(*[F.substring(text, i, n) for n in sizes])))
+    return F.array_distinct(F.filter(parts, lambda g: F.length(g).isin(*sizes)))
 
 
-def _literal_trigrams(term: Column) -> Column:
-    """Trigrams of the literal parts of a LIKE term (the text between wildcards).
+def _literal_parts(term: Column) -> Column:
+    """Index entries for a LIKE term: three-character substrings of the text
+    between wildcards, and shorter texts between wildcards whole.
 
-    Any name the term matches contains every literal part, so it contains
-    each of these trigrams.
+    Any name the term matches contains each of them.
     """
-    parts = F.split(term, "[%_]", -1)
-    return F.array_distinct(F.flatten(F.transform(parts, _trigrams)))
+    literals = F.filter(F.split(term, "[%_]", -1), lambda t: t != "")
+    return F.array_distinct(F.flatten(F.transform(
+        literals, lambda t: F.when(F.length(t) < 3, F.array(t)).otherwise(_parts_of(t, [3])))))
 
 
-def _match(terms: DataFrame, products: DataFrame) -> DataFrame:
+def _match(terms: DataFrame, products: DataFrame, k: int) -> DataFrame:
     """Pairs (term, product) where the lower-cased name is LIKE '%term%' (lower-cased).
 
-    ``%`` and ``_`` in a term are wildcards and a backslash is literal.  Rather
-    than testing every term against every product, a term with a literal
-    part of three or more characters is joined by equality on its rarest
-    trigram to the products containing that trigram, and LIKE then checks only
-    those candidates.  Only terms without such a part (at most two characters
-    between wildcards) are checked against every product.
+    ``%`` and ``_`` in a term are wildcards and a backslash is literal.  A term
+    is joined by equality on the rarest of its literal parts to the products
+    that contain it, and LIKE then checks only those.  A term of wildcards
+    alone fits every name that is long enough: it gets the first ``k`` of
+    those by name and id, and the names equal to it.
     """
     p = products.select("id", "name", "category", "base_cost", "size",
                         F.lower(F.col("name")).alias("__ln"))
     # A match is at least as long as the term without its '%' wildcards, so a
     # term longer than every product name cannot match and is dropped before
-    # any trigram is built (descriptions can be whole paragraphs).
+    # any part is built (descriptions can be whole paragraphs).
     longest_name = p.select(F.max(F.length("__ln"))).scalar()
     t = (terms.select("term", F.lower(F.col("term")).alias("__lt"))
-         .where(F.length(F.replace(F.col("__lt"), F.lit("%"), F.lit(""))) <= longest_name)
-         .withColumn("__tg", _literal_trigrams(F.col("__lt"))))
-    indexable = F.size("__tg") > 0
-    grams = p.select("id", F.explode(_trigrams(F.col("__ln"))).alias("__g"))
-    freq = grams.groupBy("__g").agg(F.count(F.lit(1)).alias("__f"))
-    term_grams = (t.where(indexable).select("term", "__lt", F.explode("__tg").alias("__g"))
-                  .join(freq, "__g", "left")
-                  .groupBy("term", "__lt")
-                  .agg(F.min_by("__g", F.struct(F.coalesce("__f", F.lit(0)), "__g")).alias("__g")))
-    candidates = term_grams.join(grams, "__g").select("term", "__lt", "id").join(p, "id")
-    indexed = candidates.where(F.expr(LIKE_CONTAINS))
-    scanned = t.where(~indexable).drop("__tg").join(p, F.expr(LIKE_CONTAINS), "inner")
+         .withColumn("__least", F.length(F.replace(F.col("__lt"), F.lit("%"), F.lit(""))))
+         .where(F.col("__least") <= longest_name)
+         .withColumn("__parts", _literal_parts(F.col("__lt"))))
+    term_parts = t.where(F.size("__parts") > 0).select("term", "__lt", F.explode("__parts").alias("__g"))
+    parts = (p.select("id", F.explode(_parts_of(F.col("__ln"), [1, 2, 3])).alias("__g"))
+             .join(term_parts.select("__g").distinct(), "__g", "left_semi"))
+    freq = parts.groupBy("__g").agg(F.count(F.lit(1)).alias("__f"))
+    rarest = (term_parts.join(freq, "__g", "left").groupBy("term", "__lt")
+              .agg(F.min_by("__g", F.struct(F.coalesce("__f", F.lit(0)), "__g")).alias("__g")))
     cols = ["term", "__lt", "id", "name", "category", "base_cost", "size", "__ln"]
-    return indexed.select(*cols).unionByName(scanned.select(*cols))
+    indexed = (rarest.join(parts, "__g").select("term", "__lt", "id").join(p, "id")
+               .where(F.expr(LIKE_CONTAINS)).select(*cols))
+    wild = t.where(F.size("__parts") == 0)
+    by_name = [F.col("name").asc(), F.col("id").asc()]
+    # At most k rows per length of a name, then k per least length.
+    shown = top_k_per_group(p.where(F.col("__ln").isNotNull()).withColumn("__length", F.length("__ln")),
+                            ["__length"], by_name, k)
+    shown = top_k_per_group(wild.select("__least").distinct().join(shown, F.col("__least") <= F.col("__length")),
+                            ["__least"], by_name, k)
+    first = wild.join(shown, "__least").where(F.col("__lt") != F.col("__ln")).select(*cols)
+    equal = wild.join(p, F.col("__lt") == F.col("__ln")).select(*cols)
+    return indexed.unionByName(first).unionByName(equal)
 
 
 def match_products(terms: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """Up to ``k`` products per term whose name contains it; exact matches first."""
-    m = _match(terms, products)
+    m = _match(terms, products, k)
     ranked = top_k_per_group(m, ["term"], [(F.col("__ln") == F.col("__lt")).desc(),
                                            F.col("name").asc(), F.col("id").asc()], k)
     return ranked.select("term", "rank", "id", "name", "category", "base_cost", "size")
@@ -239,7 +247,7 @@ def match_products(terms: DataFrame, products: DataFrame, k: int = 10) -> DataFr
 
 def search_products(terms: DataFrame, products: DataFrame, k: int = 20) -> DataFrame:
     """Up to ``k`` products per term whose name contains it, by name."""
-    m = _match(terms, products)
+    m = _match(terms, products, k)
     ranked = top_k_per_group(m, ["term"], [F.col("name").asc(), F.col("id").asc()], k)
     return ranked.select("term", "rank", "id", "name", "category", "base_cost", "size")
 

@@ -91,6 +91,17 @@ def test_match_exact_first_and_literal_backslash(spark):
     assert search == ["A lamp", "Lamp", "lamp_x"]
 
 
+def test_short_and_wildcard_terms(spark):
+    names = ["b", "ab", "%", "__", "Abc", "c%", None, "bcd"]
+    products = _df(spark, "products", [{"id": str(i), "name": n} for i, n in enumerate(names)])
+    terms = spark.createDataFrame([("b",), ("%",), ("__",), ("B_",), ("a%c",), ("____",)], "term string")
+    found = {}
+    for r in C.match_products(terms, products, k=3).orderBy("term", "rank").collect():
+        found.setdefault(r["term"], []).append(r["name"])
+    assert found == {"b": ["b", "Abc", "ab"], "%": ["%", "Abc", "__"], "__": ["__", "Abc", "ab"],
+                     "B_": ["Abc", "bcd"], "a%c": ["Abc"]}
+
+
 def test_linking_through_a_hot_sku_and_chains(spark):
     rows = [{"id": f"l{i}", "product_id": f"p{i}", "country_code": "US", "sku": "HOT"} for i in range(50)]
     rows += [{"id": "c1", "product_id": "q1", "country_code": "US", "sku": "s1"},
