@@ -31,7 +31,6 @@ from sellerlake.sources import read_tables, table_path, write_table
 from sellerlake.sources.uploads import normalize_bodies
 from sellerlake.streaming import catalog as SC
 from sellerlake.streaming import ledger as SL
-from sellerlake.streaming import ledger_stats as SS
 from sellerlake.streaming import money as SM
 
 
@@ -324,7 +323,6 @@ STREAMS = {
     "stream-listings": (SC.start_listing_stream, ["products", "marketplaces", "compact_every"]),
     "stream-expenses": (SM.start_expense_stream, ["compact_every"]),
     "stream-rates": (SM.start_rate_stream, []),
-    "stream-ledger-stats-incremental": (SS.start_stateful_ledger_stats_stream, []),
 }
 STORED_TABLES = ["products", "marketplaces"]
 

@@ -135,9 +135,9 @@ def test_small_dimensions_are_broadcast_and_filters_reach_the_scan(spark):
     assert "ReadSchema: struct<transaction_id:string,marketplace_code:string>" in scan
 
 
-def test_stateful_stats_stream_retracts_moved_transactions(spark, scratch_dir):
+def test_stats_stream_retracts_moved_transactions(spark, scratch_dir):
     from sellerlake.plans.ledger import ledger_stats_by_marketplace
-    from sellerlake.streaming import ledger_stats as SS
+    from sellerlake.streaming import ledger as SS
     staged = _split_copy(spark, scratch_dir, "ledger_rows", 3, ["received_at", "upload_id", "position"])
     source = os.path.join(scratch_dir, f"incoming-{uuid.uuid4().hex}")
     os.makedirs(source)
@@ -145,11 +145,13 @@ def test_stateful_stats_stream_retracts_moved_transactions(spark, scratch_dir):
     parts = _files(staged)
     # Newest uploads first, then a restart that sees the older ones.
     os.rename(parts[2], os.path.join(source, os.path.basename(parts[2])))
-    SS.start_stateful_ledger_stats_stream(spark, source, out, ck).awaitTermination()
+    SS.start_ledger_stats_stream(spark, source, out, ck).awaitTermination()
     for p in parts[:2]:
         os.rename(p, os.path.join(source, os.path.basename(p)))
-    SS.start_stateful_ledger_stats_stream(spark, source, out, ck, max_files_per_trigger=1).awaitTermination()
-    got = sorted(map(tuple, SS.current_stats(spark, out).collect()), key=str)
+    SS.start_ledger_stats_stream(spark, source, out, ck, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    SS.compact_transaction_log(spark, out, 1)  # as when a micro-batch is replayed after its compaction
+    got = sorted(map(tuple, SS.current_ledger_stats(spark, out).collect()), key=str)
+    assert got == sorted(map(tuple, L.transaction_stats_by_marketplace(SS.current_ledger(spark, out)).collect()), key=str)
     want = sorted(map(tuple, ledger_stats_by_marketplace(spark, data_dir("sf0.01")).collect()), key=str)
     assert got == want
 
