@@ -4,6 +4,8 @@ by shared SKUs or ASINs."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -192,21 +194,27 @@ def import_listing_files(spark, path: str, template: dict) -> tuple[DataFrame, D
 
     ``template`` has ``delimiter``, ``has_header_row`` and ``columns``, a list
     of ``{header, maps_to, required}``.  With a header row, columns map by
-    header name; without one, by position.  Returns the mapped rows (one
+    the names in each file's own first line, so files may order their columns
+    differently; without one, by position.  Returns the mapped rows (one
     column per ``maps_to``, plus the source file) and the rows lacking a
     required field, with the missing fields named.
     """
-    has_header = bool(template.get("has_header_row", True))
-    raw = (spark.read.option("header", str(has_header).lower())
-           .option("sep", template.get("delimiter") or ",")
-           .option("encoding", "UTF-8").option("mode", "PERMISSIVE").csv(path))
-    cols = template["columns"]
-    picked = []
-    for i, c in enumerate(cols):
-        source = c["header"] if has_header else f"_c{i}"
-        value = F.col(f"`{source}`") if source in raw.columns else F.lit(None).cast("string")
-        picked.append(F.nullif(F.trim(value), F.lit("")).alias(c["maps_to"]))
-    mapped = raw.select(*picked, F.input_file_name().alias("source_file"))
+    sep, cols = template.get("delimiter") or ",", template["columns"]
+    width = spark.read.text(path).agg(F.max(F.size(F.split("value", re.escape(sep))))).first()[0] or 1
+    names = [f"_c{i}" for i in range(width)]
+    rows = (spark.read.schema(", ".join(f"{n} string" for n in names)).option("sep", sep)
+            .option("encoding", "UTF-8").option("mode", "PERMISSIVE").csv(path)
+            .select(F.array(*names).alias("cells"), F.col("_metadata.file_path").alias("source_file"),
+                    F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")))
+    if template.get("has_header_row", True):
+        headers = (rows.where(F.col("block") == 0).groupBy("source_file")
+                   .agg(F.min_by("cells", "line").alias("header")))
+        rows = rows.join(headers, "source_file").where(F.col("cells") != F.col("header"))
+        places = [F.array_position("header", F.lit(c["header"])).cast("int") - 1 for c in cols]
+    else:
+        places = [F.lit(i) for i in range(len(cols))]
+    mapped = rows.select(*[F.nullif(F.trim(F.get("cells", place)), F.lit("")).alias(c["maps_to"])
+                           for place, c in zip(places, cols)], "source_file")
     missing = F.filter(F.array(*[F.when(F.col(c["maps_to"]).isNull(), F.lit(c["maps_to"]))
                                  for c in cols if c.get("required")] or [F.lit(None).cast("string")]),
                        lambda x: x.isNotNull())

@@ -240,18 +240,18 @@ def active_country_configs(configs: DataFrame) -> DataFrame:
             "map<string,struct<name:string,currency:string,fba:string,fbm:string,gst:string>>")).alias("configs"))
 
 
-def replace_tables(tables: Mapping[str, DataFrame], emptied: Sequence[str]) -> tuple[dict, DataFrame]:
-    """Full refresh: the ``emptied`` tables become empty (same schema); the rest
-    are kept as they are.  Returns the next tables and a per-table count of
-    rows before and after."""
-    nxt = {name: (df.limit(0) if name in emptied else df) for name, df in tables.items()}
-    report = None
-    for name, df in tables.items():
-        part = df.agg(F.count(F.lit(1)).alias("rows_before")).select(
-            F.lit(name).alias("table_name"), "rows_before",
-            (F.lit(0) if name in emptied else F.col("rows_before")).cast("bigint").alias("rows_after"))
-        report = part if report is None else report.unionByName(part)
-    return nxt, report
+def replace_tables(tables: Mapping[str, DataFrame], emptied: Sequence[str],
+                   fresh: Mapping[str, DataFrame] | None = None) -> tuple[dict, DataFrame]:
+    """Full refresh: the ``emptied`` tables lose their rows and get those that
+    ``fresh`` has for them, if any; the rest are kept as they are.  Returns the
+    next tables and a per-table count of rows before and after."""
+    fresh = fresh or {}
+    nxt = {name: fresh[name].select(*df.columns) if name in emptied and name in fresh
+           else df.limit(0) if name in emptied else df for name, df in tables.items()}
+    counts = [df.agg(F.count(F.lit(1)).alias("rows_before")).select(
+        F.lit(name).alias("table_name"), "rows_before",
+        nxt[name].select(F.count(F.lit(1))).scalar().alias("rows_after")) for name, df in tables.items()]
+    return nxt, reduce(DataFrame.unionByName, counts)
 
 
 def lookup_keys(keys: DataFrame, df: DataFrame, on: Sequence[str], order: Sequence[Column] = (),

@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from sellerlake.operators import listings as LI
+from sellerlake.operators import shipping as SH
 from sellerlake.operators import upkeep as U
 
 NOW = "2026-07-01T00:00:00"
@@ -103,6 +104,53 @@ def test_import_listing_file_by_header_and_position(spark, scratch_dir):
     assert valid2.where(F.col("sku") == "A1").count() == 1
 
 
+def test_each_listing_file_maps_by_its_own_header(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, f"files-{uuid.uuid4().hex}")
+    os.makedirs(folder)
+    for name, text in [("a.csv", "sku,price\nA1,1\n"), ("b.csv", "price,note,sku\n2,\"x, y\",B1\n"), ("c.csv", "price\n3\n"),
+                       ("d.csv", "")]:
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as file:
+            file.write(text)
+    columns = [{"header": "sku", "maps_to": "sku", "required": True}, {"header": "price", "maps_to": "listing_price"}]
+    valid, rejected = LI.import_listing_files(spark, folder, {"columns": columns})
+    assert sorted((r["sku"], r["listing_price"]) for r in valid.collect()) == [("A1", "1"), ("B1", "2")]
+    assert [(r["listing_price"], r["missing_fields"]) for r in rejected.collect()] == [("3", ["sku"])]
+
+
+def test_full_refresh_counts_the_new_rows(spark):
+    tables = {"a": spark.range(3), "b": spark.range(4), "c": spark.range(5)}
+    after, report = U.replace_tables(tables, ["a", "b"], {"b": spark.range(2)})
+    assert {r["table_name"]: (r["rows_before"], r["rows_after"]) for r in report.collect()} == {
+        "a": (3, 0), "b": (4, 2), "c": (5, 5)}
+    assert after["b"].count() == 2
+
+
+def test_listing_statistics_and_templates(spark):
+    marketplaces = spark.createDataFrame([("m1", "Market", "MK", None)], "id string, name string, short_name string, icon string")
+    listings = spark.createDataFrame([("p1", "m1"), ("p1", "m1"), (None, None), ("p2", "gone")],
+                                     "product_id string, marketplace_id string")
+    stats = LI.listing_stats(listings, marketplaces).first()
+    assert tuple(stats) == (4, 2, 2, {"MK": 2, "Unknown": 2})
+    templates = spark.createDataFrame([("1", "b", "m1", False), ("2", "c", None, True), ("3", "a", "m1", False)],
+                                      "id string, name string, marketplace_id string, is_default boolean")
+    rows = LI.templates_with_marketplace(templates, marketplaces).orderBy("position").collect()
+    assert [(r["id"], r["marketplace_name"]) for r in rows] == [("2", None), ("3", "Market"), ("1", "Market")]
+
+
+def test_active_configs_and_carriers_in_use(spark):
+    configs = spark.createDataFrame(
+        [("1", "US", "old", True, 1), ("2", "US", "new", True, 2), ("3", "UK", "off", False, 3)],
+        "id string, marketplace_code string, marketplace_name string, is_active boolean, updated_at int").selectExpr(
+        "*", "'USD' AS currency", "string(NULL) AS fba_config", "'{}' AS fbm_config", "string(NULL) AS gst_config")
+    folded = U.active_country_configs(configs).first()["configs"]
+    assert {code: tuple(c) for code, c in folded.items()} == {"US": ("new", "USD", "{}", "{}", None)}
+    rates = spark.createDataFrame([("r1", "c1"), ("r2", "c1"), ("r3", "c2")], "id string, carrier_id string")
+    routes = spark.createDataFrame([("x", "c1"), ("y", None)], "route_id string, default_carrier_id string")
+    for carrier, left, report in [("c1", 3, (True, 0)), ("c2", 2, (False, 1)), ("none", 3, (False, 0))]:
+        after, told = SH.delete_carrier(rates, routes, carrier)
+        assert (after.count(), tuple(told.first())[1:]) == (left, report)
+
+
 def test_listing_values_update_all_or_insert(spark):
     listings = spark.createDataFrame(
         [("l1", "p", "m", "US", "{}", "FBA", "s1", None, None, "active", None, None),
