@@ -31,6 +31,8 @@ class Chunks(dict):
     def learn(self, texts: Iterable[list]) -> None:
         wanted = set().union(*texts)
         new = wanted.difference(self)
+        if not new:
+            return
         if len(self) + len(new) > REMEMBERED:
             self.clear()
             new = wanted

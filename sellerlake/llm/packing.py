@@ -43,17 +43,20 @@ def encoder(path: str) -> Chunks:
     signs = Chunks(lambda tails: [e.ids for e in tokenizer.encode_batch_fast(tails, add_special_tokens=False)])
 
     def encode(chunks: list[bytes]) -> list[bytes]:
-        found, rest = {}, []
+        plain, rest = [], []
         for chunk in chunks:
             text = chunk.decode("utf-8", "replace")
             word = text.rstrip(string.punctuation)
             if word.isascii() and word.isalpha():
-                # One plain word and the signs after it: the steps before the model only lower-case it.
-                signs.learn([[text[len(word):]]])
-                ids = [t.id for t in tokenizer.model.tokenize(word.lower())] + signs[text[len(word):]]
-                found[chunk] = struct.pack(f"<{len(ids)}I", *ids)
+                plain.append((chunk, word, text[len(word):]))
             else:
                 rest.append((chunk, text))
+        signs.learn([[tail for _, _, tail in plain]])
+        found = {}
+        for chunk, word, tail in plain:
+            # One plain word and the signs after it: the steps before the model only lower-case it.
+            ids = [t.id for t in tokenizer.model.tokenize(word.lower())] + signs[tail]
+            found[chunk] = struct.pack(f"<{len(ids)}I", *ids)
         for (chunk, _), e in zip(rest, tokenizer.encode_batch_fast([t for _, t in rest], add_special_tokens=False)):
             found[chunk] = struct.pack(f"<{len(e)}I", *e.ids)
         return [found[c] for c in chunks]
