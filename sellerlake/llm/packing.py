@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import string
 import struct
+import uuid
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from sellerlake.llm.chunks import Chunks, load_tokenizer
 from sellerlake.llm.words import text_or_empty
-from sellerlake.operators.common import cut_lineage, with_position
+from sellerlake.operators.common import shared_folder, with_position
 
 #: Passes of the weights over the configuration program.
 PASSES = 8
@@ -178,15 +179,22 @@ def pack(pieces: DataFrame, capacity: int, tie_breakers: list[str]) -> DataFrame
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``capacity``.
 
     The plan that is broadcast has a few rows per distinct length, so at most
-    some tens of thousands however large the corpus is.
+    some tens of thousands however large the corpus is.  Pieces are stored
+    compressed, and only their lengths and ``tie_breakers`` are sorted: the
+    tokens are several times the size of the stored texts.
     """
-    pieces = cut_lineage(pieces)
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    plan = pieces.sparkSession.createDataFrame(sequence_plan(counts, capacity), PLAN)
-    ranked = with_position(pieces, [F.col("length"), *map(F.col, tie_breakers)], "__rank", "long")
+    spark = pieces.sparkSession
+    folder = f"{shared_folder(spark)}/pieces-{uuid.uuid4().hex}"
+    numbered = pieces.withColumn("__piece", F.monotonically_increasing_id())
+    numbered.write.option("compression", "zstd").parquet(folder)
+    stored = spark.read.schema(numbered.schema).parquet(folder)
+    counts = {r["length"]: r["count"] for r in stored.groupBy("length").count().collect()}
+    plan = spark.createDataFrame(sequence_plan(counts, capacity), PLAN)
+    order = ["length", *tie_breakers, "__piece"]
+    ranked = with_position(stored.select(*order), [F.col(c) for c in order], "__rank", "long")
     placed = ranked.withColumn("__rank", F.col("__rank") - 1).join(
         F.broadcast(plan.withColumnRenamed("length", "__length")),
         (F.col("length") == F.col("__length")) & F.col("__rank").between(F.col("first"), F.col("last")))
-    return placed.select(*pieces.columns,
-                         F.expr("sequence + (__rank - first) div copies").alias("sequence_id"),
-                         F.expr("start_token + (__rank - first) % copies * length").alias("offset"))
+    places = placed.select("__piece", F.expr("sequence + (__rank - first) div copies").alias("sequence_id"),
+                           F.expr("start_token + (__rank - first) % copies * length").alias("offset"))
+    return stored.join(places.hint("shuffle_hash"), "__piece").select(*pieces.columns, "sequence_id", "offset")

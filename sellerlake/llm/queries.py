@@ -95,15 +95,15 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Every document's pieces with their place in training sequences."""
+    """Every document's pieces, with their token ids and their place in training sequences."""
     pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    slim = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(slim, SEQUENCE_TOKENS, ["doc_id", "piece"])
+    return packing.pack(pieces, SEQUENCE_TOKENS, ["doc_id", "piece"])
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents packed into sequences of up to 4096 tokens."""
-    return pack_documents(read(spark, base_dir, "documents"))
+    """All documents packed into sequences of up to 4096 tokens, with a checksum of each piece's token ids."""
+    return pack_documents(read(spark, base_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import struct
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sellerlake.llm import queries
+from sellerlake.llm.chunks import load_tokenizer
 
 DATA = os.environ["TEST_DATA_DIR"]
 PER_DOCUMENT = [queries.license_scan, queries.benchmark_overlap, queries.duplicate_texts, queries.secret_scan,
@@ -39,6 +42,21 @@ def test_pipeline_keeps_columns_and_every_token(spark):
     assert corpus_pipeline.run(spark, folder).count() == packed.count()
 
 
+def test_pipeline_ends_with_the_tokens_of_every_document(spark):
+    folder = os.path.join(DATA, "sf0.001")
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(os.path.join(folder, "documents.parquet")).collect()}
+    tokenizer = load_tokenizer(queries.tokenizer_file("word_bpe_49k.json"))
+    ids, sequences = defaultdict(list), defaultdict(dict)
+    for r in corpus_pipeline.run(spark, folder).orderBy("doc_id", "piece").collect():
+        piece = struct.unpack(f"<{r['length']}I", r["ids"])
+        ids[r["doc_id"]] += piece
+        sequences[r["sequence_id"]].update(enumerate(piece, r["offset"]))
+    assert ids and all(found == tokenizer.encode(texts[i] or "", add_special_tokens=False).ids + [queries.END_OF_DOCUMENT]
+                       for i, found in ids.items())
+    assert all(sorted(s) == list(range(len(s))) and len(s) <= queries.SEQUENCE_TOKENS for s in sequences.values())
+    assert sum(map(len, sequences.values())) == sum(map(len, ids.values()))
+
+
 def test_pipeline_of_an_empty_table(spark):
     folder = os.path.join(DATA, "sf0.001")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).limit(0)
