@@ -1,10 +1,12 @@
 """Find credentials in texts and tell live-looking ones from copied examples.
 
-Patterns propose candidates.  Each candidate's hash is counted over the whole
-corpus: a value that several owners hold is an example that people copy, one
-that a single owner holds looks like a live credential.  Hashes are reduced
-to distinct (value, repository, owner) rows before they are counted, so a
-value that is everywhere is never gathered in one place.
+Patterns propose candidates, and every candidate is reported.  Each one's hash
+is counted over the whole corpus: a value looks live when one owner holds all
+the distinct texts that it stands in, else it is an example that people copy.
+So a document that was copied to other owners doesn't turn its credentials
+into examples.  Hashes are reduced to distinct (value, text, repository, owner)
+rows before they are counted, so a value that is everywhere is never gathered
+in one place.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from sellerlake.operators.common import cut_lineage
 class Pattern(NamedTuple):
     """A kind of secret: its expression, the group that holds the value, and the value's least length.
 
-    ``base`` patterns always report; others only values that look live.
+    ``base`` patterns are general ones; others know the forms that issuers give their tokens.
     """
 
     kind: str
@@ -37,8 +39,6 @@ PATTERNS = [
     Pattern("hex", r"[0-9a-f]+", 0, 24),
     Pattern("issued", r"\b(?:gh[pousr]_|xox[abprs]-|sk-|glpat-|eyJ)[A-Za-z0-9_.-]+", 0, 20, base=False),
 ]
-#: A value that more owners hold is a copied example.
-LIVE_OWNERS = 1
 SPAN = "array<struct<start:bigint,rank:int,kind:string,end:bigint,base:boolean,value:string>>"
 
 
@@ -67,11 +67,12 @@ def _spans(text: Column, pattern: Pattern, rank: int) -> Column:
 def secret_spans(docs: DataFrame, patterns: list[Pattern], repository: list[str], owner: str,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: the id and ``spans`` in text order, each with its
-    kind, place (code points, end exclusive), ``base`` and ``live``.
+    kind, place (code points, end exclusive), ``base`` and ``live``, and how many
+    ``repositories`` and ``owners`` hold its value.
 
     ``repository`` names the columns that tell repositories apart, ``owner``
-    the column of their owner; NULL is a value like any other.  Spans of
-    patterns that aren't base are left out unless live.  A NULL text is empty.
+    the column of their owner; NULL is a value like any other.  A NULL text is
+    empty.
     """
     names = F.struct(*[F.col(c) for c in repository])
     text = text_or_empty(text_col)
@@ -79,16 +80,18 @@ def secret_spans(docs: DataFrame, patterns: list[Pattern], repository: list[str]
     rows = cut_lineage(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
         F.xxhash64(F.to_json(names)).alias("repository"), F.xxhash64(F.col(owner).cast("string")).alias("owner"),
-        found.alias("spans")))
-    candidates = rows.select("row", "repository", "owner", F.explode("spans").alias("span"))
-    holders = candidates.select(F.col("span.value").alias("value"), "repository", "owner").distinct()
-    frequency = holders.groupBy("value").agg(F.count(F.lit(1)).alias("repositories"),
-                                             F.count_distinct("owner").alias("owners"))
-    judged = (candidates.withColumn("value", F.col("span.value")).join(frequency, "value")
-              .select("row", "span", "repositories", "owners", (F.col("owners") <= LIVE_OWNERS).alias("live"))
-              .where(F.col("span.base") | F.col("live")))
+        F.xxhash64(text).alias("text"), found.alias("spans")))
+    candidates = rows.select("row", "text", "repository", "owner", F.explode("spans").alias("span"))
+    holders = candidates.select(F.col("span.value").alias("value"), "text", "repository", "owner").distinct()
+    texts = holders.select("value", "text").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("texts"))
+    held = holders.groupBy("value", "owner").agg(F.count_distinct("text").alias("held"),
+                                                 F.count_distinct("repository").alias("repositories"))
+    frequency = held.groupBy("value").agg(F.sum("repositories").alias("repositories"),
+                                          F.count(F.lit(1)).alias("owners"), F.max("held").alias("most_held"))
+    judged = (candidates.withColumn("value", F.col("span.value")).join(frequency.join(texts, "value"), "value")
+              .select("row", "span", "repositories", "owners", (F.col("most_held") == F.col("texts")).alias("live")))
     per_row = judged.groupBy(F.col("row").alias("of")).agg(F.array_sort(F.collect_list(F.struct(
         "span.start", "span.rank", "span.kind", "span.end", "span.base", "live", "repositories", "owners"))).alias("judged"))
     empty = F.array().cast(per_row.schema["judged"].dataType)
-    return (rows.drop("spans").join(per_row, F.col("row") == F.col("of"), "left")
+    return (rows.select("row", "id").join(per_row, F.col("row") == F.col("of"), "left")
             .select(F.col("id").alias(id_col), F.coalesce("judged", empty).alias("spans")))

@@ -40,11 +40,22 @@ def test_copied_examples_and_live_values(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
     got = [(r["doc_id"], [(s["kind"], s["start"], s["live"], s["repositories"]) for s in r["spans"]])
            for r in secrets.secret_spans(docs, secrets.PATTERNS, ["source", "lang"], "source").collect()]
-    assert sorted(got) == [(1, [("issued", 2, True, 2)]), (2, [("issued", 0, True, 2)]), (3, []), (4, []), (4, []),
-                           (5, [("assign", 0, True, 1)])]
+    example = ("issued", 0, False, 3)
+    assert sorted(got) == [(1, [("issued", 2, True, 2)]), (2, [("issued", 0, True, 2), ("issued", 35, False, 3)]),
+                           (3, [example]), (4, [example]), (4, [example]), (5, [("assign", 0, True, 1)])]
     assert secrets.secret_spans(docs.limit(0), secrets.PATTERNS, ["source"], "source").count() == 0
 
 
+def test_copies_of_a_document_leave_its_credentials_live(spark):
+    token, other = "glpat-" + "k4T" * 8, "ghp_" + "v6R" * 10  # made up for the test
+    rows = [(1, f"a {token}", "a"), (2, f"a {token}", "b"), (3, f"b {token}", "b"),
+            (4, f"a {other}", "a"), (5, f"a {other}", "b"), (6, f"b {other}", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = secrets.secret_spans(docs, secrets.PATTERNS, ["source"], "source").collect()
+    assert {r["doc_id"]: [(s["kind"], s["live"]) for s in r["spans"]] for r in got} \
+        == {i: [("issued", i <= 3)] for i in range(1, 7)}
+
+
 def plain_verdict(url, rules):
     if url is None or "://" not in url:
         return "", "", None, "allow"
