@@ -12,29 +12,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.llm import decontaminate, exact_dedup, quality, queries, simhash
+from sellerlake.llm.words import text_or_empty
 from sellerlake.operators.common import shared_folder
 
 
-def keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is among ``chosen``."""
-    ids = chosen.select(F.col("doc_id").alias("chosen_id")).distinct()
-    return docs.join(ids.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("chosen_id")), "left_semi")
+#: Column that tells rows apart while a stage decides: ids can be missing, or shared by different texts.
+ROW = "__row"
+
+
+def with_row(docs: DataFrame) -> DataFrame:
+    """Add ``ROW``, ordered by id with NULL last; only rows that are equal throughout share one."""
+    return docs.withColumn(ROW, F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.sha2(text_or_empty().cast("binary"), 256).alias("text"),
+        F.xxhash64(*docs.columns).alias("columns")))
+
+
+def keep(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``rows`` that are among ``chosen``."""
+    return rows.join(chosen.select(ROW).distinct().hint("shuffle_hash"), ROW, "left_semi").select(*rows.columns)
+
+
+def keep_once(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The same, with one row of those that are equal throughout."""
+    return keep(rows, chosen).dropDuplicates([ROW])
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return keep(docs, quality.document_quality(docs, queries.quality_labels(spark, sf_dir)).where("kept"))
+    rows = with_row(docs)
+    judged = quality.document_quality(rows, queries.quality_labels(spark, sf_dir), carried=[ROW])
+    return keep(rows, judged.where("kept")).drop(ROW)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return keep(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    rows = with_row(docs)
+    return keep_once(rows, exact_dedup.exact_duplicates(rows, id_col=ROW).where("kept")).drop(ROW)
 
 
 def distinct_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    found = simhash.near_duplicates(docs, shingle=4, radius=4)
-    return keep(docs, found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    rows = with_row(docs)
+    found = simhash.near_duplicates(rows, shingle=4, radius=4, id_col=ROW)
+    return keep_once(rows, found.where(F.col(ROW) == F.col("component_id"))).drop(ROW)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ A document's score joins its evidence with the shrunk share of its section.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -119,10 +119,11 @@ def shrinkage(groups: DataFrame) -> tuple[float, float]:
 
 
 def document_quality(docs: DataFrame, labels: DataFrame, site_col: str = "source", section_col: str = "lang",
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                     id_col: str = "doc_id", text_col: str = "text", carried: Sequence[str] = ()) -> DataFrame:
     """One row per input row: id, ``evidence`` (log odds from the text),
     ``prior`` (the section's shrunk share of good documents), ``score`` (the
-    probability that the document is good) and ``kept`` (score of 0.5 or more).
+    probability that the document is good) and ``kept`` (score of 0.5 or more),
+    then the ``carried`` columns of ``docs``.
 
     ``labels`` has ``id`` and a boolean ``good``.  A NULL text counts as
     empty; rows without a site or section form a group of their own.  A
@@ -131,7 +132,7 @@ def document_quality(docs: DataFrame, labels: DataFrame, site_col: str = "source
     text = text_or_empty(text_col).cast("binary")
     rows = cut_lineage(docs.select(
         F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.col(section_col).alias("section"),
-        text_evidence(docs, labels, id_col, text).alias("evidence")))
+        text_evidence(docs, labels, id_col, text).alias("evidence"), *carried))
     rows = rows.withColumn("p", 1 / (1 + F.exp(-F.col("evidence"))))
     sections = cut_lineage(rows.groupBy("site", "section").agg(F.count(F.lit(1)).alias("n"), F.sum("p").alias("good")))
     sites = sections.groupBy("site").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
@@ -148,4 +149,4 @@ def document_quality(docs: DataFrame, labels: DataFrame, site_col: str = "source
     score = 1 / (1 + F.exp(-(F.col("evidence") - log_odds(F.lit(mean)) + log_odds(bounded))))
     return (rows.join(priors, F.col("site").eqNullSafe(F.col("s1")) & F.col("section").eqNullSafe(F.col("s2")))
             .withColumn("prior", prior).withColumn("score", score)
-            .select(F.col("id").alias(id_col), "evidence", "prior", "score", (F.col("score") >= 0.5).alias("kept")))
+            .select(F.col("id").alias(id_col), "evidence", "prior", "score", (F.col("score") >= 0.5).alias("kept"), *carried))

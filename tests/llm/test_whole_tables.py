@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +57,24 @@ def test_pipeline_ends_with_the_tokens_of_every_document(spark):
     assert sum(map(len, sequences.values())) == sum(map(len, ids.values()))
 
 
+def test_stages_decide_per_row(spark, tmp_path):
+    def kept(stage, rows):
+        docs = spark.createDataFrame([(*r, "s", None) for r in rows], "doc_id long, text string, source string, lang string")
+        return Counter((r["doc_id"], r["text"]) for r in stage(spark, docs, str(tmp_path)).collect())
+
+    assert kept(corpus_pipeline.distinct_texts, [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (None, "a"), (None, "c"), (None, "c"),
+                                                 (3, None), (3, "")]) - Counter([(3, None), (3, "")]) \
+        == Counter([(1, "a"), (2, "b"), (None, "c")])
+    assert kept(corpus_pipeline.distinct_content, [(1, "one two three four"), (1, "one two three four"), (2, "One two three four"),
+                                                   (2, "five six seven eight"), (None, "ONE two three four")]) \
+        == Counter([(1, "one two three four"), (2, "five six seven eight")])
+    spark.createDataFrame([(i, int(i < 40), 0) for i in range(80)], "doc_id long, quality int, toxic int") \
+        .write.parquet(str(tmp_path / "labels.parquet"))
+    good = [(i, f"plain words {i}") for i in range(40)]
+    assert kept(corpus_pipeline.good_quality, good + [(i, f"junk words {i}") for i in range(40, 80)] + [(0, "junk words")]) \
+        == Counter(good)
+
+
 def test_pipeline_of_an_empty_table(spark):
     folder = os.path.join(DATA, "sf0.001")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).limit(0)
