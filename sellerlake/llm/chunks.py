@@ -2,7 +2,7 @@
 
 A tokenizer's pre-tokenizer never joins what white space parts, so a text's
 tokens are those of its chunks.  Chunks repeat far more than texts do; a worker
-keeps the tokens of the chunks it has seen, up to a bound.
+keeps the tokens of the chunks it has seen lately, up to a bound.
 """
 
 from __future__ import annotations
@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable
 
-#: Chunks whose tokens one worker remembers before it starts afresh (about 100 MB).
+#: Chunks whose tokens one worker remembers, besides those of the texts at hand (about 100 MB).
 REMEMBERED = 500_000
+#: Texts that are cut into chunks at a time, so that a worker never holds the chunks of a whole Arrow batch.
+TEXTS_AT_A_TIME = 256
 
 
 def load_tokenizer(path: str):
@@ -21,20 +23,26 @@ def load_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
-class Chunks(dict):
-    """What ``encode`` gives for each chunk; ``learn`` chunks before looking them up."""
+class Chunks:
+    """What ``encode`` gives for each chunk, in ``known`` once ``learn`` has been told of it.
+
+    When half the bound is reached, what is known becomes the older half, and
+    chunks that are still in use move back from there.
+    """
 
     def __init__(self, encode: Callable[[list], Iterable]):
-        super().__init__()
         self.encode = encode
+        self.known: dict = {}
+        self.older: dict = {}
 
-    def learn(self, texts: Iterable[list]) -> None:
+    def learn(self, texts: Iterable[Iterable]) -> None:
         wanted = set().union(*texts)
-        new = wanted.difference(self)
-        if not new:
-            return
-        if len(self) + len(new) > REMEMBERED:
-            self.clear()
-            new = wanted
-        order = list(new)
-        self.update(zip(order, self.encode(order)))
+        if len(self.known) > REMEMBERED // 2:
+            self.known, self.older = {}, self.known
+        new = wanted.difference(self.known)
+        kept = {c: self.older[c] for c in new if c in self.older}
+        self.known.update(kept)
+        new.difference_update(kept)
+        if new:
+            order = list(new)
+            self.known.update(zip(order, self.encode(order)))

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerlake.llm.chunks import Chunks, load_tokenizer
+from sellerlake.llm.chunks import TEXTS_AT_A_TIME, Chunks, load_tokenizer
 from sellerlake.llm.words import text_or_empty
 from sellerlake.operators.common import shared_folder, with_position
 
@@ -34,37 +34,64 @@ PASSES = 8
 PLAN = "length long, first long, last long, copies long, sequence long, start_token long"
 
 
+#: Signs that end a word for every tokenizer of this kind.
+SIGNS = string.punctuation.encode()
+
+
+def byte_letters() -> dict[int, int]:
+    """The letters by which byte-level tokenizers write bytes: printable Latin-1
+    bytes stand for themselves, the others for the letters from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
+
+
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(maxsize=1)
 def encoder(path: str) -> Chunks:
     """Token ids, as little-endian 32-bit numbers, of chunks between white space,
     for tokenizers that lower-case and split words from signs.
 
     A Python worker runs many tasks and keeps what it has learnt."""
-    tokenizer = load_tokenizer(path)
-    signs = Chunks(lambda tails: [e.ids for e in tokenizer.encode_batch_fast(tails, add_special_tokens=False)])
+    tokenizer, letters = load_tokenizer(path), byte_letters()
+
+    def encode_parts(parts: list[bytes]) -> list[bytes]:
+        found, rest = {}, []
+        for part in parts:
+            word = part.decode("utf-8", "replace")
+            if word.isalpha() and max(word) <= "\xff":
+                # One plain word: the steps before the model only lower-case it and write it byte by byte.
+                written = word.lower().encode().decode("latin-1").translate(letters)
+                found[part] = packed([t.id for t in tokenizer.model.tokenize(written)])
+            else:
+                rest.append((part, word))
+        for (part, _), e in zip(rest, tokenizer.encode_batch_fast([w for _, w in rest], add_special_tokens=False)):
+            found[part] = packed(e.ids)
+        return [found[p] for p in parts]
+
+    parts = Chunks(encode_parts)
 
     def encode(chunks: list[bytes]) -> list[bytes]:
-        plain, rest = [], []
+        # Words are followed by many different signs, so both are learnt apart.
+        cut = []
         for chunk in chunks:
-            text = chunk.decode("utf-8", "replace")
-            word = text.rstrip(string.punctuation)
-            if word.isascii() and word.isalpha():
-                plain.append((chunk, word, text[len(word):]))
-            else:
-                rest.append((chunk, text))
-        signs.learn([[tail for _, _, tail in plain]])
-        found = {}
-        for chunk, word, tail in plain:
-            # One plain word and the signs after it: the steps before the model only lower-case it.
-            ids = [t.id for t in tokenizer.model.tokenize(word.lower())] + signs[tail]
-            found[chunk] = struct.pack(f"<{len(ids)}I", *ids)
-        for (chunk, _), e in zip(rest, tokenizer.encode_batch_fast([t for _, t in rest], add_special_tokens=False)):
-            found[chunk] = struct.pack(f"<{len(e)}I", *e.ids)
-        return [found[c] for c in chunks]
+            word = chunk.rstrip(SIGNS)
+            plain = word.isalpha() or not word.isascii() and word.decode("utf-8", "replace").isalpha()
+            cut.append((word, chunk[len(word):]) if plain else (chunk, b""))
+        parts.learn(cut)
+        return [parts.known[word] + parts.known[signs] for word, signs in cut]
 
     return Chunks(encode)
 
 
+def chunks_of(text: bytes) -> list[bytes]:
+    """The parts of a text between white space, A-Z in lower case where no special token can be meant."""
+    return (text if b"<|" in text else text.lower()).split()
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """(id, piece, start, length, ids): each document's tokens and ``end_id``,
@@ -79,11 +106,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         end = struct.pack("<I", end_id)
         for texts in parts:
             out = []
-            for i in range(0, len(texts), 256):
-                cut = [t.split() for t in texts[i:i + 256]]
+            for i in range(0, len(texts), TEXTS_AT_A_TIME):
+                cut = [chunks_of(t) for t in texts[i:i + TEXTS_AT_A_TIME]]
                 ids_of.learn(cut)
                 for chunks in cut:
-                    ids = b"".join(map(ids_of.__getitem__, chunks)) + end
+                    ids = b"".join(map(ids_of.known.__getitem__, chunks)) + end
                     out.append([ids[k:k + step] for k in range(0, len(ids), step)])
             yield pd.Series(out)
 

@@ -88,10 +88,10 @@ def test_packed_sequences_hold_every_token_once(spark):
 @settings(max_examples=60, deadline=None)
 @given(st.text(st.sampled_from("ab'sLRE 1  \n\t éİΣK\u0301\u0331中.,!<|>…endoftext"), max_size=40))
 def test_chunked_ids_equal_the_whole_text(text):
-    ids_of, chunks = packing.encoder(TOKENIZER), text.encode().split()
+    ids_of, chunks = packing.encoder(TOKENIZER), packing.chunks_of(text.encode())
     ids_of.learn([chunks])
     whole = load_tokenizer(TOKENIZER).encode(text, add_special_tokens=False).ids if text else []
-    assert b"".join(ids_of[c] for c in chunks) == b"".join(n.to_bytes(4, "little") for n in whole)
+    assert b"".join(ids_of.known[c] for c in chunks) == b"".join(n.to_bytes(4, "little") for n in whole)
 
 
 @pytest.mark.parametrize("counts", [{4096: 7}, {1: 5}, {1000: 9}, {2049: 4, 2047: 4}, {3000: 5, 1000: 3, 96: 1}, {1365: 3000, 7: 11}])
