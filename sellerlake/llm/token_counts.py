@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.llm.chunks import Chunks, load_tokenizer
+from sellerlake.llm.chunks import TEXTS_AT_A_TIME, Chunks, load_tokenizer
 from sellerlake.llm.words import text_or_empty
 from sellerlake.operators.common import cut_lineage
 
@@ -51,7 +51,7 @@ def count_each(texts: list[str], tokenizer, known: Chunks) -> list[int]:
     first = [len(e) for e in tokenizer.encode_batch_fast([c[0] for c in cut], add_special_tokens=False)]
     counts = []
     for text, chunks, n in zip(texts, cut, first):
-        rest = [known[c] for c in chunks[1:]]
+        rest = [known.known[c] for c in chunks[1:]]
         if None in rest or chunks[0][-1:].isspace() or not chunks[0] and rest:
             n = len(tokenizer.encode(text, add_special_tokens=False))  # white space beside the space
         else:
@@ -76,7 +76,9 @@ def token_counter(path: str):
         tokenizer = load_tokenizer(path)
         known = spaced_chunk_counts(tokenizer)
         for texts in parts:
-            yield pd.Series(count_each(list(texts), tokenizer, known), dtype="int64")
+            counts = [n for i in range(0, len(texts), TEXTS_AT_A_TIME)
+                      for n in count_each(list(texts[i:i + TEXTS_AT_A_TIME]), tokenizer, known)]
+            yield pd.Series(counts, dtype="int64")
 
     return count
 
