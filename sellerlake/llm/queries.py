@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -9,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.llm import (decontaminate, exact_dedup, licenses, packing, quality, secrets, sharding, simhash,
-                            token_counts, url_filter)
+                            token_counts, url_filter, vector_codes)
 from sellerlake.llm.words import text_or_empty
-from sellerlake.operators.common import shared_folder
+from sellerlake.operators.common import cut_lineage, shared_folder
 from sellerlake.sources.tables import table_path
 
 SEQUENCE_TOKENS = 4096
@@ -120,3 +121,16 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in up to four bits."""
     found = simhash.near_duplicates(read(spark, base_dir, "documents"), shingle=4, radius=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A code of eight bytes for every embedding, what it loses, and what all embeddings of the same label lose."""
+    vectors = read(spark, base_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = vector_codes.fit_codebooks(vectors, parts=8, entries=16, rounds=6)
+    numbers = ",".join(str(x) for book in books for x in book.ravel().tolist())
+    coded = cut_lineage(vector_codes.encode(vectors, books))
+    # Stored apart from its grouping, the join may split the rows of a frequent label.
+    labels = cut_lineage(coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error")))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
