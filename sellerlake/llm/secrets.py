@@ -2,11 +2,12 @@
 
 Patterns propose candidates, and every candidate is reported.  Each one's hash
 is counted over the whole corpus: a value looks live when one owner holds all
-the distinct texts that it stands in, else it is an example that people copy.
-So a document that was copied to other owners doesn't turn its credentials
-into examples.  Hashes are reduced to distinct (value, text, repository, owner)
-rows before they are counted, so a value that is everywhere is never gathered
-in one place.
+the distinct texts that it stands in, and no more than ``FEW_OWNERS`` hold it.
+Else it is an example that people copy.  So a document that was copied to a few
+other owners doesn't turn its credentials into examples, while a file that
+everybody has does.  Hashes are reduced to distinct (value, text, repository,
+owner) rows before they are counted, and the counts are stored, so that the join
+with them can split the rows of a value that is everywhere.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from sellerlake.llm.words import text_or_empty
 from sellerlake.operators.common import cut_lineage
 
 
+#: More owners than this only share a value that is an example.
+FEW_OWNERS = 10
+
+
 class Pattern(NamedTuple):
     """A kind of secret: its expression, the group that holds the value, and the value's least length.
 
@@ -35,8 +40,8 @@ class Pattern(NamedTuple):
 
 PATTERNS = [
     Pattern("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    Pattern("access", r"AKIA[A-Z0-9]+", 0, 20),
-    Pattern("hex", r"[0-9a-f]+", 0, 24),
+    Pattern("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
+    Pattern("hex", r"[0-9a-f]{24,}", 0, 24),
     Pattern("issued", r"\b(?:gh[pousr]_|xox[abprs]-|sk-|glpat-|eyJ)[A-Za-z0-9_.-]+", 0, 20, base=False),
 ]
 SPAN = "array<struct<start:bigint,rank:int,kind:string,end:bigint,base:boolean,value:string>>"
@@ -88,8 +93,10 @@ def secret_spans(docs: DataFrame, patterns: list[Pattern], repository: list[str]
                                                  F.count_distinct("repository").alias("repositories"))
     frequency = held.groupBy("value").agg(F.sum("repositories").alias("repositories"),
                                           F.count(F.lit(1)).alias("owners"), F.max("held").alias("most_held"))
-    judged = (candidates.withColumn("value", F.col("span.value")).join(frequency.join(texts, "value"), "value")
-              .select("row", "span", "repositories", "owners", (F.col("most_held") == F.col("texts")).alias("live")))
+    live = (F.col("most_held") == F.col("texts")) & (F.col("owners") <= FEW_OWNERS)
+    counts = cut_lineage(frequency.join(texts, "value").select("value", "repositories", "owners", live.alias("live")))
+    judged = (candidates.withColumn("value", F.col("span.value")).join(counts, "value")
+              .select("row", "span", "repositories", "owners", "live"))
     per_row = judged.groupBy(F.col("row").alias("of")).agg(F.array_sort(F.collect_list(F.struct(
         "span.start", "span.rank", "span.kind", "span.end", "span.base", "live", "repositories", "owners"))).alias("judged"))
     empty = F.array().cast(per_row.schema["judged"].dataType)

@@ -95,3 +95,12 @@ def test_text_rules_and_order(spark):
     assert {r["page_id"]: (r["rule"], r["verdict"]) for r in got} == {
         0: ("*/casino/", "block"), 1: ("example.net/en/", "allow"), 2: ("*?sessionid=", "block"), 3: ("*ads*track", "block"),
         4: (None, "allow")}
+
+
+def test_a_file_that_many_owners_have_holds_examples(spark):
+    # Made-up credentials: one file stands under 60 owners, another under three.
+    rows = [(i, 'password = "correct-horse-7"', f"owner{i}") for i in range(60)]
+    rows += [(100 + i, 'password = "battery-staple-9"', f"owner{i}") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = secrets.secret_spans(docs, secrets.PATTERNS, ["source"], "source").collect()
+    assert {r["doc_id"]: r["spans"][0]["live"] for r in got} == {i: i >= 100 for i, _, _ in rows}
