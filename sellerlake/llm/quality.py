@@ -26,6 +26,8 @@ SAMPLE = 10_000
 FEATURE_BITS = 18
 #: Least likelihood ratio statistic of a feature that speaks against a document.
 EVIDENCE = 8.0
+#: Documents that a prior is worth at most, where groups don't differ more than by chance.
+STRONGEST = 1e6
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -108,14 +110,40 @@ def text_evidence(docs: DataFrame, labels: DataFrame, id_col: str, text: Column)
     return evidence(text)
 
 
-def shrinkage(groups: DataFrame) -> tuple[float, float]:
-    """Mean share of good documents over ``groups`` (n, good), and the number of
-    documents its prior is worth: large when the groups' shares hardly differ."""
-    share = F.col("good") / F.col("n")
-    row = groups.agg(F.sum("good") / F.sum("n"), F.sum(F.col("n") * share * share) / F.sum("n")).first()
-    mean = min(max(row[0] or 0.5, 1e-6), 1 - 1e-6)
-    spread = max((row[1] or 0.0) - mean ** 2, 1e-6)
-    return mean, min(max(mean * (1 - mean) / spread - 1, 1.0), 1e6)
+def shrinkage(noise: float, between: float, groups: int, informed: float) -> float:
+    """How many documents the prior of a group is worth: the variance of single
+    documents over that of the groups' true means.
+
+    ``between`` is the sum of squares of the groups' means around what they are
+    shrunk to, ``groups`` their degrees of freedom and ``informed`` the number of
+    documents that tell them apart.  Chance alone gives a sum of ``groups * noise``;
+    only what exceeds it shows that groups differ.
+    """
+    spread = (between - groups * noise) / informed if informed > 0 else 0.0
+    return min(max(noise / spread, 1e-3), STRONGEST) if spread > 0 and noise > 0 else STRONGEST
+
+
+def prior_weights(sections: DataFrame) -> tuple[float, float, float]:
+    """Mean share of good documents, and the documents that the priors of a site and of a section are worth.
+
+    ``sections`` has per ``site`` and ``section`` the number of documents ``n``
+    and the sums of their chances, ``good``, and of the squares of these, ``squares``.
+    """
+    sites = sections.groupBy("site").agg(
+        F.sum("n").alias("n"), F.sum("good").alias("good"), F.sum("squares").alias("squares"), F.count(F.lit(1)).alias("m"),
+        F.sum(F.col("good") ** 2 / F.col("n")).alias("by_section"), (F.sum(F.col("n") ** 2) / F.sum("n")).alias("lumps"))
+    row = sites.agg(*[F.coalesce(F.sum(x), F.lit(0)).alias(name) for name, x in {
+        "n": F.col("n"), "good": F.col("good"), "squares": F.col("squares"), "sections": F.col("m"), "sites": F.lit(1),
+        "by_section": F.col("by_section"), "lumps": F.col("lumps"), "by_site": F.col("good") ** 2 / F.col("n"),
+        "site_lumps": F.col("n") ** 2}.items()]).first()
+    if not row["n"]:
+        return 0.5, STRONGEST, STRONGEST
+    mean = row["good"] / row["n"]
+    alone = row["n"] == row["sections"]  # then nothing tells noise from differences, and it all counts as noise
+    noise = mean * (1 - mean) if alone else max(row["squares"] - row["by_section"], 0.0) / (row["n"] - row["sections"])
+    site = shrinkage(noise, row["by_site"] - row["n"] * mean ** 2, row["sites"] - 1, row["n"] - row["site_lumps"] / row["n"])
+    section = shrinkage(noise, row["by_section"] - row["by_site"], row["sections"] - row["sites"], row["n"] - row["lumps"])
+    return min(max(mean, 1e-6), 1 - 1e-6), site, section
 
 
 def document_quality(docs: DataFrame, labels: DataFrame, site_col: str = "source", section_col: str = "lang",
@@ -127,23 +155,22 @@ def document_quality(docs: DataFrame, labels: DataFrame, site_col: str = "source
 
     ``labels`` has ``id`` and a boolean ``good``.  A NULL text counts as
     empty; rows without a site or section form a group of their own.  A
-    document doesn't count towards its own prior.
+    document doesn't count towards the shares of its own site and section.
     """
     text = text_or_empty(text_col).cast("binary")
     rows = cut_lineage(docs.select(
         F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.col(section_col).alias("section"),
         text_evidence(docs, labels, id_col, text).alias("evidence"), *carried))
     rows = rows.withColumn("p", 1 / (1 + F.exp(-F.col("evidence"))))
-    sections = cut_lineage(rows.groupBy("site", "section").agg(F.count(F.lit(1)).alias("n"), F.sum("p").alias("good")))
-    sites = sections.groupBy("site").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    mean, site_weight = shrinkage(sites)
-    _, section_weight = shrinkage(sections)
-    site_share = (F.col("good") + site_weight * mean) / (F.col("n") + site_weight)
-    priors = (sections.join(sites.select(F.col("site").alias("of"), site_share.alias("share")),
-                            F.col("site").eqNullSafe(F.col("of")))
-              .select(F.col("site").alias("s1"), F.col("section").alias("s2"), "n", "good", "share"))
-    prior = ((F.col("good") - F.col("p") + section_weight * F.col("share"))
-             / (F.col("n") - 1 + section_weight))
+    p = F.col("p")
+    sections = cut_lineage(rows.groupBy("site", "section").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(p).alias("good"), F.sum(p * p).alias("squares")))
+    mean, site_weight, section_weight = prior_weights(sections)
+    sites = sections.groupBy(F.col("site").alias("of")).agg(F.sum("n").alias("site_n"), F.sum("good").alias("site_good"))
+    priors = (sections.join(sites, F.col("site").eqNullSafe(F.col("of")))
+              .select(F.col("site").alias("s1"), F.col("section").alias("s2"), "n", "good", "site_n", "site_good"))
+    share = (F.col("site_good") - p + site_weight * mean) / (F.col("site_n") - 1 + site_weight)
+    prior = (F.col("good") - p + section_weight * share) / (F.col("n") - 1 + section_weight)
     log_odds = lambda x: F.log(x / (1 - x))
     bounded = F.least(F.greatest(F.col("prior"), F.lit(1e-6)), F.lit(1 - 1e-6))
     score = 1 / (1 + F.exp(-(F.col("evidence") - log_odds(F.lit(mean)) + log_odds(bounded))))

@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from sellerlake.llm import licenses, quality
@@ -38,6 +39,34 @@ def test_sites_shift_undecided_documents_and_odd_rows_stay(spark):
     assert quality.document_quality(docs.limit(0), labels).count() == 0
 
 
+def test_priors_equal_a_plain_computation(spark):
+    rng = np.random.default_rng(4)
+    rows = [(s, c, float(np.clip(rng.normal(0.5 + 0.1 * (s % 4), 0.15), 0, 1))) for s in range(12) for c in range(3)
+            for _ in range(rng.integers(1, 30))]
+    sections = spark.createDataFrame(rows, "site long, section long, p double").groupBy("site", "section").agg(
+        F.count("p").alias("n"), F.sum("p").alias("good"), F.sum(F.col("p") ** 2).alias("squares"))
+    site = lambda s: np.array([p for a, _, p in rows if a == s])
+    section = lambda s, c: np.array([p for a, b, p in rows if (a, b) == (s, c)])
+    groups = {(s, c): section(s, c) for s, c, _ in rows}
+    every = np.array([p for _, _, p in rows])
+    noise = sum(((g - g.mean()) ** 2).sum() for g in groups.values()) / (len(every) - len(groups))
+    sites = [site(s) for s in range(12)]
+    by_site = sum(len(g) * (g.mean() - every.mean()) ** 2 for g in sites)
+    by_section = sum(len(g) * (g.mean() - site(s).mean()) ** 2 for (s, _), g in groups.items())
+    site_spread = (by_site - 11 * noise) / (len(every) - sum(len(g) ** 2 for g in sites) / len(every))
+    section_spread = (by_section - (len(groups) - 12) * noise) / (
+        len(every) - sum(len(g) ** 2 / len(site(s)) for (s, _), g in groups.items()))
+    want = [every.mean(), noise / site_spread, noise / section_spread if section_spread > 0 else quality.STRONGEST]
+    assert np.allclose(quality.prior_weights(sections), want)
+
+
+def test_sites_of_one_document_say_nothing(spark):
+    sections = spark.range(20_000).select(
+        F.col("id").alias("site"), F.lit("en").alias("section"), F.lit(1).alias("n"), F.rand(3).alias("good"))
+    mean, site, section = quality.prior_weights(sections.withColumn("squares", F.col("good") ** 2))
+    assert abs(mean - 0.5) < 0.02 and site == section == quality.STRONGEST
+
+
 def plain(text, templates, threshold):
     low = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", low)
