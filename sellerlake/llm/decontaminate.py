@@ -2,56 +2,79 @@
 
 Every benchmark item is cut into windows of consecutive words.  A window must
 occur whole, so its shortest sufficient prefix in rarity order is one word:
-the word that the fewest documents hold.  Documents look up only such words;
-a window's place around the word gives its bounds in the document, and the
-words there are compared exactly.
+the word that the fewest documents hold.  Neighbouring windows mostly share it
+and are indexed as one.  Documents look up only such words; the windows' places
+around the word give their bounds in the document, and the words there are
+compared exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerlake.llm.words import text_or_empty, words_of
+from sellerlake.llm.words import text_or_empty, words_column, words_of
 from sellerlake.operators.common import cut_lineage
 
-#: Benchmark text whose index one pass over the documents carries to every task.
-BLOCK_BYTES = 16 << 20
+#: Benchmark words whose index one pass over the documents carries to every task (about 100 MB).
+BLOCK_WORDS = 1 << 20
+#: Column that holds what was found while documents keep their own columns.
+FOUND = "__overlap"
 
 OVERLAP = "n_words long, starts array<long>, ends array<long>, items array<string>"
 
 
-def item_windows(words: list[bytes], size: int) -> list[list[bytes]]:
-    """Runs of ``size`` words; all words when there are fewer; none for none."""
-    return [words[i:i + size] for i in range(max(1, len(words) - size + 1))] if words else []
+class Anchor(NamedTuple):
+    """Windows of an item that share their rarest word."""
 
+    words: list[bytes]
+    place: int  # of the rarest word in the item
+    first: int  # where the first of the windows starts
+    end: int  # where the last one ends
+    size: int
+    items: list[str]
 
-def build_index(items: Iterable[tuple[str, bytes]], frequency: dict[bytes, int], size: int) -> dict:
-    """{rarest word: [(its place in the window, window, item ids)]}."""
-    owners: dict[tuple, set[str]] = {}
-    for item, text in items:
-        for window in item_windows(words_of(text), size):
-            owners.setdefault(tuple(window), set()).add(item)
-    index: dict[bytes, list] = {}
-    for window, ids in owners.items():
-        place = min(range(len(window)), key=lambda i: (frequency.get(window[i], 0), window[i]))
-        index.setdefault(window[place], []).append((place, list(window), ids))
+
+def build_index(texts: Iterable[tuple[list[str], bytes]], frequency: dict[bytes, int], size: int) -> dict[bytes, list[Anchor]]:
+    """Anchors by their rarest word, for texts with the ids of their items.
+
+    A window has ``size`` words, or all words of a text that has fewer.
+    """
+    index: dict[bytes, list[Anchor]] = {}
+    same = {word: word for word in frequency}  # one object per distinct word
+    for items, text in texts:
+        words = [same.setdefault(word, word) for word in words_of(text)]
+        rarity = [(frequency.get(word, 0), word) for word in words]
+        width = min(size, len(words))
+        places = [min(range(i, i + width), key=rarity.__getitem__) for i in range(len(words) - width + 1)] if words else []
+        for place, starts in groupby(range(len(places)), places.__getitem__):
+            starts = list(starts)
+            index.setdefault(words[place], []).append(
+                Anchor(words, place, starts[0], starts[-1] + width, width, items))
     return index
 
 
-def find_windows(words: list[bytes], index: dict) -> tuple[list[tuple[int, int]], set[str]]:
+def find_windows(words: list[bytes], index: dict[bytes, list[Anchor]]) -> tuple[list[tuple[int, int]], set[str]]:
     """Places of all indexed windows in ``words``, and the items they belong to."""
     spans, items = [], set()
     if not index.keys().isdisjoint(words):
         for i, word in enumerate(words):
-            for place, window, ids in index.get(word, ()):
-                start = i - place
-                if 0 <= start <= len(words) - len(window) and words[start:start + len(window)] == window:
-                    spans.append((start, start + len(window)))
-                    items |= ids
+            for anchor in index.get(word, ()):
+                shift = i - anchor.place  # from places in the item to places in the document
+                start, end = anchor.place, anchor.place + 1
+                least, most = max(anchor.first, -shift), min(anchor.end, len(words) - shift)
+                while start > least and anchor.words[start - 1] == words[start - 1 + shift]:
+                    start -= 1
+                while end < most and anchor.words[end] == words[end + shift]:
+                    end += 1
+                if end - start >= anchor.size:
+                    spans.append((start + shift, end + shift))
+                    items.update(anchor.items)
     return spans, items
 
 
@@ -68,26 +91,26 @@ def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def with_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text",
                  item_col: str = "item_id") -> DataFrame:
-    """Add ``overlap`` to every row: word count, disjoint word spans of the
+    """Add ``FOUND`` to every row: word count, disjoint word spans of the
     benchmark windows found (end exclusive), and the sorted ids of their items.
 
-    A NULL text has no words, a NULL item id counts as the empty id, repeated
-    items count once, and an ``overlap`` column already there is replaced.
-    Rows keep their order and partitions: nothing is shuffled.  A benchmark
-    larger than ``BLOCK_BYTES`` is searched block by block, with the
+    A NULL text has no words, a NULL item id counts as the empty id, and repeated
+    items count once.  Rows keep their order and partitions: nothing is shuffled.
+    A benchmark of more than ``BLOCK_WORDS`` is searched block by block, with the
     documents' state written in between, so a task holds one index at a time.
     """
-    items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("id"),
-                             text_or_empty("text").cast("binary").alias("text")).distinct()
-    blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    items = cut_lineage(
+        benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("id"), text_or_empty("text").alias("text"))
+        .groupBy("text").agg(F.collect_set("id").alias("ids")))
+    blocks = 1 + (items.agg(F.sum(F.size(words_column("text")))).first()[0] or 0) // BLOCK_WORDS
     text = text_or_empty(text_col).cast("binary")
     for number in range(blocks):
-        block = [(r["id"], bytes(r["text"])) for r in
+        block = [(r["ids"], r["text"].encode()) for r in
                  items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == number).collect()]
         index = build_index(block, word_frequency(docs, text, {w for _, t in block for w in words_of(t)}), window)
         if number:
             docs = cut_lineage(docs)
-        docs = docs.withColumn("overlap", _search(index)(text, *([F.col("overlap")] if number else [])))
+        docs = docs.withColumn(FOUND, _search(index)(text, *([F.col(FOUND)] if number else [])))
     return docs
 
 
@@ -126,7 +149,7 @@ def _search(index: dict):
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Per document: words, words inside benchmark windows, and the items found."""
-    found = with_overlap(docs, benchmark, window).select("doc_id", "overlap.*")
+    found = with_overlap(docs, benchmark, window).select("doc_id", f"{FOUND}.*")
     hit = F.aggregate(F.zip_with("starts", "ends", lambda s, e: e - s), F.lit(0).cast("long"), lambda a, n: a + n)
     return found.select("doc_id", "n_words", hit.alias("n_hit"), "items", "starts", "ends")
 
@@ -134,4 +157,4 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents without any benchmark window, with their own columns."""
     found = with_overlap(docs, benchmark, window)
-    return found.where(F.size("overlap.starts") == 0).select(*docs.columns)
+    return found.where(F.size(f"{FOUND}.starts") == 0).select(*docs.columns)

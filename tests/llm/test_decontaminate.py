@@ -41,14 +41,14 @@ def test_overlap_equals_plain_search(spark, monkeypatch):
     bench = spark.createDataFrame(items, "item_id long, text string")
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("overlap", F.lit(1))
     want = {i: plain(t, items) for i, t in enumerate(texts)}
-    for block in (1 << 20, 900):  # one index, and several in turn
-        monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block)
+    for block in (1 << 20, 150):  # one index, and several in turn
+        monkeypatch.setattr(decontaminate, "BLOCK_WORDS", block)
         got = {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"])
                for r in decontaminate.contamination(docs, bench).collect()}
         assert got == want
     kept = decontaminate.remove_contaminated(docs, bench)
     assert kept.columns == docs.columns
-    assert {r["doc_id"] for r in kept.collect()} == {i for i, w in want.items() if not w[1]}
+    assert {(r["doc_id"], r["overlap"]) for r in kept.collect()} == {(i, 1) for i, w in want.items() if not w[1]}
 
 
 def test_empty_tables(spark):
