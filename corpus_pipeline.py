@@ -22,9 +22,11 @@ ROW = "__row"
 
 def with_row(docs: DataFrame) -> DataFrame:
     """Add ``ROW``, ordered by id with NULL last; only rows that are equal throughout share one."""
+    # Maps have no hash of their own.
+    columns = [F.to_json(f.name) if "map<" in f.dataType.simpleString() else f.name for f in docs.schema]
     return docs.withColumn(ROW, F.struct(
         F.col("doc_id").isNull().alias("no_id"), "doc_id", F.sha2(text_or_empty().cast("binary"), 256).alias("text"),
-        F.xxhash64(*docs.columns).alias("columns")))
+        F.xxhash64(*columns).alias("columns")))
 
 
 def keep(rows: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ def test_pipeline_keeps_columns_and_every_token(spark):
     folder = os.path.join(DATA, "odd")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
     extra = docs.withColumn("id", F.lit("x")).withColumn("text_sha256", F.lit(1)).withColumn("length", F.lit(2))
+    extra = extra.withColumn("facts", F.create_map(F.lit("pages"), F.lit(3)))
     before = extra.count()
     for _, stage in corpus_pipeline.STAGES[:-1]:
         columns = extra.columns
