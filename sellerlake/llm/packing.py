@@ -60,14 +60,18 @@ def encoder(path: str) -> Chunks:
 
     def encode_parts(parts: list[bytes]) -> list[bytes]:
         found, rest = {}, []
+        tokenize = tokenizer.model.tokenize
         for part in parts:
-            word = part.decode("utf-8", "replace")
-            if word.isalpha() and max(word) <= "\xff":
-                # One plain word: the steps before the model only lower-case it and write it byte by byte.
-                written = word.lower().encode().decode("latin-1").translate(letters)
-                found[part] = packed([t.id for t in tokenizer.model.tokenize(written)])
+            # One plain word: the steps before the model only lower-case it and write it byte by byte.
+            if part.isalpha():
+                written = part.lower().decode()
             else:
-                rest.append((part, word))
+                word = part.decode("utf-8", "replace")
+                if not word.isalpha() or max(word) > "\xff":
+                    rest.append((part, word))
+                    continue
+                written = word.lower().encode().decode("latin-1").translate(letters)
+            found[part] = packed([t.id for t in tokenize(written)])
         for (part, _), e in zip(rest, tokenizer.encode_batch_fast([w for _, w in rest], add_special_tokens=False)):
             found[part] = packed(e.ids)
         return [found[p] for p in parts]
@@ -76,13 +80,13 @@ def encoder(path: str) -> Chunks:
 
     def encode(chunks: list[bytes]) -> list[bytes]:
         # Words are followed by many different signs, so both are learnt apart.
-        cut = []
-        for chunk in chunks:
-            word = chunk.rstrip(SIGNS)
-            plain = word.isalpha() or not word.isascii() and word.decode("utf-8", "replace").isalpha()
-            cut.append((word, chunk[len(word):]) if plain else (chunk, b""))
-        parts.learn(cut)
-        return [parts.known[word] + parts.known[signs] for word, signs in cut]
+        words = [chunk.rstrip(SIGNS) for chunk in chunks]
+        words = [word if word.isalpha() or not word.isascii() and word.decode("utf-8", "replace").isalpha() else chunk
+                 for word, chunk in zip(words, chunks)]
+        signs = [chunk[len(word):] for word, chunk in zip(words, chunks)]
+        parts.learn((words, signs))
+        ids = parts.known
+        return [ids[word] + ids[sign] if sign else ids[word] for word, sign in zip(words, signs)]
 
     return Chunks(encode)
 

@@ -95,16 +95,22 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.document_quality(read(spark, base_dir, "documents"), quality_labels(spark, base_dir))
 
 
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """Every document's token ids, cut to the length of a training sequence."""
+    return packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Every document's pieces, with their token ids and their place in training sequences."""
-    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces, SEQUENCE_TOKENS, ["doc_id", "piece"])
+    return packing.pack(document_pieces(docs), SEQUENCE_TOKENS, ["doc_id", "piece"])
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into sequences of up to 4096 tokens, with a checksum of each piece's token ids."""
-    return pack_documents(read(spark, base_dir, "documents")).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    # The result needs no ids, so they are not moved to their sequences.
+    pieces = document_pieces(read(spark, base_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(pieces, SEQUENCE_TOKENS, ["doc_id", "piece"])
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
