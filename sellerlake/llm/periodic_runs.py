@@ -16,7 +16,7 @@ from itertools import compress
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerlake.llm.words import text_or_empty
@@ -135,7 +135,7 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                         F.col("found.collapsed").cast("string").alias("collapsed"))
 
 
-def longest_repetition(runs) -> F.Column:
+def longest_repetition(runs: Column) -> Column:
     """The run with most periods, of equal ones the first in order; NULL without runs."""
     more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
     return F.aggregate(F.slice(runs, 2, F.greatest(F.size(runs), F.lit(1))), F.get(runs, F.lit(0)),
