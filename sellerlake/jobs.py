@@ -28,6 +28,8 @@ from sellerlake.plans.profit import profit_by_marketplace_month
 from sellerlake.schemas import LEDGER_COLUMNS, UPLOAD_ORDER, table_schema
 from sellerlake.session import build_session
 from sellerlake.sources import read_tables, table_path, write_table
+from sellerlake.sources import stored_ledger as SG
+from sellerlake.sources.stored_ledger import read_ledger, write_ledger
 from sellerlake.sources.uploads import normalize_bodies
 from sellerlake.streaming import catalog as SC
 from sellerlake.streaming import ledger as SL
@@ -38,86 +40,33 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(table_schema(table)).parquet(path)
 
 
-def write_ledger(ledger: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the ledger partitioned by the month of its local day and sorted by
-    marketplace and day inside files, the two filters the ledger is read by."""
-    write_table(ledger.withColumn("month", F.trunc("date_only", "month")), path,
-                partition_by=["month"], sort_within=["marketplace_code", "date_only", "transaction_id"],
-                mode=mode)
-
-
-def _affected_months(current: DataFrame, accepted: DataFrame) -> list:
-    """Months (partition values) that hold a stored version of an uploaded id
-    or receive an uploaded row.  The list is bounded by the calendar months
-    the ledger spans, so it is small enough to bring to the driver and use as
-    a partition filter."""
-    ids = accepted.select("transaction_id").distinct()
-    stored_months = current.select("transaction_id", "month").join(ids, "transaction_id", "left_semi") \
-        .select("month")
-    new_months = accepted.select(F.trunc("date_only", "month").alias("month"))
-    both = stored_months.unionByName(new_months).distinct()
-    return [r["month"] for r in both.collect()]
-
-
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """A written ledger, with its ``month`` partition column."""
-    return spark.read.parquet(path)
+def ingest_transactions(spark: SparkSession, uploads: str, output: str, quarantine: str) -> DataFrame:
+    """Load raw upload rows into a new ledger.
 
+    Accepted rows are upserted by transaction id in arrival order.  Rejected
+    rows go to ``quarantine`` with their reason.  Returns the per-upload counts
+    (received, inserted, updated, rejected).
+    """
+    rows = _read(spark, uploads, "ledger_rows")
+    _write_rejected(rows, quarantine)
+    write_ledger(L.build_ledger(rows), output)
+    return L.upload_report(rows)
 
-def ingest_transactions(spark: SparkSession, uploads: str, output: str, quarantine: str,
-                        ledger: str | None = None) -> DataFrame:
-    """Load raw upload rows into the ledger.
 
-    Accepted rows are upserted by transaction id in arrival order against the
-    whole stored ledger at ``ledger`` (if any), so a corrected row can move
-    to another month.  Rejected rows go to ``quarantine`` with their reason.
-    Returns the per-upload counts (received, inserted, updated, rejected).
+def update_ledger(spark: SparkSession, uploads: str, ledger: str, quarantine: str) -> DataFrame:
+    """Load further uploads into the stored ``ledger``, replacing only the months that they change.
 
-    With a stored ledger, only the months that hold a stored version of an
-    uploaded id, or receive an uploaded row, are folded again: the ids are
-    matched against the whole ledger on a narrow (id, month) scan, the
-    other months are copied file by file into the new location without a
-    shuffle, and the affected months are merged and written after them.
+    Rejected rows go to ``quarantine`` with their reason.  Returns the changes
+    per month.  A load that stopped half-way can be repeated.
     """
     rows = _read(spark, uploads, "ledger_rows")
-    normalized = L.normalize_uploads(rows)
-    (normalized.where(F.col("reject_reason").isNotNull())
-     .select("upload_id", "position", "received_at", "transaction_id", "reject_reason")
-     .write.mode("overwrite").parquet(quarantine))
-    accepted = L.accepted_rows(normalized)
-    stored = None
-    if ledger is None:
-        write_ledger(L.merge_transactions(None, accepted), output)
-    else:
-        current = read_ledger(spark, ledger)
-        stored = current.select(*LEDGER_COLUMNS)
-        months = _affected_months(current, accepted)
-        dated = [m for m in months if m is not None]
-        in_affected = F.coalesce(F.col("month").isin(dated), F.lit(False)) | (
-            F.col("month").isNull() & F.lit(len(dated) < len(months)))
-        current.where(~in_affected).select(*LEDGER_COLUMNS, "month") \
-            .write.mode("overwrite").option("partitionOverwriteMode", "static") \
-            .partitionBy("month").parquet(output)
-        if months:
-            affected = current.where(in_affected).select(*LEDGER_COLUMNS)
-            write_ledger(L.merge_transactions(affected, accepted), output, mode="append")
-    report = L.upload_report(rows)
-    if stored is not None:
-        report = _recount_inserts(rows, stored, report)
-    return report
+    _write_rejected(rows, quarantine)
+    return SG.update_ledger(spark, rows, ledger)
 
 
-def _recount_inserts(rows: DataFrame, stored: DataFrame, report: DataFrame) -> DataFrame:
-    """Per-upload counts where ids already in the stored ledger count as updates."""
-    known = stored.select("transaction_id").distinct()
-    accepted = L.accepted_rows(L.normalize_uploads(L.distinct_deliveries(rows)))
-    fresh_first = (accepted.join(known, "transaction_id", "left_anti")
-                   .groupBy("transaction_id")
-                   .agg(F.min_by("upload_id", F.struct("received_at", "upload_id")).alias("upload_id"))
-                   .groupBy("upload_id").agg(F.count(F.lit(1)).alias("__ins")))
-    r = report.join(fresh_first, "upload_id", "left").withColumn("__ins", F.coalesce("__ins", F.lit(0)))
-    return r.select("upload_id", "received", F.col("__ins").alias("inserted"),
-                    (F.col("inserted") + F.col("updated") - F.col("__ins")).alias("updated"), "rejected")
+def _write_rejected(rows: DataFrame, path: str) -> None:
+    rejected = L.normalize_uploads(rows).where(F.col("reject_reason").isNotNull())
+    write_table(rejected.select("upload_id", "position", "received_at", "transaction_id", "reject_reason"), path)
 
 
 def ingest_json_uploads(spark: SparkSession, bodies: str, output: str, quarantine: str) -> DataFrame:
@@ -298,7 +247,8 @@ def register_missing_skus(spark: SparkSession, uploads: str, master: str, output
 
 
 JOBS = {
-    "ingest-transactions": (ingest_transactions, ["uploads", "output", "quarantine"], ["ledger"]),
+    "ingest-transactions": (ingest_transactions, ["uploads", "output", "quarantine"], []),
+    "update-ledger": (update_ledger, ["uploads", "ledger", "quarantine"], []),
     "ingest-json-uploads": (ingest_json_uploads, ["bodies", "output", "quarantine"], []),
     "replay-edits": (replay_edits, ["tables", "output"], []),
     "report-profit": (report_profit, ["tables", "output"], []),

@@ -22,7 +22,7 @@ def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFra
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                sort_within: list[str] | None = None, mode: str = "overwrite") -> None:
+                sort_within: list[str] | None = None, only_these: bool = False) -> None:
     """Persist a result as Parquet.
 
     ``partition_by`` lays the table out for its common filters; ``sort_within``
@@ -30,14 +30,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     groups.  Rows are range-partitioned on the partition and sort columns
     together, so each task writes a few large files for a narrow key range and
     a hot partition value (one busy month) is still split across many tasks.
+    The whole table is replaced or, with ``only_these``, the partitions that
+    ``df`` has rows for.
     """
     out = df
     if partition_by:
         out = out.repartitionByRange(*partition_by, *(sort_within or []))
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    # An overwrite replaces the whole table, whatever the session says about partitions.
-    writer = out.write.mode(mode).option("partitionOverwriteMode", "static")
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if only_these else "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

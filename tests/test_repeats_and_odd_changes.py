@@ -22,8 +22,9 @@ def test_ingesting_twice_gives_the_same_ledger(spark, scratch_dir):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         jobs.ingest_transactions(spark, uploads, f"{folder}/a", f"{folder}/qa")
+        jobs.ingest_transactions(spark, uploads, f"{folder}/b", f"{folder}/qb")
         for _ in range(2):
-            jobs.ingest_transactions(spark, uploads, f"{folder}/b", f"{folder}/qb", ledger=f"{folder}/a")
+            jobs.update_ledger(spark, uploads, f"{folder}/b", f"{folder}/qb")
         first, second = (spark.read.parquet(f"{folder}/{n}") for n in "ab")
         assert first.count() == second.count() == second.select("transaction_id").distinct().count()
     finally:

@@ -83,10 +83,9 @@ def test_ingest_job_writes_month_partitions_and_prunes(spark, scratch_dir):
     assert "PartitionFilters" in plan and "month" in plan.split("PartitionFilters")[1][:300]
     assert "PushedFilters" in plan
     # Re-loading the same uploads on top of the written ledger inserts nothing new.
-    again = jobs.ingest_transactions(spark, f"{base}/ledger_rows.parquet", f"{run}/ledger2", f"{run}/q2",
-                                     ledger=f"{run}/ledger")
+    again = jobs.update_ledger(spark, f"{base}/ledger_rows.parquet", f"{run}/ledger", f"{run}/q2")
     assert again.agg(F.sum("inserted")).collect()[0][0] == 0
-    assert jobs.read_ledger(spark, f"{run}/ledger2").count() == totals[0]
+    assert jobs.read_ledger(spark, f"{run}/ledger").count() == totals[0]
 
 
 def test_plans_have_no_python_evaluation(spark):
@@ -164,8 +163,8 @@ def test_incremental_ingest_rewrites_only_affected_months(spark, scratch_dir):
     rows.where(F.col("received_at") < cut).write.parquet(f"{run}/first")
     rows.where(F.col("received_at") >= cut).write.parquet(f"{run}/second")
     jobs.ingest_transactions(spark, f"{run}/first", f"{run}/v1", f"{run}/q1")
-    report = jobs.ingest_transactions(spark, f"{run}/second", f"{run}/v2", f"{run}/q2", ledger=f"{run}/v1")
-    got = jobs.read_ledger(spark, f"{run}/v2").drop("month")
+    report = jobs.update_ledger(spark, f"{run}/second", f"{run}/v1", f"{run}/q2")
+    got = jobs.read_ledger(spark, f"{run}/v1").drop("month")
     want = L.build_ledger(rows)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
