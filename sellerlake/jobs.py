@@ -20,11 +20,13 @@ from sellerlake.operators import edits as ED
 from sellerlake.operators import expenses as E
 from sellerlake.operators import ledger as L
 from sellerlake.operators import listings as LI
+from sellerlake.operators import profit as PR
 from sellerlake.operators import rates as R
 from sellerlake.operators import shipping as SH
 from sellerlake.operators import skus as S
+from sellerlake.operators import upkeep as U
 from sellerlake.operators.common import cut_lineage
-from sellerlake.plans.profit import profit_by_marketplace_month
+from sellerlake.plans.profit import derive_category_expenses, profit_by_marketplace_month
 from sellerlake.schemas import LEDGER_COLUMNS, UPLOAD_ORDER, table_schema
 from sellerlake.session import build_session
 from sellerlake.sources import read_tables, table_path, write_table
@@ -136,6 +138,38 @@ def report_profit(spark: SparkSession, tables: str, output: str) -> DataFrame:
     return spark.read.parquet(output).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def store_category_expenses(spark: SparkSession, tables: str, output: str, now: str,
+                            expenses: str | None = None) -> DataFrame:
+    """Derive fee percentages from the ledger's orders and upsert them into the
+    category expense table; returns what became of each category."""
+    stored = (_read(spark, expenses, "category_expenses") if expenses
+              else spark.createDataFrame([], table_schema("category_expenses")))
+    nxt, outcomes = PR.store_fee_shares(stored, cut_lineage(derive_category_expenses(spark, tables)), now)
+    write_table(nxt, output)
+    return outcomes
+
+
+def delete_marketplaces(spark: SparkSession, ids: str, marketplaces: str, listings: str, defaults: str,
+                        templates: str, output: str) -> DataFrame:
+    """Delete the marketplaces whose ids are listed (Parquet with ``id``) with
+    their listings, category defaults and import templates; writes the four
+    tables under ``output`` and returns their counts."""
+    tables, report = U.delete_with_dependents(
+        "marketplaces", _read(spark, marketplaces, "marketplaces"), spark.read.parquet(ids),
+        {"listings": (_read(spark, listings, "listings"), "marketplace_id"),
+         "category_column_defaults": (spark.read.parquet(defaults), "marketplace_id"),
+         "import_templates": (spark.read.parquet(templates), "marketplace_id")})
+    for name, table in tables.items():
+        write_table(table, table_path(output, name))
+    return report
+
+
+def write_pages(spark: SparkSession, ledger: str, output: str) -> DataFrame:
+    """Write the ledger in the order of its pages, so that any page can be read alone; returns the index of pages."""
+    SG.write_pages(read_ledger(spark, ledger), output)
+    return L.page_index(spark.read.parquet(output))
+
+
 def retract_files(spark: SparkSession, ledger: str, file_names: list[str], output: str) -> DataFrame:
     """Write the ledger without the rows last written by ``file_names``; returns
     the number of rows removed."""
@@ -252,6 +286,9 @@ JOBS = {
     "ingest-json-uploads": (ingest_json_uploads, ["bodies", "output", "quarantine"], []),
     "replay-edits": (replay_edits, ["tables", "output"], []),
     "report-profit": (report_profit, ["tables", "output"], []),
+    "store-category-expenses": (store_category_expenses, ["tables", "output", "now"], ["expenses"]),
+    "delete-marketplaces": (delete_marketplaces, ["ids", "marketplaces", "listings", "defaults", "templates", "output"], []),
+    "write-pages": (write_pages, ["ledger", "output"], []),
     "retract-files": (retract_files, ["ledger", "file_names", "output"], []),
     "load-products": (load_products, ["batches", "products", "output", "now"], []),
     "load-listings": (load_listings, ["batches", "listings", "products", "marketplaces", "output", "now"], []),

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from sellerlake.functions.dates import is_invalid_time_text, local_day, parse_iso_instant
 from sellerlake.functions.text import camel_case, is_blank
-from sellerlake.operators.common import count_column, last_per_key, top_k_per_group
+from sellerlake.operators.common import count_column, last_per_key, top_k_per_group, with_position
 from sellerlake.schemas import LEDGER_COLUMNS, LEDGER_MONEY_COLUMNS, MONEY, UPLOAD_ORDER
 
+#: Rows that the API returns at a time.
+PAGE_ROWS = 50_000
 
 
 def rejection_reason(rows: DataFrame) -> Column:
@@ -192,7 +194,7 @@ def filter_transactions(ledger: DataFrame, start: str | None = None, end: str |
     return ledger.where(cond)
 
 
-def page_transactions(ledger: DataFrame, limit: int = 50000, offset: int = 0,
+def page_transactions(ledger: DataFrame, limit: int = PAGE_ROWS, offset: int = 0,
                       total: Column | None = None) -> DataFrame:
     """One page, newest local day first (undated rows first), then id; with the total.
 
@@ -210,6 +212,21 @@ def page_transactions(ledger: DataFrame, limit: int = 50000, offset: int = 0,
     return page.select("position", *[F.col(c).alias(API_NAMES[c]) for c in LEDGER_COLUMNS], total_count)
 
 
+def numbered_pages(ledger: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
+    """Every row with its ``position`` in the order of :func:`page_transactions` and its ``page``, both from 1."""
+    order = [F.col("date_only").desc_nulls_first(), F.col("transaction_id").asc()]
+    return with_position(ledger, order, dtype="bigint").withColumn("page", F.expr(f"(position - 1) div {page_rows} + 1"))
+
+
+def page_index(pages: DataFrame) -> DataFrame:
+    """Per page its number of rows and the day and id of its first and last row."""
+    ends = pages.groupBy("page").agg(
+        F.count(F.lit(1)).alias("rows"), *[pick(F.struct("date_only", "transaction_id"), "position").alias(name)
+                                           for name, pick in (("first", F.min_by), ("last", F.max_by))])
+    return ends.select("page", "rows", F.col("first.date_only").alias("first_day"), F.col("first.transaction_id").alias("first_id"),
+                       F.col("last.date_only").alias("last_day"), F.col("last.transaction_id").alias("last_id"))
+
+
 def ledger_size(rows: DataFrame) -> Column:
     """The number of rows the ledger built from ``rows`` has (its distinct
     accepted transaction ids), as a scalar column; it reads only the id and

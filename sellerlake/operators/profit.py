@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from sellerlake.functions.text import is_blank
 from sellerlake.operators.skus import PLATFORM, UNKNOWN_CATEGORY, platform_rows
+from sellerlake.operators.upkeep import merge_keyed
 
 AMOUNT = "decimal(28,4)"
 # An amount times a rate keeps all decimals in these types.
-SUM, RATE = "decimal(20,4)", "decimal(17,8)"
+SUM, RATE = "decimal(24,4)", "decimal(13,8)"
 #: Fulfillment types of expense reports and what the ledger calls them.
 FULFILLMENTS = {"FBA": "Marketplace", "FBM": "Seller"}
+#: Percentages of the category expense table.
+PERCENTS = ["selling_fee_percent", "fba_fee_percent", "refund_loss_percent", "vat_percent", "ads_percent",
+            "fba_cost_percent", "fbm_cost_percent", "shipping_cost_percent", "customs_duty_percent",
+            "warehouse_cost_percent"]
 
 
 def sku_facts(master: DataFrame, platform: str = PLATFORM) -> DataFrame:
@@ -132,6 +137,26 @@ def category_fee_shares(ledger: DataFrame, facts: DataFrame) -> DataFrame:
         "sample_size", "period_start", "period_end")
 
 
+def merge_category_expenses(stored: DataFrame, batch: DataFrame, now: str) -> tuple[DataFrame, DataFrame]:
+    """Upsert fee percentages by category, platform and marketplace code.
+
+    Omitted percentages are stored as NULL.  Returns the next table and one row
+    per key of the batch, with the percentages that were too large to store.
+    """
+    return merge_keyed(stored, batch, ["category", "platform", "marketplace_code"],
+                       replace=[*PERCENTS, "sample_size", "period_start", "period_end", "data_source"],
+                       defaults={"data_source": "manual"}, now=now)
+
+
+def store_fee_shares(stored: DataFrame, shares: DataFrame, now: str) -> tuple[DataFrame, DataFrame]:
+    """Upsert derived fee shares for the seller's platform; percentages that orders don't tell stay as they are."""
+    key = ["category", "platform", "marketplace_code"]
+    known = [c for c in PERCENTS if c in shares.columns]
+    others = stored.select(*key, *[c for c in PERCENTS if c not in known])
+    batch = shares.withColumns({"platform": F.lit(PLATFORM), "data_source": F.lit("ledger"), "seq": F.lit(1)})
+    return merge_category_expenses(stored, batch.join(others, key, "left"), now)
+
+
 def reconcile_expenses(expenses: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each imported expense period beside the ledger's own orders of those days.
 

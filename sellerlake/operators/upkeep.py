@@ -40,7 +40,8 @@ def merge_keyed(target: DataFrame, batch: DataFrame, key: Sequence[str], *, repl
     ``created_at = updated_at = now`` where the table has those columns.
     A value that the column's type cannot hold counts as NULL.
     Returns the next table and one row per touched key with ``outcome``
-    ('inserted' or 'updated').  Rows with a NULL key part are not merged.
+    ('inserted' or 'updated') and ``unfit``, the columns whose values in the
+    key's last batch row did not fit.  Rows with a NULL key part are not merged.
     """
     defaults = dict(defaults or {})
     types = dict(target.dtypes)
@@ -48,17 +49,21 @@ def merge_keyed(target: DataFrame, batch: DataFrame, key: Sequence[str], *, repl
     b = batch
     for c in key:
         b = b.where(F.col(c).isNotNull())
+    unfit = [F.when(F.col(c).isNotNull() & F.col(c).try_cast(types[c]).isNull(), F.lit(c)) for c in named]
     b = b.select(F.lit(1).alias("__src"), F.col(seq).alias("__seq"), *key,
+                 F.array_compact(F.array(*unfit)).cast("array<string>").alias("__unfit"),
                  *[(F.coalesce(F.col(c), _lit_typed(defaults[c], types[c])) if c in defaults else F.col(c))
                    .try_cast(types[c]).alias(c) for c in named])
     seq_type = dict(batch.dtypes)[seq]
     others = [c for c in target.columns if c not in set(key) | set(named)]
-    stored = target.select(F.lit(0).alias("__src"), F.lit(None).cast(seq_type).alias("__seq"), *key, *named,
+    stored = target.select(F.lit(0).alias("__src"), F.lit(None).cast(seq_type).alias("__seq"), *key,
+                           F.array().cast("array<string>").alias("__unfit"), *named,
                            F.struct(*others).alias("__rest") if others else F.lit(None).alias("__rest"))
     b = b.withColumn("__rest", F.lit(None).cast(stored.schema["__rest"].dataType))
     order = F.struct("__src", "__seq")
     folded = stored.unionByName(b).groupBy(*key).agg(
         F.min("__src").alias("__first_src"), F.max("__src").alias("__last_src"),
+        replace_value("__unfit", order).alias("__unfit"),
         *[replace_value(c, order).alias(c) for c in replace],
         *[patch_value(c, order).alias(c) for c in patch],
         *[first_value(c, order).alias(c) for c in insert_only],
@@ -79,14 +84,15 @@ def merge_keyed(target: DataFrame, batch: DataFrame, key: Sequence[str], *, repl
             cols.append(F.when(touched, ts).otherwise(F.col("__rest.updated_at")).alias(c))
         else:
             cols.append(F.col(f"__rest.{c}").alias(c))
-    out = folded.select(*cols, F.when(new, F.lit("inserted")).when(touched, F.lit("updated")).alias("__outcome"))
-    outcome = out.where(F.col("__outcome").isNotNull()).select(*key, F.col("__outcome").alias("outcome"))
+    out = folded.select(*cols, "__unfit", F.when(new, F.lit("inserted")).when(touched, F.lit("updated")).alias("__outcome"))
+    outcome = out.where(F.col("__outcome").isNotNull()).select(
+        *key, F.col("__outcome").alias("outcome"), F.col("__unfit").alias("unfit"))
     # NULL-key rows never conflict; they stay as stored.
     null_key = F.lit(False)
     for c in key:
         null_key = null_key | F.col(c).isNull()
     kept = target.where(null_key)
-    return out.where(~null_key).drop("__outcome").unionByName(kept), outcome
+    return out.where(~null_key).drop("__outcome", "__unfit").unionByName(kept), outcome
 
 
 def update_rows(target: DataFrame, changes: DataFrame, *, patch: Sequence[str] = (),
@@ -288,12 +294,13 @@ def split_valid(df: DataFrame, required: Sequence[str]) -> tuple[DataFrame, Data
 
 def merge_report(outcomes: DataFrame, rejected: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Inserted, updated, skipped, rejected and total counts of a load, from the
-    ``outcome`` column a merge emits (and the rows it rejected)."""
-    counts = outcomes.groupBy(*by).agg(
-        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("inserted", "updated", "skipped")])
-    n_rejected = (rejected.select(F.count(F.lit(1))).scalar() if rejected is not None else F.lit(0)).cast("bigint")
-    return counts.select(*by, "inserted", "updated", "skipped", n_rejected.alias("rejected"),
-                         (F.col("inserted") + F.col("updated") + F.col("skipped") + n_rejected).alias("total"))
+    ``outcome`` column a merge emits (and the rows it rejected), per group of ``by``."""
+    rows = outcomes.select(*by, "outcome")
+    if rejected is not None:
+        rows = rows.unionByName(rejected.select(*by, F.lit("rejected").alias("outcome")))
+    return rows.groupBy(*by).agg(
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("inserted", "updated", "skipped", "rejected")],
+        F.count("outcome").alias("total"))
 
 
 def delete_rows(target: DataFrame, keys: DataFrame, on: Sequence[str],

@@ -53,6 +53,11 @@ def ledger_page(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.page_transactions(L.build_ledger(rows), limit=50000, offset=0, total=L.ledger_size(rows))
 
 
+def ledger_page_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each page of the ledger starts and ends."""
+    return L.page_index(L.numbered_pages(ledger(spark, base_dir, ["date_only"])))
+
+
 def ledger_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.corrections(_rows(spark, base_dir))
 

@@ -164,6 +164,14 @@ SELECT * FROM (
     marketplace_code AS marketplaceCode, count(*) OVER () AS total_count
   FROM ledger) WHERE position <= 50000"""
 
+LEDGER_PAGE_INDEX = LEDGER_CTE + """, ranked AS (
+  SELECT date_only, transaction_id,
+    row_number() OVER (ORDER BY date_only DESC NULLS FIRST, transaction_id ASC) - 1 AS place FROM ledger)
+SELECT place // 50000 + 1 AS page, count(*) AS rows,
+  min_by({'d': date_only}, place).d AS first_day, min_by(transaction_id, place) AS first_id,
+  max_by({'d': date_only}, place).d AS last_day, max_by(transaction_id, place) AS last_id
+FROM ranked GROUP BY page"""
+
 APPROX_DISTINCT_ORDERS_EXACT = LEDGER_CTE + """
 SELECT marketplace_code, date_trunc('month', date_only) AS month, count(*) AS rows,
   count(DISTINCT CASE WHEN order_id <> '' THEN order_id END) AS orders

@@ -7,6 +7,14 @@ drifts in type fails loudly at the scan instead of deep inside a job.
 from __future__ import annotations
 
 TABLE_DDL = {
+    # Fee percentages by which prices are worked out, per category.
+    "category_expenses": (
+        "id string, category string, platform string, marketplace_code string, selling_fee_percent decimal(6,4), "
+        "fba_fee_percent decimal(6,4), refund_loss_percent decimal(6,4), vat_percent decimal(6,4), "
+        "ads_percent decimal(6,4), fba_cost_percent decimal(6,4), fbm_cost_percent decimal(6,4), "
+        "shipping_cost_percent decimal(6,4), customs_duty_percent decimal(6,4), warehouse_cost_percent decimal(6,4), "
+        "sample_size int, period_start date, period_end date, data_source string, created_at timestamp_ntz, "
+        "updated_at timestamp_ntz"),
     # Raw transaction uploads: one row per element of an upload's array.
     "ledger_rows": (
         "upload_id bigint, position int, received_at timestamp_ntz, transaction_id string, "
