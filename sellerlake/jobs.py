@@ -306,7 +306,7 @@ JOBS = {
 STREAMS = {
     "stream-transactions": (SL.start_transaction_stream, ["quarantine", "compact_every"]),
     "stream-ledger-stats": (SL.start_ledger_stats_stream, ["compact_every"]),
-    "stream-products": (SC.start_product_stream, []),
+    "stream-products": (SC.start_product_stream, ["compact_every"]),
     "stream-listings": (SC.start_listing_stream, ["products", "marketplaces", "compact_every"]),
     "stream-expenses": (SM.start_expense_stream, ["compact_every"]),
     "stream-rates": (SM.start_rate_stream, []),

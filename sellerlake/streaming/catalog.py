@@ -21,23 +21,31 @@ from sellerlake.streaming.common import batch_folder, compact_log, file_stream,
 LISTING_LOG_SCHEMA = TABLE_DDL["listing_rows"] + ", reason string, valid boolean"
 
 
+def _name_winners(rows: DataFrame) -> DataFrame:
+    return C.dedupe_batches(rows).drop("name_key")
+
+
 def start_product_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                          file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
-    """Log each micro-batch's winners per (load batch, name key)."""
+                         available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
+    """Log each micro-batch's winners per (load batch, name key).
+
+    With ``compact_every`` = k, every k-th micro-batch folds these winners into
+    a base version.  They stay apart per load batch, because the rest of a load
+    batch may still arrive and bring a later row of the same name.
+    """
     def process(df: DataFrame, batch_id: int) -> None:
-        C.dedupe_batches(df).drop("name_key").write.mode("overwrite").parquet(
-            batch_folder(f"{output}/log", batch_id))
+        _name_winners(df).write.mode("overwrite").parquet(batch_folder(f"{output}/log", batch_id))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_log(spark, output, TABLE_DDL["product_rows"], batch_id, _name_winners)
     stream = file_stream(spark, source, "product_rows", file_glob, max_files_per_trigger)
     return start(stream, process, checkpoint, available_now=available_now)
 
 
 def current_products(spark: SparkSession, output: str, products: DataFrame, now: str) -> DataFrame:
     """The catalogue after applying every logged load batch to ``products``."""
-    log = read_log(spark, f"{output}/log", TABLE_DDL["product_rows"])
-    if log is None:
-        return products
-    return C.merge_products(products, C.dedupe_batches(log), now)
+    rows = log_since_base(spark, output, TABLE_DDL["product_rows"])
+    return products if rows is None else C.merge_products(products, C.dedupe_batches(rows), now)
 
 
 def _valid_winners(rows: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sellerlake import jobs
+from sellerlake.operators import catalog as C
 from sellerlake.operators import ledger as L
 from sellerlake.sources import read_table
+from sellerlake.streaming import catalog as SC
 from sellerlake.streaming import ledger as SL
 from sellerlake.streaming import money as SM
 from tests.conftest import data_dir
@@ -257,3 +259,17 @@ def test_batch_jobs_write_their_tables(spark, scratch_dir):
     assert spark.read.parquet(f"{run}/cards/map").count() == 1
     added = jobs.register_missing_skus(spark, t("ledger_rows"), t("sku_master"), f"{run}/master2", now).collect()[0]
     assert spark.read.parquet(f"{run}/master2").count() == read_table(spark, base, "sku_master").count() + added["added"]
+
+
+def test_product_stream_compacts_and_stays_order_independent(spark, scratch_dir):
+    base = data_dir("odd")
+    run = os.path.join(scratch_dir, f"products-{uuid.uuid4().hex}")
+    rows, products = read_table(spark, base, "product_rows"), read_table(spark, base, "products")
+    # Load batches are torn apart, and later rows arrive first.
+    for part in (2, 0, 3, 1):
+        rows.where(F.pmod(F.xxhash64("position"), F.lit(4)) == part).coalesce(1).write.mode("append").parquet(f"{run}/in")
+        SC.start_product_stream(spark, f"{run}/in", f"{run}/out", f"{run}/ck", compact_every=2).awaitTermination()
+    assert len(os.listdir(f"{run}/out/base")) == 2
+    got = SC.current_products(spark, f"{run}/out", products, "2026-07-01T00:00:00")
+    want = C.merge_products(products, C.dedupe_batches(rows), "2026-07-01T00:00:00")
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
