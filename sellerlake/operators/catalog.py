@@ -258,6 +258,41 @@ def trimmed_terms(values: DataFrame, column: str) -> DataFrame:
             .where(~is_blank(F.col("term"))).distinct())
 
 
+#: Values that a kept product takes from its duplicates where it has none.
+SHARED_PRODUCT_FIELDS = ["category", "base_cost", "size", "weight", "width", "height", "length", "cost_profile_id",
+                         "product_sku"]
+
+
+def merge_duplicates(products: DataFrame, now: str) -> tuple[DataFrame, DataFrame]:
+    """Merge products whose names differ only in case or outer white space.
+
+    The oldest one stays (NULL times last, then by name and id) and takes each
+    missing value from the next one that has it.  Blank names match nothing.
+    Returns the next products, with ``merged`` counting those merged into each,
+    and the merged products' ``id`` with the ``kept_id`` they went into.
+    """
+    key = name_key(F.col("name"))
+    keyed = products.withColumn("__key", F.when(is_blank(key), F.concat(F.lit("id:"), "id")).otherwise(
+        F.concat(F.lit("name:"), key)))
+    order = F.struct(F.col("created_at").isNull(), "created_at", "name", "id")
+    own = [c for c in PRODUCT_COLUMNS if c not in SHARED_PRODUCT_FIELDS]
+    folded = keyed.groupBy("__key").agg(
+        F.min_by(F.struct(*own), order).alias("__first"), (F.count(F.lit(1)) - 1).alias("merged"),
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in SHARED_PRODUCT_FIELDS])
+    changed = F.when(F.col("merged") > 0, F.lit(now).cast("timestamp_ntz")).otherwise(F.col("__first.updated_at"))
+    value = lambda c: F.col(c) if c in SHARED_PRODUCT_FIELDS else F.col("__first")[c]
+    merged = folded.select(*[(changed if c == "updated_at" else value(c)).alias(c) for c in PRODUCT_COLUMNS], "merged")
+    kept = folded.where("merged > 0").select("__key", F.col("__first.id").alias("kept_id"))
+    return merged, keyed.select("__key", "id").join(kept, "__key").where("id <> kept_id").select("id", "kept_id")
+
+
+def point_to_kept(table: DataFrame, merges: DataFrame) -> DataFrame:
+    """``table`` with the ``product_id`` of merged products replaced by that of the kept ones."""
+    moved = merges.select(F.col("id").alias("product_id"), "kept_id")
+    return table.join(moved, "product_id", "left").withColumn(
+        "product_id", F.coalesce("kept_id", "product_id")).select(*table.columns)
+
+
 def delete_products(products: DataFrame, doomed: DataFrame, listings: DataFrame,
                     profiles: DataFrame, others: Sequence[tuple[str, DataFrame]] = ()):
     """Delete products and apply the foreign keys: listings cascade, profiles set NULL.

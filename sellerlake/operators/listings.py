@@ -98,6 +98,70 @@ def unmatched(listings: DataFrame, marketplaces: DataFrame) -> DataFrame:
     return with_position(u, [F.col("created_at").desc_nulls_first(), F.col("id").asc()])
 
 
+def products_named(rows: DataFrame, value: str) -> DataFrame:
+    """Per non-blank ``value``: how many distinct ``product_id`` its rows have, and the smallest."""
+    return rows.where(~is_blank(F.col(value)) & F.col("product_id").isNotNull()).groupBy(value).agg(
+        F.count_distinct("product_id").alias("candidates"), F.min("product_id").alias("product_id"))
+
+
+def first_evidence(rows: DataFrame, evidence: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """Add the first kind of ``evidence`` that names a product: ``evidence``, ``candidates``, ``product_id``.
+
+    ``evidence`` maps each kind to the column it is looked up by and a table
+    from :func:`products_named`.  The product is set only if it is the only candidate.
+    """
+    found, kinds = rows.drop("product_id"), []
+    for kind, (column, named) in evidence.items():
+        value = named.columns[0]
+        found = found.join(named.select(F.col(value).alias(column), F.struct(
+            F.lit(kind).alias("kind"), "candidates", "product_id").alias(f"__{kind}")), column, "left")
+        kinds.append(f"__{kind}")
+    best = F.coalesce(*kinds)
+    return found.withColumn("__best", best).select(
+        *[c for c in rows.columns if c != "product_id"], F.col("__best.kind").alias("evidence"),
+        F.coalesce("__best.candidates", F.lit(0)).cast("bigint").alias("candidates"),
+        F.when(F.col("__best.candidates") == 1, F.col("__best.product_id")).alias("product_id"))
+
+
+def find_products(listings: DataFrame, products: DataFrame, master: DataFrame) -> DataFrame:
+    """For each listing without a product, the product that its SKU, else its
+    ASIN, else its SKU master entry points to.
+
+    A product has one internal SKU, so candidates are counted per internal SKU
+    first and added up; no pairs of SKUs and products are built.
+    """
+    linked = listings.where(F.col("product_id").isNotNull()).join(
+        products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+    internal = products_named(products.select("product_sku", F.col("id").alias("product_id")), "product_sku")
+    entries = master.select("sku", F.col("internal_sku").alias("product_sku")).where(~is_blank(F.col("sku"))).distinct()
+    by_entry = entries.join(internal, "product_sku").groupBy("sku").agg(
+        F.sum("candidates").alias("candidates"), F.min("product_id").alias("product_id"))
+    unlinked = listings.where(F.col("product_id").isNull()).select("id", "sku", "asin")
+    return first_evidence(unlinked, {
+        "sku": ("sku", products_named(linked, "sku")), "asin": ("asin", products_named(linked, "asin")),
+        "internal_sku": ("sku", by_entry)}).select("id", "evidence", "candidates", "product_id")
+
+
+def set_products(listings: DataFrame, links: DataFrame, now: str) -> tuple[DataFrame, DataFrame]:
+    """Set the products that ``links`` found (``id``, ``product_id``).
+
+    A link that would repeat the key of another listing is left out; of new
+    links with one key, the smallest id gets it.  A key with a NULL part
+    repeats nothing.  Returns the next listings and the links left out.
+    """
+    new = listings.drop("product_id").join(links.where(F.col("product_id").isNotNull()).select("id", "product_id"), "id")
+    new = new.select("id", *LISTING_KEY)
+    whole = ~F.greatest(*[F.col(c).isNull() for c in LISTING_KEY])
+    taken = listings.select(*LISTING_KEY).where(whole).distinct()
+    first = new.where(whole).groupBy(*LISTING_KEY).agg(F.min("id").alias("id")).join(taken, LISTING_KEY, "left_anti")
+    kept = first.select("id", "product_id").unionByName(new.where(~whole).select("id", "product_id"))
+    joined = listings.join(kept.withColumnRenamed("product_id", "__link"), "id", "left")
+    changed = {"product_id": F.coalesce("product_id", "__link"),
+               "updated_at": F.when(F.col("__link").isNotNull(), F.lit(now).cast("timestamp_ntz")).otherwise(F.col("updated_at"))}
+    return (joined.select(*[changed.get(c, F.col(c)).alias(c) for c in LISTING_COLUMNS]),
+            new.join(kept.select("id"), "id", "left_anti"))
+
+
 def listing_stats(listings: DataFrame, marketplaces: DataFrame) -> DataFrame:
     """Totals and listings per marketplace short name ('Unknown' when unlinked)."""
     m = marketplaces.select(F.col("id").alias("__mid"), F.col("short_name").alias("__label"))

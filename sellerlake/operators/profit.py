@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerlake.functions.text import is_blank
+from sellerlake.operators.rates import with_rate_in_force
 from sellerlake.operators.skus import PLATFORM, UNKNOWN_CATEGORY, platform_rows
 from sellerlake.operators.upkeep import merge_keyed
 
@@ -18,6 +19,8 @@ AMOUNT = "decimal(28,4)"
 SUM, RATE = "decimal(24,4)", "decimal(13,8)"
 #: Fulfillment types of expense reports and what the ledger calls them.
 FULFILLMENTS = {"FBA": "Marketplace", "FBM": "Seller"}
+#: Margin that recommended prices reach, in percent.
+TARGET_MARGIN = 30.0
 #: Percentages of the category expense table.
 PERCENTS = ["selling_fee_percent", "fba_fee_percent", "refund_loss_percent", "vat_percent", "ads_percent",
             "fba_cost_percent", "fbm_cost_percent", "shipping_cost_percent", "customs_duty_percent",
@@ -36,6 +39,17 @@ def code_rates(configs: DataFrame, rates: DataFrame) -> DataFrame:
         rates, "currency_code").select("marketplace_code", F.col("rate_to_usd").cast(RATE).alias("rate"))
 
 
+def ledger_in_dollars(ledger: DataFrame, configs: DataFrame, inverted: DataFrame) -> DataFrame:
+    """Sales and total of every transaction in US dollars, at the rate in force when it happened."""
+    currencies = configs.select("marketplace_code", "currency")
+    rows = ledger.select("transaction_id", "marketplace_code", "transaction_date", "product_sales", "total").join(
+        currencies, "marketplace_code", "left")
+    dollars = lambda amount: (F.col(amount) * F.col("rate_to_usd")).cast(AMOUNT).alias(f"{amount}_usd")
+    return with_rate_in_force(rows, inverted).select(
+        "transaction_id", "marketplace_code", "transaction_date", "currency", "rate_to_usd", "quoted_at",
+        dollars("product_sales"), dollars("total"))
+
+
 def with_facts(rows: DataFrame, facts: DataFrame, *names: str) -> DataFrame:
     """Add columns of ``facts`` to rows with a SKU and marketplace code."""
     key = ["sku", "marketplace_code"]
@@ -137,6 +151,35 @@ def category_fee_shares(ledger: DataFrame, facts: DataFrame) -> DataFrame:
         "sample_size", "period_start", "period_end")
 
 
+def recommend_prices(listings: DataFrame, products: DataFrame, shares: DataFrame, configs: DataFrame,
+                     rates: DataFrame, target_percent: float = TARGET_MARGIN) -> DataFrame:
+    """Each listing's margin at its price, and the price that earns ``target_percent``.
+
+    ``products`` have their effective cost in US dollars, ``shares`` the fee
+    percentages per category and marketplace code.  A merchant-shipped listing
+    pays no fulfilment fee.  What can't be worked out is NULL.
+    """
+    costs = products.select(F.col("id").alias("product_id"), "category", F.col("base_cost").alias("unit_cost"))
+    percent = lambda c: F.coalesce(F.col(c), F.lit(0.0))
+    fees = shares.select("category", F.col("marketplace_code").alias("country_code"),
+                         (percent("selling_fee_percent") + percent("vat_percent")).alias("always"),
+                         percent("fba_fee_percent").alias("fulfilment"))
+    money = configs.select(F.col("marketplace_code").alias("country_code"), "currency").join(
+        rates.select(F.col("currency_code").alias("currency"), F.col("rate_to_usd").cast("double").alias("rate")),
+        "currency", "left").withColumn("rate", F.when(F.col("rate") > 0, F.col("rate")))
+    own_shipping = F.col("fulfillment_type").eqNullSafe("FBM")
+    fee = F.col("always") + F.when(own_shipping, F.lit(0.0)).otherwise(F.col("fulfilment"))
+    priced = (listings.select("id", "product_id", "country_code", "fulfillment_type", "listing_price")
+              .join(costs, "product_id", "left").join(fees, ["category", "country_code"], "left")
+              .join(money, "country_code", "left").withColumn("fee_percent", fee))
+    cost, price = F.col("unit_cost").cast("double"), F.col("listing_price").cast("double")
+    kept = 100 - (F.col("fee_percent") + target_percent)
+    return priced.select(
+        "id", "unit_cost", "fee_percent", "currency",
+        F.when(price > 0, 100 - F.col("fee_percent") - 100 * cost / (price * F.col("rate"))).alias("margin_percent"),
+        F.when(kept > 0, cost / F.col("rate") / (kept / 100)).alias("target_price"))
+
+
 def merge_category_expenses(stored: DataFrame, batch: DataFrame, now: str) -> tuple[DataFrame, DataFrame]:
     """Upsert fee percentages by category, platform and marketplace code.
 

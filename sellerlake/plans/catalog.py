@@ -57,3 +57,9 @@ def search_products(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = read_table(spark, base_dir, "ledger_rows").where(F.col("type") == "Order")
     terms = C.trimmed_terms(rows, "description")
     return C.search_products(terms, read_table(spark, base_dir, "products"), k=20)
+
+
+def merge_duplicate_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The loaded catalogue with products merged whose names differ only in case or outer white space."""
+    merged, _ = C.merge_duplicates(load_product_batches(spark, base_dir), LOAD_NOW)
+    return merged.select("name", "merged", *C.SHARED_PRODUCT_FIELDS)

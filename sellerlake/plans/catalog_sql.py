@@ -99,3 +99,14 @@ MATCH_PRODUCTS = "WITH x AS (SELECT 1)" + (
 SEARCH_PRODUCTS = "WITH x AS (SELECT 1)" + (
     _MATCH.replace("{TERMEXPR}", _TRIM.replace("COL", "description")).replace("{SRC}", "ledger_rows")
     .replace("{FILTER}", "type = 'Order'").replace("{ORDERING}", 'name COLLATE "binary", id').replace("{K}", "20"))
+
+MERGE_DUPLICATE_PRODUCTS = f"""
+WITH catalogue AS ({LOAD_PRODUCT_BATCHES}),
+keyed AS (
+  SELECT *, lower({_TRIM.replace("COL", "name")}) AS name_key,
+    (coalesce(created_at, TIMESTAMP '9999-12-31 00:00:00'), name) AS place FROM catalogue)
+SELECT arg_min(name, place) AS name, count(*) - 1 AS merged, arg_min(category, place) AS category,
+  arg_min(base_cost, place) AS base_cost, arg_min(size, place) AS size, arg_min(weight, place) AS weight,
+  arg_min(width, place) AS width, arg_min(height, place) AS height, arg_min(length, place) AS length,
+  arg_min(cost_profile_id, place) AS cost_profile_id, arg_min(product_sku, place) AS product_sku
+FROM keyed GROUP BY name_key, CASE WHEN name_key = '' THEN name END"""

@@ -42,6 +42,11 @@ def unmatched_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return LI.unmatched(_t(spark, base_dir, "listings"), _t(spark, base_dir, "marketplaces"))
 
 
+def link_unmatched_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product that each listing without one belongs to, where the evidence names just one."""
+    return LI.find_products(_t(spark, base_dir, "listings"), _t(spark, base_dir, "products"), _t(spark, base_dir, "sku_master"))
+
+
 def listing_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return LI.listing_stats(_t(spark, base_dir, "listings"), _t(spark, base_dir, "marketplaces"))
 

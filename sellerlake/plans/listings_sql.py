@@ -130,3 +130,17 @@ reach(x, y) AS (
 g AS (SELECT x AS product_id, min(y) AS group_id FROM reach GROUP BY x),
 s AS (SELECT group_id, count(*) AS group_size FROM g GROUP BY group_id)
 SELECT product_id, group_id, group_size FROM g JOIN s USING (group_id) WHERE group_size >= 2"""
+
+LINK_UNMATCHED_LISTINGS = """
+WITH named AS (
+  SELECT l.id, 1 AS place, 'sku' AS evidence, p.id AS product_id FROM listings l
+  JOIN listings o ON o.sku = l.sku JOIN products p ON p.id = o.product_id WHERE l.product_id IS NULL AND l.sku <> ''
+  UNION ALL SELECT l.id, 2, 'asin', p.id FROM listings l
+  JOIN listings o ON o.asin = l.asin JOIN products p ON p.id = o.product_id WHERE l.product_id IS NULL AND l.asin <> ''
+  UNION ALL SELECT l.id, 3, 'internal_sku', p.id FROM listings l JOIN sku_master m ON m.sku = l.sku
+  JOIN products p ON p.product_sku = m.internal_sku WHERE l.product_id IS NULL AND l.sku <> '' AND m.internal_sku <> ''),
+best AS (
+  SELECT id, evidence, count(DISTINCT product_id) AS candidates, min(product_id) AS product_id
+  FROM named GROUP BY id, place, evidence QUALIFY row_number() OVER (PARTITION BY id ORDER BY place) = 1)
+SELECT l.id, evidence, coalesce(candidates, 0) AS candidates, CASE WHEN candidates = 1 THEN b.product_id END AS product_id
+FROM listings l LEFT JOIN best b USING (id) WHERE l.product_id IS NULL"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sellerlake.operators import profit as P
 from sellerlake.plans.ledger import ledger
-from sellerlake.plans.money import import_expense_reports, refresh_exchange_rates
+from sellerlake.plans.catalog import effective_products
+from sellerlake.plans.money import import_expense_reports, invert_fx_quotes, refresh_exchange_rates
 from sellerlake.plans.shipping import build_rate_cards
 from sellerlake.sources import read_table
 
@@ -49,6 +50,19 @@ def derive_category_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.category_fee_shares(ledger(spark, base_dir, columns), _facts(spark, base_dir))
 
 
+def ledger_in_usd(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every transaction in US dollars, at the exchange rate in force when it happened."""
+    columns = ["marketplace_code", "transaction_date", "product_sales", "total"]
+    return P.ledger_in_dollars(ledger(spark, base_dir, columns), _configs(spark, base_dir), invert_fx_quotes(spark, base_dir))
+
+
+def recommend_listing_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each listing's margin at today's price, and the price that reaches the target margin."""
+    return P.recommend_prices(read_table(spark, base_dir, "listings"), effective_products(spark, base_dir),
+                              derive_category_expenses(spark, base_dir), _configs(spark, base_dir),
+                              refresh_exchange_rates(spark, base_dir))
+
+
 def reconcile_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Imported expense periods against the ledger's own orders."""
     columns = ["type", "marketplace_code", "date_only", "fulfillment", "product_sales", "selling_fees"]

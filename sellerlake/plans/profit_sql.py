@@ -1,7 +1,8 @@
 """DuckDB SQL that restates the profit, shipping price and fee queries."""
 
+from sellerlake.plans.catalog_sql import EFFECTIVE_PRODUCTS
 from sellerlake.plans.ledger_sql import INGEST_TRANSACTION_UPLOADS
-from sellerlake.plans.money_sql import IMPORT_EXPENSE_REPORTS, REFRESH_EXCHANGE_RATES
+from sellerlake.plans.money_sql import IMPORT_EXPENSE_REPORTS, INVERT_FX_QUOTES, REFRESH_EXCHANGE_RATES
 from sellerlake.plans.shipping_sql import BUILD_RATE_CARDS
 
 FACTS_CTE = f"""
@@ -89,3 +90,33 @@ FROM expenses e LEFT JOIN ledger l ON l.type = 'Order' AND l.marketplace_code =
   AND l.date_only BETWEEN e.period_start AND e.period_end
   AND l.fulfillment = CASE e.fulfillment_type WHEN 'FBA' THEN 'Marketplace' WHEN 'FBM' THEN 'Seller' END
 GROUP BY e.marketplace_code, e.fulfillment_type, e.period_start, e.period_end, e.total_revenue, e.total_orders"""
+
+
+LEDGER_IN_USD = f"""
+WITH ledger AS ({INGEST_TRANSACTION_UPLOADS}), quotes AS ({INVERT_FX_QUOTES}),
+found AS (
+  SELECT l.*, c.currency, q.fetched_at AS quoted_at,
+    CASE WHEN c.currency = 'USD' THEN CAST(1 AS DECIMAL(18,8)) ELSE q.rate_to_usd END AS rate_to_usd
+  FROM ledger l LEFT JOIN marketplace_profit_configs c ON c.marketplace_code = l.marketplace_code
+  LEFT JOIN quotes q ON q.currency_code = c.currency AND c.currency <> 'USD' AND q.fetched_at <= l.transaction_date
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY q.fetched_at DESC, q.snapshot_id DESC) = 1)
+SELECT transaction_id, marketplace_code, transaction_date, currency, rate_to_usd, quoted_at,
+  CAST(CAST(product_sales AS DECIMAL(19,4)) * CAST(rate_to_usd AS DECIMAL(19,8)) AS DECIMAL(28,4)) AS product_sales_usd,
+  CAST(CAST(total AS DECIMAL(19,4)) * CAST(rate_to_usd AS DECIMAL(19,8)) AS DECIMAL(28,4)) AS total_usd
+FROM found"""
+
+RECOMMEND_LISTING_PRICES = f"""
+WITH shares AS ({DERIVE_CATEGORY_EXPENSES}), costs AS ({EFFECTIVE_PRODUCTS}), dollars AS ({REFRESH_EXCHANGE_RATES}),
+found AS (
+  SELECT l.id, p.base_cost AS unit_cost, c.currency, CAST(l.listing_price AS DOUBLE) AS price,
+    CASE WHEN d.rate_to_usd > 0 THEN CAST(d.rate_to_usd AS DOUBLE) END AS rate,
+    CASE WHEN s.category IS NOT NULL THEN coalesce(selling_fee_percent, 0) + coalesce(vat_percent, 0)
+      + CASE WHEN fulfillment_type IS DISTINCT FROM 'FBM' THEN coalesce(fba_fee_percent, 0) ELSE 0 END END AS fee_percent
+  FROM listings l LEFT JOIN costs p ON p.id = l.product_id
+  LEFT JOIN shares s ON s.category = p.category AND s.marketplace_code = l.country_code
+  LEFT JOIN marketplace_profit_configs c ON c.marketplace_code = l.country_code
+  LEFT JOIN dollars d ON d.currency_code = c.currency)
+SELECT id, unit_cost, fee_percent, currency,
+  CASE WHEN price > 0 THEN 100 - fee_percent - 100 * CAST(unit_cost AS DOUBLE) / (price * rate) END AS margin_percent,
+  CASE WHEN fee_percent + 30 < 100 THEN CAST(unit_cost AS DOUBLE) / rate / (1 - (fee_percent + 30) / 100) END AS target_price
+FROM found"""
