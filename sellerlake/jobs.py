@@ -19,6 +19,7 @@ from sellerlake.operators import catalog as C
 from sellerlake.operators import edits as ED
 from sellerlake.operators import expenses as E
 from sellerlake.operators import ledger as L
+from sellerlake.operators import listing_exports as LE
 from sellerlake.operators import listings as LI
 from sellerlake.operators import profit as PR
 from sellerlake.operators import rates as R
@@ -26,7 +27,8 @@ from sellerlake.operators import shipping as SH
 from sellerlake.operators import skus as S
 from sellerlake.operators import upkeep as U
 from sellerlake.operators.common import cut_lineage
-from sellerlake.plans.profit import derive_category_expenses, profit_by_marketplace_month
+from sellerlake.operators.quality import constraint_violations
+from sellerlake.plans import profit as PP
 from sellerlake.schemas import LEDGER_COLUMNS, UPLOAD_ORDER, table_schema
 from sellerlake.session import build_session
 from sellerlake.sources import read_tables, table_path, write_table
@@ -134,17 +136,80 @@ def replay_edits(spark: SparkSession, tables: str, output: str) -> DataFrame:
 
 def report_profit(spark: SparkSession, tables: str, output: str) -> DataFrame:
     """Write profit per marketplace code and month from the tables in a folder; returns the rows written."""
-    write_table(profit_by_marketplace_month(spark, tables), output)
+    write_table(PP.profit_by_marketplace_month(spark, tables), output)
     return spark.read.parquet(output).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def convert_ledger(spark: SparkSession, tables: str, output: str) -> DataFrame:
+    """Write every transaction in US dollars; returns the rows written and those without a rate, per currency."""
+    write_table(PP.ledger_in_usd(spark, tables), output)
+    return spark.read.parquet(output).groupBy("currency").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("rate_to_usd").isNull()).alias("without_rate"))
+
+
+def recommend_prices(spark: SparkSession, tables: str, output: str) -> DataFrame:
+    """Write the price list with margins and target prices; returns the listings written and those with a target price."""
+    write_table(PP.recommend_listing_prices(spark, tables), output)
+    return spark.read.parquet(output).agg(F.count(F.lit(1)).alias("listings"), F.count("target_price").alias("priced"))
+
+
+def merge_duplicate_products(spark: SparkSession, products: str, listings: str, profiles: str, output: str,
+                             now: str) -> DataFrame:
+    """Merge products whose names differ only in case or outer white space.
+
+    Writes the next ``products``, ``listings`` and ``cost_profiles`` under
+    ``output``, where each merged product went (``merged_products``), and the
+    listings whose key now repeats another's (``repeated_listings``): they are
+    kept for a person to settle.  Returns the number of rows of each.
+    """
+    merged, merges = C.merge_duplicates(_read(spark, products, "products"), now)
+    write_table(merges, table_path(output, "merged_products"))
+    merges = spark.read.parquet(table_path(output, "merged_products"))
+    moved = C.point_to_kept(_read(spark, listings, "listings"), merges)
+    tables = {"products": merged.drop("merged"), "listings": moved,
+              "cost_profiles": C.point_to_kept(_read(spark, profiles, "cost_profiles"), merges),
+              "repeated_listings": constraint_violations({"listings": moved}).where(
+                  "violation = 'duplicate_key'").select(F.col("row_id").alias("id"))}
+    for name, table in tables.items():
+        write_table(table, table_path(output, name))
+    return _row_counts(spark, output, ["merged_products", *tables])
+
+
+def link_listings(spark: SparkSession, listings: str, products: str, master: str, output: str, now: str) -> DataFrame:
+    """Link listings without a product to the one that their SKU, ASIN or SKU master entry points to.
+
+    Writes the next ``listings``, the evidence for each (``links``) and the
+    links left out because they would repeat a listing's key
+    (``refused_links``) under ``output``.  Returns the number of rows of each.
+    """
+    stored = _read(spark, listings, "listings")
+    write_table(LI.find_products(stored, _read(spark, products, "products"), _read(spark, master, "sku_master")),
+                table_path(output, "links"))
+    nxt, refused = LI.set_products(stored, spark.read.parquet(table_path(output, "links")), now)
+    write_table(nxt, table_path(output, "listings"))
+    write_table(refused, table_path(output, "refused_links"))
+    return _row_counts(spark, output, ["listings", "links", "refused_links"])
+
+
+def import_exports(spark: SparkSession, exports: str, templates: str, products: str, output: str) -> DataFrame:
+    """Read a folder of listing exports through the stored import templates
+    that fit them; returns the rows per file and problem."""
+    write_table(LE.import_exports(spark, exports, spark.read.parquet(templates), _read(spark, products, "products")), output)
+    return spark.read.parquet(output).groupBy("source_file", "template_id", "problem").count()
+
+
+def _row_counts(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [spark.read.parquet(table_path(folder, name)).agg(
+        F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")) for name in names])
+
+
 def store_category_expenses(spark: SparkSession, tables: str, output: str, now: str,
                             expenses: str | None = None) -> DataFrame:
     """Derive fee percentages from the ledger's orders and upsert them into the
     category expense table; returns what became of each category."""
     stored = (_read(spark, expenses, "category_expenses") if expenses
               else spark.createDataFrame([], table_schema("category_expenses")))
-    nxt, outcomes = PR.store_fee_shares(stored, cut_lineage(derive_category_expenses(spark, tables)), now)
+    nxt, outcomes = PR.store_fee_shares(stored, cut_lineage(PP.derive_category_expenses(spark, tables)), now)
     write_table(nxt, output)
     return outcomes
 
@@ -286,6 +351,11 @@ JOBS = {
     "ingest-json-uploads": (ingest_json_uploads, ["bodies", "output", "quarantine"], []),
     "replay-edits": (replay_edits, ["tables", "output"], []),
     "report-profit": (report_profit, ["tables", "output"], []),
+    "convert-ledger": (convert_ledger, ["tables", "output"], []),
+    "recommend-prices": (recommend_prices, ["tables", "output"], []),
+    "merge-duplicate-products": (merge_duplicate_products, ["products", "listings", "profiles", "output", "now"], []),
+    "link-listings": (link_listings, ["listings", "products", "master", "output", "now"], []),
+    "import-exports": (import_exports, ["exports", "templates", "products", "output"], []),
     "store-category-expenses": (store_category_expenses, ["tables", "output", "now"], ["expenses"]),
     "delete-marketplaces": (delete_marketplaces, ["ids", "marketplaces", "listings", "defaults", "templates", "output"], []),
     "write-pages": (write_pages, ["ledger", "output"], []),
