@@ -33,6 +33,7 @@ from sellerlake.schemas import LEDGER_COLUMNS, UPLOAD_ORDER, table_schema
 from sellerlake.session import build_session
 from sellerlake.sources import read_tables, table_path, write_table
 from sellerlake.sources import stored_ledger as SG
+from sellerlake.sources.name_index import open_name_index, update_name_index
 from sellerlake.sources.stored_ledger import read_ledger, write_ledger
 from sellerlake.sources.uploads import normalize_bodies
 from sellerlake.streaming import catalog as SC
@@ -198,6 +199,19 @@ def import_exports(spark: SparkSession, exports: str, templates: str, products:
     return spark.read.parquet(output).groupBy("source_file", "template_id", "problem").count()
 
 
+def index_names(spark: SparkSession, products: str, index: str) -> DataFrame:
+    """Add new and renamed products to the name index (made if it isn't there); returns their number."""
+    return update_name_index(spark, _read(spark, products, "products"), index)
+
+
+def search_names(spark: SparkSession, terms: str, products: str, index: str, output: str) -> DataFrame:
+    """Write up to twenty products per term (Parquet with ``term``) whose name contains it, found by the name index."""
+    found = C.search_products(spark.read.parquet(terms).select("term").distinct(), _read(spark, products, "products"),
+                              lookup=open_name_index(spark, index))
+    write_table(found, output)
+    return spark.read.parquet(output).agg(F.count_distinct("term").alias("terms_found"), F.count(F.lit(1)).alias("rows"))
+
+
 def _row_counts(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, [spark.read.parquet(table_path(folder, name)).agg(
         F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")) for name in names])
@@ -356,6 +370,8 @@ JOBS = {
     "merge-duplicate-products": (merge_duplicate_products, ["products", "listings", "profiles", "output", "now"], []),
     "link-listings": (link_listings, ["listings", "products", "master", "output", "now"], []),
     "import-exports": (import_exports, ["exports", "templates", "products", "output"], []),
+    "index-names": (index_names, ["products", "index"], []),
+    "search-names": (search_names, ["terms", "products", "index", "output"], []),
     "store-category-expenses": (store_category_expenses, ["tables", "output", "now"], ["expenses"]),
     "delete-marketplaces": (delete_marketplaces, ["ids", "marketplaces", "listings", "defaults", "templates", "output"], []),
     "write-pages": (write_pages, ["ledger", "output"], []),

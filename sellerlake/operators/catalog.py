@@ -3,7 +3,7 @@ profiles, statistics, name search and grouping products linked by listings."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -197,14 +197,24 @@ def _literal_parts(term: Column) -> Column:
         literals, lambda t: F.when(F.length(t) < 3, F.array(t)).otherwise(_parts_of(t, [3])))))
 
 
-def _match(terms: DataFrame, products: DataFrame, k: int) -> DataFrame:
+#: Finds the products with given parts: from a table of parts ``__g`` to rows of ``id`` and ``__g``.
+PartLookup = Callable[[DataFrame], DataFrame]
+
+
+def name_parts(products: DataFrame) -> DataFrame:
+    """``id`` and each part ``__g`` of up to three characters of the lower-cased name."""
+    return products.select("id", F.explode(_parts_of(F.lower(F.col("name")), [1, 2, 3])).alias("__g"))
+
+
+def _match(terms: DataFrame, products: DataFrame, k: int, lookup: PartLookup | None = None) -> DataFrame:
     """Pairs (term, product) where the lower-cased name is LIKE '%term%' (lower-cased).
 
     ``%`` and ``_`` in a term are wildcards and a backslash is literal.  A term
     is joined by equality on the rarest of its literal parts to the products
     that contain it, and LIKE then checks only those.  A term of wildcards
     alone fits every name that is long enough: it gets the first ``k`` of
-    those by name and id, and the names equal to it.
+    those by name and id, and the names equal to it.  ``lookup`` finds products
+    by part in a stored index; without one every name is cut into parts.
     """
     p = products.select("id", "name", "category", "base_cost", "size",
                         F.lower(F.col("name")).alias("__ln"))
@@ -217,8 +227,8 @@ def _match(terms: DataFrame, products: DataFrame, k: int) -> DataFrame:
          .where(F.col("__least") <= longest_name)
          .withColumn("__parts", _literal_parts(F.col("__lt"))))
     term_parts = t.where(F.size("__parts") > 0).select("term", "__lt", F.explode("__parts").alias("__g"))
-    parts = (p.select("id", F.explode(_parts_of(F.col("__ln"), [1, 2, 3])).alias("__g"))
-             .join(term_parts.select("__g").distinct(), "__g", "left_semi"))
+    wanted = term_parts.select("__g").distinct()
+    parts = lookup(wanted) if lookup else name_parts(products).join(wanted, "__g", "left_semi")
     freq = parts.groupBy("__g").agg(F.count(F.lit(1)).alias("__f"))
     rarest = (term_parts.join(freq, "__g", "left").groupBy("term", "__lt")
               .agg(F.min_by("__g", F.struct(F.coalesce("__f", F.lit(0)), "__g")).alias("__g")))
@@ -237,17 +247,17 @@ def _match(terms: DataFrame, products: DataFrame, k: int) -> DataFrame:
     return indexed.unionByName(first).unionByName(equal)
 
 
-def match_products(terms: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+def match_products(terms: DataFrame, products: DataFrame, k: int = 10, lookup: PartLookup | None = None) -> DataFrame:
     """Up to ``k`` products per term whose name contains it; exact matches first."""
-    m = _match(terms, products, k)
+    m = _match(terms, products, k, lookup)
     ranked = top_k_per_group(m, ["term"], [(F.col("__ln") == F.col("__lt")).desc(),
                                            F.col("name").asc(), F.col("id").asc()], k)
     return ranked.select("term", "rank", "id", "name", "category", "base_cost", "size")
 
 
-def search_products(terms: DataFrame, products: DataFrame, k: int = 20) -> DataFrame:
+def search_products(terms: DataFrame, products: DataFrame, k: int = 20, lookup: PartLookup | None = None) -> DataFrame:
     """Up to ``k`` products per term whose name contains it, by name."""
-    m = _match(terms, products, k)
+    m = _match(terms, products, k, lookup)
     ranked = top_k_per_group(m, ["term"], [F.col("name").asc(), F.col("id").asc()], k)
     return ranked.select("term", "rank", "id", "name", "category", "base_cost", "size")
 
