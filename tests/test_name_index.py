@@ -10,6 +10,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
+from sellerlake import jobs
 from sellerlake.operators import catalog as C
 from sellerlake.sources.name_index import open_name_index, update_name_index
 from tests.conftest import data_dir
@@ -40,3 +41,13 @@ def test_search_opens_only_the_folders_of_its_terms(spark):
     with redirect_stdout(io.StringIO()) as plan:
         found.explain()
     assert re.search(r"PartitionFilters: \[[^\]]*folder", plan.getvalue())
+
+
+def test_search_job_uses_the_index(spark):
+    base, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="names-")
+    products = os.path.join(base, "products.parquet")
+    stored = spark.read.parquet(products)
+    assert jobs.index_names(spark, products, f"{out}/index").first()["indexed"] == stored.count()
+    stored.select(F.col("name").alias("term")).write.parquet(f"{out}/terms")
+    report = jobs.search_names(spark, f"{out}/terms", products, f"{out}/index", f"{out}/found").first()
+    assert report["terms_found"] == stored.select("name").distinct().count()
