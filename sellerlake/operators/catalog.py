@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sellerlake.functions.ids import stable_uuid
 from sellerlake.functions.text import is_blank, unicode_trim
-from sellerlake.operators.common import last_per_key, patch_value, replace_value, top_k_per_group, with_position
+from sellerlake.operators.common import cut_lineage, last_per_key, patch_value, replace_value, top_k_per_group, with_position
 from sellerlake.schemas import PRODUCT_COLUMNS
 
 # Batch fields patched onto a stored product (a NULL keeps the stored value),
@@ -201,9 +201,9 @@ def _literal_parts(term: Column) -> Column:
 PartLookup = Callable[[DataFrame], DataFrame]
 
 
-def name_parts(products: DataFrame) -> DataFrame:
-    """``id`` and each part ``__g`` of up to three characters of the lower-cased name."""
-    return products.select("id", F.explode(_parts_of(F.lower(F.col("name")), [1, 2, 3])).alias("__g"))
+def name_parts(products: DataFrame, sizes: Sequence[int] = (1, 2, 3)) -> DataFrame:
+    """``id`` and each part ``__g`` of the lower-cased name that is as long as one of ``sizes``."""
+    return products.select("id", F.explode(_parts_of(F.lower(F.col("name")), sizes)).alias("__g"))
 
 
 def _match(terms: DataFrame, products: DataFrame, k: int, lookup: PartLookup | None = None) -> DataFrame:
@@ -215,6 +215,10 @@ def _match(terms: DataFrame, products: DataFrame, k: int, lookup: PartLookup | N
     alone fits every name that is long enough: it gets the first ``k`` of
     those by name and id, and the names equal to it.  ``lookup`` finds products
     by part in a stored index; without one every name is cut into parts.
+
+    Spark takes a table of parts for no larger than the names they come from,
+    so joins that hold a row per product or per part say that they must not be
+    broadcast.  What is broadcast has at most a row per distinct part.
     """
     p = products.select("id", "name", "category", "base_cost", "size",
                         F.lower(F.col("name")).alias("__ln"))
@@ -222,19 +226,27 @@ def _match(terms: DataFrame, products: DataFrame, k: int, lookup: PartLookup | N
     # term longer than every product name cannot match and is dropped before
     # any part is built (descriptions can be whole paragraphs).
     longest_name = p.select(F.max(F.length("__ln"))).scalar()
-    t = (terms.select("term", F.lower(F.col("term")).alias("__lt"))
-         .withColumn("__least", F.length(F.replace(F.col("__lt"), F.lit("%"), F.lit(""))))
-         .where(F.col("__least") <= longest_name)
-         .withColumn("__parts", _literal_parts(F.col("__lt"))))
-    term_parts = t.where(F.size("__parts") > 0).select("term", "__lt", F.explode("__parts").alias("__g"))
-    wanted = term_parts.select("__g").distinct()
-    parts = lookup(wanted) if lookup else name_parts(products).join(wanted, "__g", "left_semi")
+    t = cut_lineage(terms.select("term", F.lower(F.col("term")).alias("__lt"))
+                    .withColumn("__least", F.length(F.replace(F.col("__lt"), F.lit("%"), F.lit(""))))
+                    .where(F.col("__least") <= longest_name)
+                    .withColumn("__parts", _literal_parts(F.col("__lt"))))
+    # At most the sizes 1 to 3, and NULL if there are terms of wildcards alone.
+    sizes = {r[0] for r in t.select(F.explode_outer("__parts").alias("__g")).select(F.length("__g")).distinct().collect()}
+    term_parts = t.select("term", F.explode("__parts").alias("__g"))
+    if lookup:
+        parts = lookup(term_parts.select("__g").distinct())
+    else:
+        parts = name_parts(products, sorted(sizes - {None}) or [3])
     freq = parts.groupBy("__g").agg(F.count(F.lit(1)).alias("__f"))
-    rarest = (term_parts.join(freq, "__g", "left").groupBy("term", "__lt")
+    # A part that no name has rules its term out.
+    rarest = (term_parts.join(freq, "__g", "left").groupBy("term")
               .agg(F.min_by("__g", F.struct(F.coalesce("__f", F.lit(0)), "__g")).alias("__g")))
     cols = ["term", "__lt", "id", "name", "category", "base_cost", "size", "__ln"]
-    indexed = (rarest.join(parts, "__g").select("term", "__lt", "id").join(p, "id")
+    candidates = rarest.join(parts.join(rarest.select("__g").distinct(), "__g", "left_semi").hint("merge"), "__g")
+    indexed = (candidates.select("term", F.lower(F.col("term")).alias("__lt"), "id").join(p.hint("merge"), "id")
                .where(F.expr(LIKE_CONTAINS)).select(*cols))
+    if None not in sizes:
+        return indexed
     wild = t.where(F.size("__parts") == 0)
     by_name = [F.col("name").asc(), F.col("id").asc()]
     # At most k rows per length of a name, then k per least length.
@@ -243,7 +255,7 @@ def _match(terms: DataFrame, products: DataFrame, k: int, lookup: PartLookup | N
     shown = top_k_per_group(wild.select("__least").distinct().join(shown, F.col("__least") <= F.col("__length")),
                             ["__least"], by_name, k)
     first = wild.join(shown, "__least").where(F.col("__lt") != F.col("__ln")).select(*cols)
-    equal = wild.join(p, F.col("__lt") == F.col("__ln")).select(*cols)
+    equal = wild.join(p.hint("merge"), F.col("__lt") == F.col("__ln")).select(*cols)
     return indexed.unionByName(first).unionByName(equal)
 
 
