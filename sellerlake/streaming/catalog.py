@@ -71,12 +71,12 @@ def start_listing_stream(spark: SparkSession, source: str, output: str, checkpoi
 
 
 def current_listing_outcome(spark: SparkSession, output: str, listings: DataFrame,
-                            now: str) -> tuple[DataFrame, DataFrame] | None:
+                            now: str) -> tuple[DataFrame, DataFrame]:
     """The next listings table and per-key outcome from the compacted base and
     the rows logged since."""
     rows = log_since_base(spark, output, LISTING_LOG_SCHEMA)
     if rows is None:
-        return None
+        rows = spark.createDataFrame([], LISTING_LOG_SCHEMA)
     return LI.merge_listings(listings, rows, now)
 
 

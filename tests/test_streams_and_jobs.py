@@ -273,3 +273,23 @@ def test_product_stream_compacts_and_stays_order_independent(spark, scratch_dir)
     got = SC.current_products(spark, f"{run}/out", products, "2026-07-01T00:00:00")
     want = C.merge_products(products, C.dedupe_batches(rows), "2026-07-01T00:00:00")
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_stream_reads_tables_of_one_or_several_files(spark, tmp_path):
+    from sellerlake.plans.streams import stream_listing_batches
+    from sellerlake.schemas import table_schema
+    tables = {
+        "listing_rows": [{"batch_id": 1, "position": i, "product_id": "p", "marketplace_id": "m", "country_code": "DE", "sku": f"s{i}"}
+                         for i in range(4)],
+        "products": [{"id": "p", "name": "Lamp"}], "marketplaces": [{"id": "m", "name": "M"}], "listings": []}
+    for name, rows in tables.items():
+        schema = spark.createDataFrame([], table_schema(name)).schema
+        made = spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema)
+        made.repartition(2).write.parquet(f"{tmp_path}/folders/{name}.parquet")
+        made.coalesce(1).write.parquet(f"{tmp_path}/parts/{name}")
+        os.makedirs(f"{tmp_path}/files", exist_ok=True)
+        part, = (f for f in _files(f"{tmp_path}/parts/{name}") if f.endswith(".parquet") and "/part-" in f)
+        os.link(part, f"{tmp_path}/files/{name}.parquet")
+    for base in ("folders", "files"):
+        got = stream_listing_batches(spark, f"{tmp_path}/{base}").select("sku", "outcome").collect()
+        assert sorted(map(tuple, got)) == [(f"s{i}", "inserted") for i in range(4)]
