@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 from contextlib import redirect_stdout
@@ -9,6 +10,10 @@ from contextlib import redirect_stdout
 from pyspark.sql import DataFrame
 
 from sellerlake.operators import catalog as C
+from sellerlake.plans import ledger as P
+from sellerlake.schemas import table_schema
+
+T0 = dt.datetime(2026, 1, 1)
 
 
 def _plan(df: DataFrame) -> str:
@@ -34,3 +39,24 @@ def test_name_search_broadcasts_no_row_per_product(spark, tmp_path):
         assert not [columns for columns in sent if re.search(r"\bid#", columns)]
         counts = {r["term"]: r["count"] for r in found.groupBy("term").count().collect()}
         assert counts == {"lamp 0007": 1, "AMP 001": 10, "p%29_": 10}
+
+
+def _ledger_folder(spark, folder, rows: list[dict]) -> str:
+    schema = spark.createDataFrame([], table_schema("ledger_rows")).schema
+    made = [tuple({"received_at": T0, **r}.get(f.name) for f in schema) for r in rows]
+    spark.createDataFrame(made, schema).write.parquet(f"{folder}/ledger_rows.parquet")
+    return str(folder)
+
+
+def test_ledger_page_folds_only_its_own_transactions_whole(spark, tmp_path):
+    base = _ledger_folder(spark, tmp_path, [
+        {"upload_id": u, "position": i, "transaction_id": t, "transaction_date": d, "description": f"{t}{u}"}
+        for u, i, t, d in [(1, 0, "a", "2026-01-01T12:00:00Z"), (1, 1, "b", None), (2, 0, "a", "2026-02-01T12:00:00Z"),
+                           (2, 1, "c", "2026-01-05T12:00:00Z"), (2, 2, None, None)]])
+    page = P.ledger_page(spark, base)
+    assert [(r["position"], r["id"], r["description"], r["total_count"]) for r in page.orderBy("position").collect()] == [
+        (1, "b", "b1", 3), (2, "a", "a2", 3), (3, "c", "c2", 3)]
+    # In the plan's order, from the scan up: whole rows are first limited to the page's ids.
+    plan = _plan(page)
+    limited, folded = plan.find("Join type: LeftSemi"), plan.find("partial_max_by(struct(file_name")
+    assert 0 < limited < folded
