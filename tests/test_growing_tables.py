@@ -60,3 +60,14 @@ def test_ledger_page_folds_only_its_own_transactions_whole(spark, tmp_path):
     plan = _plan(page)
     limited, folded = plan.find("Join type: LeftSemi"), plan.find("partial_max_by(struct(file_name")
     assert 0 < limited < folded
+
+
+def test_copies_are_compared_without_moving_whole_rows(spark, tmp_path):
+    same = {"description": "x", "sku": None, "total": 0.0}
+    copies = [[same, same], [same, {**same, "total": -0.0}], [same, {**same, "total": None}],
+              [same, {**same, "description": None, "sku": "x"}], [same]]
+    base = _ledger_folder(spark, tmp_path, [{"upload_id": 1, "position": i, **c} for i, cs in enumerate(copies) for c in cs])
+    found = P.duplicate_deliveries(spark, base)
+    assert sorted(map(tuple, found.collect())) == [(1, 0, 2, True), (1, 1, 2, True), (1, 2, 2, False), (1, 3, 2, False)]
+    # A struct would hold a whole row.
+    assert "struct(" not in _plan(found)
