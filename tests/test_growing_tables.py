@@ -10,8 +10,11 @@ from contextlib import redirect_stdout
 from pyspark.sql import DataFrame
 
 from sellerlake.operators import catalog as C
+from sellerlake.operators import ledger as L
 from sellerlake.plans import ledger as P
 from sellerlake.schemas import table_schema
+from sellerlake.sources import read_table
+from sellerlake.sources.stored_ledger import read_ledger, update_ledger, write_ledger
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -71,3 +74,17 @@ def test_copies_are_compared_without_moving_whole_rows(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == [(1, 0, 2, True), (1, 1, 2, True), (1, 2, 2, False), (1, 3, 2, False)]
     # A struct would hold a whole row.
     assert "struct(" not in _plan(found)
+
+
+def test_small_load_leaves_stored_rows_in_their_tasks(spark, tmp_path, monkeypatch):
+    row = lambda upload, i, day: {"upload_id": upload, "position": i, "transaction_id": f"t{i}", "transaction_date": f"2026-0{day}T12:00:00Z"}
+    base = _ledger_folder(spark, tmp_path, [row(1, i, f"{1 + i % 2}-05") for i in range(40)] + [row(2, 0, "2-07"), row(2, 40, "1-07")])
+    rows, ledger = read_table(spark, base, "ledger_rows"), f"{tmp_path}/ledger"
+    write_ledger(L.build_ledger(rows.where("upload_id = 1")), ledger)
+    moved, repartition = [], type(rows).repartitionByRange
+    monkeypatch.setattr(type(rows), "repartitionByRange", lambda df, *by: moved.append(df.count()) or repartition(df, *by))
+    report = {r["month"].month: r[1:] for r in update_ledger(spark, rows.where("upload_id = 2"), ledger).collect()}
+    assert report == {1: (20, 20, 1, 0, 0, 1), 2: (20, 21, 0, 0, 1, 0)}
+    assert max(moved) == 2
+    stored, want = read_ledger(spark, ledger).drop("month"), L.build_ledger(rows)
+    assert stored.count() == 41 and want.exceptAll(stored.select(*want.columns)).count() == 0
