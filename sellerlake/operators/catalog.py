@@ -217,8 +217,9 @@ def _match(terms: DataFrame, products: DataFrame, k: int, lookup: PartLookup | N
     by part in a stored index; without one every name is cut into parts.
 
     Spark takes a table of parts for no larger than the names they come from,
-    so joins that hold a row per product or per part say that they must not be
-    broadcast.  What is broadcast has at most a row per distinct part.
+    so joins with a row per product or per part, distinct ones too, say that
+    they must not be broadcast: each broadcast is first built whole in the
+    driver's memory.
     """
     p = products.select("id", "name", "category", "base_cost", "size",
                         F.lower(F.col("name")).alias("__ln"))
@@ -239,10 +240,11 @@ def _match(terms: DataFrame, products: DataFrame, k: int, lookup: PartLookup | N
         parts = name_parts(products, sorted(sizes - {None}) or [3])
     freq = parts.groupBy("__g").agg(F.count(F.lit(1)).alias("__f"))
     # A part that no name has rules its term out.
-    rarest = (term_parts.join(freq, "__g", "left").groupBy("term")
+    rarest = (term_parts.join(freq.hint("merge"), "__g", "left").groupBy("term")
               .agg(F.min_by("__g", F.struct(F.coalesce("__f", F.lit(0)), "__g")).alias("__g")))
     cols = ["term", "__lt", "id", "name", "category", "base_cost", "size", "__ln"]
-    candidates = rarest.join(parts.join(rarest.select("__g").distinct(), "__g", "left_semi").hint("merge"), "__g")
+    wanted = parts.join(rarest.select("__g").distinct().hint("merge"), "__g", "left_semi")
+    candidates = rarest.join(wanted.hint("merge"), "__g")
     indexed = (candidates.select("term", F.lower(F.col("term")).alias("__lt"), "id").join(p.hint("merge"), "id")
                .where(F.expr(LIKE_CONTAINS)).select(*cols))
     if None not in sizes:

@@ -44,6 +44,14 @@ def test_name_search_broadcasts_no_row_per_product(spark, tmp_path):
         assert counts == {"lamp 0007": 1, "AMP 001": 10, "p%29_": 10}
 
 
+def test_name_search_builds_no_table_in_the_driver(spark):
+    products = spark.createDataFrame([("1", "Oak Lamp"), ("2", "Lamp"), ("3", "Rug")], "id string, name string").selectExpr(
+        "id", "name", "'c' AS category", "CAST(1 AS decimal(12,4)) AS base_cost", "CAST(1 AS decimal(10,4)) AS size")
+    found = C.search_products(spark.createDataFrame([("lamp",), ("r_g",), ("none",)], "term string"), products)
+    assert sorted((r["term"], r["rank"], r["id"]) for r in found.collect()) == [("lamp", 1, "2"), ("lamp", 2, "1"), ("r_g", 1, "3")]
+    assert "BroadcastExchange" not in _plan(found)
+
+
 def _ledger_folder(spark, folder, rows: list[dict]) -> str:
     schema = spark.createDataFrame([], table_schema("ledger_rows")).schema
     made = [tuple({"received_at": T0, **r}.get(f.name) for f in schema) for r in rows]
