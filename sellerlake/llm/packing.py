@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import string
 import struct
+import unicodedata
 import uuid
 from bisect import bisect_right
 from collections import Counter
@@ -46,6 +47,12 @@ def byte_letters() -> dict[int, int]:
     return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
 
+def stays_word(text: str) -> bool:
+    """Whether ``text`` is letters alone once normalised and in lower case: some
+    letters, such as İ, then end in a mark, which belongs to the signs after it."""
+    return unicodedata.normalize("NFC", text).lower().isalpha()
+
+
 def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -81,7 +88,7 @@ def encoder(path: str) -> Chunks:
     def encode(chunks: list[bytes]) -> list[bytes]:
         # Words are followed by many different signs, so both are learnt apart.
         words = [chunk.rstrip(SIGNS) for chunk in chunks]
-        words = [word if word.isalpha() or not word.isascii() and word.decode("utf-8", "replace").isalpha() else chunk
+        words = [word if word.isalpha() or not word.isascii() and stays_word(word.decode("utf-8", "replace")) else chunk
                  for word, chunk in zip(words, chunks)]
         signs = [chunk[len(word):] for word, chunk in zip(words, chunks)]
         parts.learn((words, signs))

@@ -8,7 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -86,6 +86,8 @@ def test_packed_sequences_hold_every_token_once(spark):
 
 
 @settings(max_examples=60, deadline=None)
+@example("İ<")
+@example("\u0958.")
 @given(st.text(st.sampled_from("ab'sLRE 1  \n\t éİΣK\u0301\u0331中.,!<|>…endoftext"), max_size=40))
 def test_chunked_ids_equal_the_whole_text(text):
     ids_of, chunks = packing.encoder(TOKENIZER), packing.chunks_of(text.encode())
