@@ -7,9 +7,12 @@ keeps the tokens of the chunks it has seen lately, up to a bound.
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterable
 
+import pyarrow as pa
+
 #: Chunks whose tokens one worker remembers, besides those of the texts at hand (about 100 MB).
 REMEMBERED = 500_000
 #: Texts that are cut into chunks at a time, so that a worker never holds the chunks of a whole Arrow batch.
@@ -23,6 +26,18 @@ def load_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+def release_free_memory() -> None:
+    """Give memory that is free inside this process back to the system.
+
+    What a worker remembers lies between what it has freed, so the C library
+    would keep both for as long as the worker lives, through later queries too.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # other C libraries than glibc have none
+    if trim:
+        trim(0)
+
+
 class Chunks:
     """What ``encode`` gives for each chunk, in ``known`` once ``learn`` has been told of it.
 

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerlake.llm.chunks import TEXTS_AT_A_TIME, Chunks, load_tokenizer
+from sellerlake.llm.chunks import TEXTS_AT_A_TIME, Chunks, load_tokenizer, release_free_memory
 from sellerlake.llm.words import text_or_empty
 from sellerlake.operators.common import shared_folder, with_position
 
@@ -116,14 +116,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         ids_of, step = encoder(tokenizer_path), 4 * capacity
         end = struct.pack("<I", end_id)
         for texts in parts:
-            out = []
+            # Small results, so that neither this worker nor its writer holds the tokens of a whole Arrow batch.
             for i in range(0, len(texts), TEXTS_AT_A_TIME):
-                cut = [chunks_of(t) for t in texts[i:i + TEXTS_AT_A_TIME]]
+                cut, out = [chunks_of(t) for t in texts[i:i + TEXTS_AT_A_TIME]], []
                 ids_of.learn(cut)
                 for chunks in cut:
                     ids = b"".join(map(ids_of.known.__getitem__, chunks)) + end
                     out.append([ids[k:k + step] for k in range(0, len(ids), step)])
-            yield pd.Series(out)
+                yield pd.Series(out)
+            texts = cut = out = None
+            release_free_memory()
 
     cut = docs.select(F.col(id_col).alias(id_col),
                       F.posexplode(pieces(text_or_empty(text_col).cast("binary"))).alias("piece", "ids"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 import os
 import random
@@ -85,6 +86,24 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert packing.pack(packing.token_pieces(docs.limit(0), TOKENIZER, 128, 1), 128, ["doc_id"]).count() == 0
 
 
+def test_workers_keep_no_free_memory_after_packing(spark):
+    @F.udf("long")
+    def free_megabytes(_):
+        def held():
+            with open("/proc/self/smaps_rollup") as file:
+                return sum(int(line.split()[1]) for line in file if line.startswith("Pss_Anon")) // 1024
+
+        before = held()
+        ctypes.CDLL(None).malloc_trim(0)
+        return before - held()
+
+    # Made-up words, most of them new to the worker.
+    words = F.transform(F.sequence(F.lit(1), F.lit(500)), lambda i: F.concat(F.lit("w"), F.pmod(F.xxhash64("id", i), F.lit(60_000))))
+    docs = spark.range(0, 6000, 1, 1).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    packing.token_pieces(docs, TOKENIZER, 4096, 1).write.format("noop").mode("overwrite").save()
+    assert spark.range(0, 1, 1, 1).select(free_megabytes("id")).first()[0] < 25
+
+
 @settings(max_examples=60, deadline=None)
 @example("İ<")
 @example("\u0958.")
